@@ -31,7 +31,8 @@ def assemble_features(df: DataFrame, teams=config.REGULAR_TEAMS,
     encoded = one_hot_fixed(one_hot_fixed(df, "bat_team", teams), "bowl_team", teams)
     names = config.feature_names(teams)
     assembler = VectorAssembler(inputCols=names, outputCol=output, handleInvalid="error")
-    return assembler.transform(encoded).drop(*names)
+    indicators = names[: 2 * len(teams)]
+    return assembler.transform(encoded).drop(*indicators)
 
 
 def ordinal_positions(levels: DataFrame, group: str, value: str,

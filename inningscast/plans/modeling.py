@@ -264,3 +264,151 @@ def imputed_linear_eval(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("linear_imputed").alias("model"),
         F.lit(model.train_rows).cast("bigint").alias("train_rows"),
         F.col("rows").alias("test_rows"), "mae", "rmse", "r2")
+
+
+# ------------------------------------------------------------------ boosting
+
+ADABOOST_ROUNDS = 100
+
+
+def adaboost_rounds(spark: SparkSession, folder: str, max_rounds: int = ADABOOST_ROUNDS,
+                    members_path: str | None = None) -> DataFrame:
+    """Boost the linear model on training seasons; one row per kept round.
+
+    Members and their weights are saved for scoring.
+    """
+    from inningscast.models.boosting import fit_adaboost, rounds_frame, save_members
+    train, _ = modelling_split(spark, folder)
+    members = fit_adaboost(train, max_rounds)
+    save_members(spark, members, members_path or job_dir(spark, "adaboost_members"))
+    return rounds_frame(spark, members)
+
+
+def _adaboost_scored(spark: SparkSession, folder: str, max_rounds: int = ADABOOST_ROUNDS):
+    from inningscast.models.boosting import ensemble_prediction, fit_adaboost
+    train, test = modelling_split(spark, folder)
+    members = fit_adaboost(train, max_rounds)
+    return members, test.withColumn("prediction", ensemble_prediction(members))
+
+
+def adaboost_eval(spark: SparkSession, folder: str, max_rounds: int = ADABOOST_ROUNDS) -> DataFrame:
+    """Test errors of the boosted ensemble, predicted by weighted median."""
+    members, scored = _adaboost_scored(spark, folder, max_rounds)
+    return regression_metrics(scored).select(
+        F.lit("adaboost").alias("model"), F.lit(len(members)).alias("rounds"),
+        "mae", "mse", "rmse", "r2")
+
+
+# --------------------------------------------------------------------- trees
+
+def _tree_split(spark: SparkSession, folder: str):
+    from inningscast.models.trees import feature_frame
+    train, test = modelling_split(spark, folder)
+    return feature_frame(train), feature_frame(test)
+
+
+def fit_decision_tree(spark: SparkSession, folder: str, max_depth: int | None = None,
+                      max_bins: int | None = None) -> DataFrame:
+    """Squared-error regression tree on training seasons, with its test errors."""
+    from inningscast.models import trees
+    max_depth = max_depth or trees.TREE_DEPTH
+    max_bins = max_bins or trees.TREE_BINS
+    train, test = _tree_split(spark, folder)
+    train = train.persist()
+    try:
+        model = trees.fit_tree(train, max_depth, max_bins)
+        n_train = train.count()
+    finally:
+        train.unpersist()
+    scored = model.transform(test)
+    return regression_metrics(scored, label="label").select(
+        F.lit("decision_tree").alias("model"), F.lit(max_depth).alias("max_depth"),
+        F.lit(max_bins).alias("max_bins"), F.lit(model.depth).alias("depth"),
+        F.lit(model.numNodes).alias("nodes"), F.lit(n_train).cast("bigint").alias("train_rows"),
+        F.col("rows").alias("test_rows"), "mae", "mse", "rmse", "r2")
+
+
+def fit_random_forest(spark: SparkSession, folder: str, num_trees: int | None = None,
+                      max_depth: int | None = None) -> DataFrame:
+    """Forest of bootstrapped trees on training seasons, with its test errors."""
+    from inningscast.models import trees
+    num_trees = num_trees or trees.FOREST_TREES
+    max_depth = max_depth or trees.FOREST_DEPTH
+    train, test = _tree_split(spark, folder)
+    model = trees.fit_forest(train, num_trees, max_depth)
+    scored = model.transform(test)
+    return regression_metrics(scored, label="label").select(
+        F.lit("random_forest").alias("model"), F.lit(num_trees).alias("trees"),
+        F.lit(max_depth).alias("max_depth"), F.col("rows").alias("test_rows"),
+        "mae", "mse", "rmse", "r2")
+
+
+def forest_feature_importance(spark: SparkSession, folder: str, num_trees: int | None = None,
+                              max_depth: int | None = None) -> DataFrame:
+    """Share of the forest's split gain credited to each of the 21 inputs."""
+    from inningscast.models import trees
+    num_trees = num_trees or trees.FOREST_TREES
+    max_depth = max_depth or trees.FOREST_DEPTH
+    train, _ = _tree_split(spark, folder)
+    model = trees.fit_forest(train, num_trees, max_depth)
+    imp = model.featureImportances.toArray()
+    rows = [(i, name, float(imp[i])) for i, name in enumerate(config.feature_names())]
+    ranked = sorted(rows, key=lambda r: (-r[2], r[0]))
+    rank = {r[0]: k + 1 for k, r in enumerate(ranked)}
+    return spark.createDataFrame([(i, n, v, rank[i]) for i, n, v in rows],
+                                 "position int, feature string, importance double, rank int")
+
+
+TREE_GRID = [(d, b) for d in (4, 8, 12, 16) for b in (32, 128)]
+
+
+def tree_hyperparameter_search(spark: SparkSession, folder: str, grid=None) -> DataFrame:
+    """Held-out error of a tree for each (depth, bins) setting; rank 1 is chosen."""
+    from inningscast.models import trees
+    from inningscast.models.evaluate import compare_models
+    grid = grid or TREE_GRID
+    train, test = _tree_split(spark, folder)
+    train = train.persist()
+    try:
+        fitted = trees.fit_grid(train, grid)
+    finally:
+        train.unpersist()
+    scored = test
+    names = {}
+    for depth, bins, model in fitted:
+        col = f"p_{depth}_{bins}"
+        names[f"{depth}:{bins}"] = col
+        scored = model.setPredictionCol(col).transform(scored)
+    stats = compare_models(scored, names, label="label")
+    from pyspark.sql import Window
+    rank = F.row_number().over(Window.orderBy("rmse", "max_depth", "max_bins"))
+    return (stats.select(F.split("model", ":")[0].cast("int").alias("max_depth"),
+                         F.split("model", ":")[1].cast("int").alias("max_bins"),
+                         "mae", "rmse", "r2")
+            .withColumn("rank", rank))
+
+
+def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The four regressors on the same held-out rows, ranked by RMSE."""
+    from inningscast.models import trees
+    from inningscast.models.boosting import ensemble_prediction, fit_adaboost
+    from inningscast.models.evaluate import compare_models
+    from pyspark.sql import Window
+    train, test = modelling_split(spark, folder)
+    linear = fit_least_squares(train)
+    members = fit_adaboost(train, ADABOOST_ROUNDS)
+    tree_train = trees.feature_frame(train).persist()
+    try:
+        tree = trees.fit_tree(tree_train)
+        forest = trees.fit_forest(tree_train)
+    finally:
+        tree_train.unpersist()
+    scored = trees.feature_frame(test, keep=()).withColumn("total", F.col("label"))
+    scored = tree.setPredictionCol("p_tree").transform(scored)
+    scored = forest.setPredictionCol("p_forest").transform(scored)
+    scored = scored.withColumns({"p_linear": linear.prediction(),
+                                 "p_adaboost": ensemble_prediction(members)})
+    stats = compare_models(scored, {"linear": "p_linear", "decision_tree": "p_tree",
+                                    "random_forest": "p_forest", "adaboost": "p_adaboost"})
+    return (stats.select("model", "mae", "mse", "rmse", "r2")
+            .withColumn("rank", F.row_number().over(Window.orderBy("rmse", "model"))))
