@@ -31,6 +31,10 @@ from inningscast.models.linear import LinearScoreModel, fit_least_squares
 from inningscast.session import shared_dir
 
 
+# Residuals below this fraction of the label scale count as an exact fit.
+EXACT_FIT_TOLERANCE = 1e-9
+
+
 @dataclass(frozen=True)
 class Member:
     round: int
@@ -59,9 +63,11 @@ def fit_adaboost(train: DataFrame, max_rounds: int = 100, checkpoint_every: int
             model = fit_least_squares(current, numeric=numeric, label=label, weight="w")
             err = F.abs(F.col(label).cast("double") - model.prediction())
             stats = current.agg(F.max(err).alias("m"), F.sum(F.col("w") * err).alias("swe"),
-                                F.sum("w").alias("sw"), F.count(F.lit(1)).alias("n")).first()
+                                F.sum("w").alias("sw"), F.count(F.lit(1)).alias("n"),
+                                F.max(F.abs(F.col(label))).alias("scale")).first()
             max_err, sw, n = stats["m"], stats["sw"], stats["n"]
-            if max_err is None or max_err <= 0.0:
+            # An exact fit leaves only round-off in the residuals.
+            if max_err is None or max_err <= EXACT_FIT_TOLERANCE * (1.0 + float(stats["scale"] or 0.0)):
                 members.append(Member(len(members) + 1, 0.0, 1.0, model))
                 break
             loss = stats["swe"] / (max_err * sw)
