@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from inningscast import config
 from inningscast.models.linear import LinearScoreModel, fit_least_squares
-from inningscast.session import shared_dir
+from inningscast.session import shared_dir, spread
 
 
 # Residuals below this fraction of the label scale count as an exact fit.
@@ -43,7 +43,7 @@ class Member:
     model: LinearScoreModel
 
 
-def fit_adaboost(train: DataFrame, max_rounds: int = 100, checkpoint_every: int = 5,
+def fit_adaboost(train: DataFrame, max_rounds: int = 100, checkpoint_every: int = 10,
                  label: str = config.LABEL, numeric=config.NUMERIC_FEATURES) -> list[Member]:
     """Boost least squares with linear loss and learning rate 1.
 
@@ -53,7 +53,7 @@ def fit_adaboost(train: DataFrame, max_rounds: int = 100, checkpoint_every: int
     spark = train.sparkSession
     shared_dir(spark)
     cols = ["bat_team", "bowl_team", *numeric, label]
-    current = train.select(*cols, F.lit(1.0).alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
+    current = spread(train.select(*cols, F.lit(1.0).alias("w"))).persist(StorageLevel.MEMORY_AND_DISK)
     members: list[Member] = []
     previous = None
     try:
@@ -61,7 +61,7 @@ def fit_adaboost(train: DataFrame, max_rounds: int = 100, checkpoint_every: int
         while len(members) < max_rounds:
             k += 1
             model = fit_least_squares(current, numeric=numeric, label=label, weight="w")
-            err = F.abs(F.col(label).cast("double") - model.prediction())
+            err = F.expr(f"abs(CAST(`{label}` AS DOUBLE) - {model.prediction_sql()})")
             stats = current.agg(F.max(err).alias("m"), F.sum(F.col("w") * err).alias("swe"),
                                 F.sum("w").alias("sw"), F.count(F.lit(1)).alias("n"),
                                 F.max(F.abs(F.col(label))).alias("scale")).first()
@@ -83,9 +83,10 @@ def fit_adaboost(train: DataFrame, max_rounds: int = 100, checkpoint_every: int
             factor = F.pow(F.lit(beta), F.lit(1.0) - err / F.lit(max_err))
             nxt = current.select(*cols, (F.col("w") * factor * F.lit(n / sw)).alias("w"))
             if k % checkpoint_every == 0:
+                # Reliable checkpoint: a lost executor recomputes from here,
+                # not from the first round.
                 nxt = nxt.checkpoint(eager=True)
-            else:
-                nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
             if previous is not None:
                 previous.unpersist()
             previous, current = current, nxt
@@ -112,7 +113,7 @@ def weighted_median(predictions: Column, weights: list[float]) -> Column:
 
 
 def ensemble_prediction(members: list[Member]) -> Column:
-    preds = F.array(*[m.model.prediction() for m in members])
+    preds = F.expr("array(" + ", ".join(m.model.prediction_sql() for m in members) + ")")
     return weighted_median(preds, [m.member_weight for m in members])
 
 

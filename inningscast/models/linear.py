@@ -59,6 +59,19 @@ def _pairs(k: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(k) for j in range(i, k)]
 
 
+def sql_double(x: float) -> str:
+    """A double literal that reads back as exactly ``x``."""
+    return f"{float(x)!r}D"
+
+
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_column(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def cell_statistics(df: DataFrame, blocks, numeric=config.NUMERIC_FEATURES,
                     label: str = config.LABEL, weight: Column | str | None = None,
                     group: str | None = None) -> DataFrame:
@@ -67,16 +80,21 @@ def cell_statistics(df: DataFrame, blocks, numeric=config.NUMERIC_FEATURES,
     This is the fit's only pass over the data. Rows with a null label or
     numeric input must be removed beforehand.
     """
-    w = F.lit(1.0) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    z = [F.col(c).cast("double") for c in numeric]
-    y = F.col(label).cast("double")
-    aggs = [F.sum(w).alias("n"), F.count(F.lit(1)).alias("rows")]
-    aggs += [F.sum(w * z[i]).alias(f"s{i}") for i in range(len(z))]
-    aggs += [F.sum(w * z[i] * z[j]).alias(f"q{i}_{j}") for i, j in _pairs(len(z))]
-    aggs += [F.sum(w * z[i] * y).alias(f"t{i}") for i in range(len(z))]
-    aggs += [F.sum(w * y).alias("u"), F.sum(w * y * y).alias("v")]
+    if weight is not None and not isinstance(weight, str):
+        df = df.withColumn("_weight", weight)
+        weight = "_weight"
+    # The aggregates are written as SQL text: one parse per expression
+    # instead of one round trip to the JVM per operator.
+    w = "1.0D" if weight is None else f"CAST({sql_column(weight)} AS DOUBLE)"
+    z = [f"CAST({sql_column(c)} AS DOUBLE)" for c in numeric]
+    y = f"CAST({sql_column(label)} AS DOUBLE)"
+    texts = [f"sum({w}) AS n", "count(1) AS rows"]
+    texts += [f"sum({w} * {z[i]}) AS s{i}" for i in range(len(z))]
+    texts += [f"sum({w} * {z[i]} * {z[j]}) AS q{i}_{j}" for i, j in _pairs(len(z))]
+    texts += [f"sum({w} * {z[i]} * {y}) AS t{i}" for i in range(len(z))]
+    texts += [f"sum({w} * {y}) AS u", f"sum({w} * {y} * {y}) AS v"]
     keys = ([group] if group else []) + [b.column for b in blocks]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*[F.expr(t) for t in texts])
 
 
 @dataclass
@@ -194,32 +212,28 @@ class LinearScoreModel:
     slopes: tuple[float, ...]
     train_rows: int = 0
 
-    def prediction(self, columns: dict | None = None) -> Column:
-        """The fitted value as a column expression.
+    def prediction_sql(self, columns: dict[str, str] | None = None) -> str:
+        """The fitted value as SQL text over the named input columns.
 
         ``columns`` renames inputs, e.g. ``{"runs": "runs_so_far"}``. A value
         outside a team vocabulary gives null.
         """
         columns = columns or {}
-
-        def ref(name):
-            src = columns.get(name, name)
-            return F.col(src) if isinstance(src, str) else src
-
-        total = F.lit(self.intercept)
+        terms = [sql_double(self.intercept)]
         for b, eff in zip(self.blocks, self.effects):
-            c = ref(b.column)
-            expr = None
-            for level, e in zip(b.levels, eff):
-                cond = c == F.lit(level)
-                expr = F.when(cond, F.lit(e)) if expr is None else expr.when(cond, F.lit(e))
-            if not b.unknown_is_null:
-                expr = expr.otherwise(F.lit(0.0)) if expr is not None else F.lit(0.0)
-            if expr is not None:
-                total = total + expr
+            src = sql_column(columns.get(b.column, b.column))
+            whens = " ".join(f"WHEN {sql_string(level)} THEN {sql_double(e)}"
+                             for level, e in zip(b.levels, eff))
+            other = "" if b.unknown_is_null else " ELSE 0.0D"
+            terms.append(f"(CASE {src} {whens}{other} END)" if whens else
+                         ("NULL" if b.unknown_is_null else "0.0D"))
         for name, slope in zip(self.numeric, self.slopes):
-            total = total + F.lit(slope) * ref(name).cast("double")
-        return total
+            terms.append(f"{sql_double(slope)} * CAST({sql_column(columns.get(name, name))} AS DOUBLE)")
+        return "(" + " + ".join(terms) + ")"
+
+    def prediction(self, columns: dict[str, str] | None = None) -> Column:
+        """The fitted value as a column expression (see ``prediction_sql``)."""
+        return F.expr(self.prediction_sql(columns))
 
     def terms(self) -> list[tuple[str, float]]:
         """Identifiable coefficients; reference levels are left out."""

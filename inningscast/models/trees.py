@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from inningscast import config
 from inningscast.operators.encoding import assemble_features
-from inningscast.session import shared_dir
+from inningscast.session import shared_dir, spread
 
 # The closest Spark settings to an unpruned tree are Spark's depth limit of
 # 30 with leaves of one row; that is slow on large data, so jobs default to
@@ -33,6 +33,32 @@ FOREST_DEPTH = 10
 SEED = 2024
 
 
+# Bounds on the histogram memory of one task; more lets each pass over the
+# data grow more nodes.
+MIN_MEMORY_MB = 16
+MAX_MEMORY_MB = 1024
+
+
+def histogram_memory_mb(spark) -> int:
+    """A quarter of one task's share of executor memory, within bounds.
+
+    Each concurrently running task holds its own node histograms, so the
+    budget is the executor heap (the driver's in local mode) divided by the
+    cores that share it.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1024 * 1024)
+        cores = sc.defaultParallelism
+    else:
+        heap_mb = sc._jvm.org.apache.spark.util.Utils.memoryStringToMb(
+            conf.get("spark.executor.memory", "1g"))
+        cores = int(conf.get("spark.executor.cores", "1"))
+    budget = heap_mb / max(1, cores) / 4
+    return int(max(MIN_MEMORY_MB, min(MAX_MEMORY_MB, budget)))
+
+
 def feature_frame(df: DataFrame, keep=()) -> DataFrame:
     """``features`` vector and ``label`` column for the ml estimators."""
     base = df.select(*keep, "bat_team", "bowl_team", *config.NUMERIC_FEATURES,
@@ -40,23 +66,36 @@ def feature_frame(df: DataFrame, keep=()) -> DataFrame:
     return assemble_features(base)
 
 
-def fit_tree(train: DataFrame, max_depth: int = TREE_DEPTH, max_bins: int = TREE_BINS,
+def training_frame(df: DataFrame) -> DataFrame:
+    """Feature frame for fitting, spread over the cores; callers persist it."""
+    return spread(feature_frame(df))
+
+
+def fit_tree(train: DataFrame, max_depth: int | None = None, max_bins: int | None = None,
              seed: int = SEED) -> DecisionTreeRegressionModel:
+    """Squared-error tree; depth and bins default to TREE_DEPTH and TREE_BINS."""
+    max_depth = max_depth or TREE_DEPTH
+    max_bins = max_bins or TREE_BINS
     shared_dir(train.sparkSession)
     est = DecisionTreeRegressor(featuresCol="features", labelCol="label", impurity="variance",
                                 maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=1,
-                                seed=seed, cacheNodeIds=True, checkpointInterval=10)
+                                seed=seed, cacheNodeIds=True, checkpointInterval=10,
+                                maxMemoryInMB=histogram_memory_mb(train.sparkSession))
     return est.fit(train)
 
 
-def fit_forest(train: DataFrame, num_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH,
-               max_bins: int = TREE_BINS, seed: int = SEED) -> RandomForestRegressionModel:
+def fit_forest(train: DataFrame, num_trees: int | None = None, max_depth: int | None = None,
+               max_bins: int | None = None, seed: int = SEED) -> RandomForestRegressionModel:
     """Bootstrapped trees that try every input at each split."""
+    num_trees = num_trees or FOREST_TREES
+    max_depth = max_depth or FOREST_DEPTH
+    max_bins = max_bins or TREE_BINS
     shared_dir(train.sparkSession)
     est = RandomForestRegressor(featuresCol="features", labelCol="label", impurity="variance",
                                 numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
                                 featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-                                seed=seed, cacheNodeIds=True, checkpointInterval=10)
+                                seed=seed, cacheNodeIds=True, checkpointInterval=10,
+                                maxMemoryInMB=histogram_memory_mb(train.sparkSession))
     return est.fit(train)
 
 

@@ -302,9 +302,9 @@ def adaboost_eval(spark: SparkSession, folder: str, max_rounds: int = ADABOOST_R
 # --------------------------------------------------------------------- trees
 
 def _tree_split(spark: SparkSession, folder: str):
-    from inningscast.models.trees import feature_frame
+    from inningscast.models.trees import feature_frame, training_frame
     train, test = modelling_split(spark, folder)
-    return feature_frame(train), feature_frame(test)
+    return training_frame(train), feature_frame(test)
 
 
 def fit_decision_tree(spark: SparkSession, folder: str, max_depth: int | None = None,
@@ -335,7 +335,11 @@ def fit_random_forest(spark: SparkSession, folder: str, num_trees: int | None =
     num_trees = num_trees or trees.FOREST_TREES
     max_depth = max_depth or trees.FOREST_DEPTH
     train, test = _tree_split(spark, folder)
-    model = trees.fit_forest(train, num_trees, max_depth)
+    train = train.persist()
+    try:
+        model = trees.fit_forest(train, num_trees, max_depth)
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     return regression_metrics(scored, label="label").select(
         F.lit("random_forest").alias("model"), F.lit(num_trees).alias("trees"),
@@ -350,7 +354,11 @@ def forest_feature_importance(spark: SparkSession, folder: str, num_trees: int |
     num_trees = num_trees or trees.FOREST_TREES
     max_depth = max_depth or trees.FOREST_DEPTH
     train, _ = _tree_split(spark, folder)
-    model = trees.fit_forest(train, num_trees, max_depth)
+    train = train.persist()
+    try:
+        model = trees.fit_forest(train, num_trees, max_depth)
+    finally:
+        train.unpersist()
     imp = model.featureImportances.toArray()
     rows = [(i, name, float(imp[i])) for i, name in enumerate(config.feature_names())]
     ranked = sorted(rows, key=lambda r: (-r[2], r[0]))
@@ -388,7 +396,7 @@ def tree_hyperparameter_search(spark: SparkSession, folder: str, grid=None) -> D
             .withColumn("rank", rank))
 
 
-def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, folder: str, max_rounds: int | None = None) -> DataFrame:
     """The four regressors on the same held-out rows, ranked by RMSE."""
     from inningscast.models import trees
     from inningscast.models.boosting import ensemble_prediction, fit_adaboost
@@ -396,8 +404,8 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import Window
     train, test = modelling_split(spark, folder)
     linear = fit_least_squares(train)
-    members = fit_adaboost(train, ADABOOST_ROUNDS)
-    tree_train = trees.feature_frame(train).persist()
+    members = fit_adaboost(train, max_rounds or ADABOOST_ROUNDS)
+    tree_train = trees.training_frame(train).persist()
     try:
         tree = trees.fit_tree(tree_train)
         forest = trees.fit_forest(tree_train)

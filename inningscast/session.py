@@ -61,3 +61,19 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     other; pass the same id to resume a streaming job from its checkpoint.
     """
     return posixpath.join(shared_dir(spark), "inningscast", job, run_id or uuid.uuid4().hex)
+
+
+def spread(df, spark: SparkSession | None = None):
+    """Round-robin ``df`` over the cluster's cores when it has fewer
+    partitions than that.
+
+    Iterative jobs (boosting, trees) pass over the same persisted rows many
+    times; a small input that arrives in few splits would otherwise keep
+    most cores idle on every pass. Inputs with enough partitions are left
+    as they are, so large tables pay no extra shuffle.
+    """
+    spark = spark or df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
