@@ -19,8 +19,13 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inningscast.operators.common import bounded_collect
 from inningscast.session import shared_dir
 
+# A merge touching more partitions than this selects them with a join
+# instead of a literal partition filter.
+MAX_LITERAL_PARTITIONS = 1_000
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -33,23 +38,31 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def merge_partitions(spark: SparkSession, path: str, incoming: DataFrame, partition_col: str,
-                     combine: Combine) -> None:
+                     combine: Combine, files_per_partition: int = 4) -> None:
     """Merge ``incoming`` into the table at ``path``.
 
     ``combine(existing, incoming)`` gets the stored rows of the touched
     partitions and the incoming rows, and returns the rows those partitions
-    should hold, with the table's columns.
+    should hold, with the table's columns. Each partition is written as up
+    to ``files_per_partition`` files, spread by a hash of the rows.
     """
     shared_dir(spark)
     touched = incoming.select(partition_col).distinct()
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+        stored = spark.read.option("basePath", path).schema(incoming.schema).parquet(path)
+        values = bounded_collect(touched, MAX_LITERAL_PARTITIONS)
+        if values is not None:
+            # A literal filter on the partition column prunes the listing.
+            existing = stored.where(F.col(partition_col).isin([r[0] for r in values]))
+        else:
+            existing = stored.join(touched, partition_col, "left_semi")
         existing = existing.select(*incoming.columns)
     else:
         existing = incoming.limit(0)
     # Materialise before overwriting the files that ``existing`` reads.
     merged = combine(existing, incoming).checkpoint(eager=True)
-    (merged.repartition(partition_col).write.mode("overwrite")
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in merged.columns]), F.lit(files_per_partition))
+    (merged.repartition(F.col(partition_col), spread).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 

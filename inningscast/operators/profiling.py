@@ -4,8 +4,6 @@ the table (plus, for ``preview_rows``, a bounded top-n)."""
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,33 +119,29 @@ CORRELATED_COLUMNS = ("runs", "wickets", "overs", "runs_last_5", "wickets_last_5
 def corr_matrix(clean: DataFrame, columns=CORRELATED_COLUMNS) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both are present.
 
-    ``regr_*`` aggregates skip a row only for the pair with a null, and
-    ``try_divide`` turns a constant column into null instead of an error.
-    One aggregate computes every pair.
+    Each row is unpivoted into one row per unordered pair and a grouped
+    aggregate computes the co-moments of every pair at once (partially on
+    each task, so the shuffle carries one row per pair per task).
+    ``regr_*`` skips a row only for the pair with a null, and a constant
+    variable gives null instead of a division error.
     """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            x = F.col(a).cast("double")
-            y = F.col(b).cast("double")
-            aggs += [F.regr_sxy(x, y).alias(f"sxy_{i}_{j}"),
-                     F.regr_sxx(x, y).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(x, y).alias(f"syy_{i}_{j}"),
-                     F.regr_count(x, y).alias(f"n_{i}_{j}")]
-    stats = clean.agg(*aggs)
-    entries = []
-    for (i, a), (j, b) in product(enumerate(cols), enumerate(cols)):
-        lo, hi = min(i, j), max(i, j)
-        sxy, sxx, syy, n = (F.col(f"{k}_{lo}_{hi}") for k in ("sxy", "sxx", "syy", "n"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        if i == j:
-            r = F.when(ok, F.lit(1.0))
-        else:
-            raw = F.try_divide(sxy, F.sqrt(sxx * syy))
-            r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                r.cast("double").alias("r")))
-    return stats.select(F.inline(F.array(*entries)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    long = clean.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                 F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"))
+        for i, j in pairs])))
+    stats = long.groupBy("i", "j").agg(
+        F.regr_sxy("x", "y").alias("sxy"), F.regr_sxx("x", "y").alias("sxx"),
+        F.regr_syy("x", "y").alias("syy"), F.regr_count("x", "y").alias("n"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0))
+               .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))).cast("double")
+    names = F.array(*[F.lit(c) for c in cols])
+    a = F.element_at(names, F.col("i") + 1)
+    b = F.element_at(names, F.col("j") + 1)
+    forward = F.struct(a.alias("col_a"), b.alias("col_b"), r.alias("r"))
+    backward = F.struct(b.alias("col_a"), a.alias("col_b"), r.alias("r"))
+    both = F.when(F.col("i") == F.col("j"), F.array(forward)).otherwise(F.array(forward, backward))
+    return stats.select(F.inline(both))

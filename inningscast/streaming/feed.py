@@ -17,8 +17,8 @@ stream's checkpoint a stopped job resumes without loss or double counting.
 
 ``window_totals`` is a stateful streaming aggregation: runs and wickets per
 match in ten-minute event-time windows, counting each delivery once at its
-latest admitted version. State is kept per window and dropped when the
-event-time watermark passes the window's end.
+latest admitted version. State is kept per match, and a window's deliveries
+are dropped from it once the event-time watermark passes the window's end.
 """
 
 from __future__ import annotations
@@ -106,35 +106,56 @@ def follow_feed(spark: SparkSession, source: str, root: str, *, overs: bool = Fa
     return paths
 
 
-WINDOW_OUTPUT = "mid long, window_start timestamp, runs long, wickets long, deliveries long"
-WINDOW_STATE = "event_ids array<long>, seqs array<int>, runs array<int>, wickets array<int>"
+WINDOW_OUTPUT = "mid long, window_start_ms long, runs long, wickets long, deliveries long"
+WINDOW_STATE = ("event_ids array<long>, seqs array<int>, windows array<long>, "
+                "runs array<int>, wickets array<int>")
 
 
 def window_update(window_ms: int):
-    """The per-window state function for ``applyInPandasWithState``.
+    """The per-match state function for ``applyInPandasWithState``.
 
-    It keeps the latest admitted version of each delivery in the window,
-    emits the window's totals, and drops the state once the watermark
-    passes the window's end. The function only needs pandas on the workers.
+    State holds the latest admitted version of each delivery of the match
+    whose window is still open. Each call merges the new messages, emits the
+    totals of every window they touched, and forgets deliveries of windows
+    that the watermark has closed; the whole state goes once the watermark
+    passes the match's last open window. Only pandas is needed on workers.
     """
     def update(key, batches, state):
-        mid, window_start = key
+        (mid,) = key
         if state.hasTimedOut:
             state.remove()
             return
-        frames = [b[["event_id", "seq", "runs", "wicket"]] for b in batches]
+        frames = []
+        touched = set()
+        for b in batches:
+            starts = b["window_start_ms"].astype("int64")
+            frames.append(pd.DataFrame({"event_id": b["event_id"].astype("int64"),
+                                        "seq": b["seq"].astype("int32"), "window": starts,
+                                        "runs": b["runs"].astype("int32"),
+                                        "wicket": b["wicket"].astype("int32")}))
+            touched.update(starts.tolist())
         if state.exists:
-            ids, seqs, runs, wickets = state.get
-            frames.append(pd.DataFrame({"event_id": ids, "seq": seqs, "runs": runs, "wicket": wickets}))
+            ids, seqs, windows, runs, wickets = state.get
+            frames.append(pd.DataFrame({"event_id": ids, "seq": seqs, "window": windows,
+                                        "runs": runs, "wicket": wickets}))
         rows = pd.concat(frames, ignore_index=True)
         rows = rows.sort_values(["event_id", "seq"]).drop_duplicates("event_id", keep="last")
-        state.update((rows["event_id"].astype("int64").tolist(), rows["seq"].astype("int32").tolist(),
-                      rows["runs"].astype("int32").tolist(), rows["wicket"].astype("int32").tolist()))
-        end_ms = int(pd.Timestamp(window_start).timestamp() * 1000) + window_ms
-        state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"mid": [mid], "window_start": [window_start],
-                            "runs": [int(rows["runs"].sum())], "wickets": [int(rows["wicket"].sum())],
-                            "deliveries": [len(rows)]})
+        current = rows[rows["window"].isin(touched)]
+        totals = current.groupby("window").agg(runs=("runs", "sum"), wickets=("wicket", "sum"),
+                                               deliveries=("event_id", "size")).reset_index()
+        watermark = state.getCurrentWatermarkMs()
+        kept = rows[rows["window"] + window_ms > watermark]
+        if len(kept):
+            state.update((kept["event_id"].tolist(), kept["seq"].tolist(), kept["window"].tolist(),
+                          kept["runs"].tolist(), kept["wicket"].tolist()))
+            state.setTimeoutTimestamp(max(int(kept["window"].max()) + window_ms, watermark + 1))
+        else:
+            state.remove()
+        yield pd.DataFrame({
+            "mid": [mid] * len(totals),
+            "window_start_ms": totals["window"].astype("int64"),
+            "runs": totals["runs"].astype("int64"), "wickets": totals["wickets"].astype("int64"),
+            "deliveries": totals["deliveries"].astype("int64")})
     return update
 
 
@@ -153,14 +174,17 @@ def window_totals(spark: SparkSession, source: str, root: str, window_minutes: i
     counted = (live.admitted(stream, max_delay_minutes)
                .withWatermark("event_time", f"{int(max_delay_minutes)} minutes")
                .select("mid", "event_id", "seq", "event_time",
-                       F.window("event_time", f"{int(window_minutes)} minutes").start.alias("window_start"),
+                       F.unix_millis(F.window("event_time", f"{int(window_minutes)} minutes").start)
+                       .alias("window_start_ms"),
                        live.delivery_runs().cast("int").alias("runs"),
                        live.wicket_flag().alias("wicket")))
-    updates = counted.groupBy("mid", "window_start").applyInPandasWithState(
+    updates = counted.groupBy("mid").applyInPandasWithState(
         window_update(int(window_minutes) * 60_000), WINDOW_OUTPUT, WINDOW_STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(changes, f"_batch={batch_id}"))
+        out = batch.select("mid", F.timestamp_millis("window_start_ms").alias("window_start"),
+                           "runs", "wickets", "deliveries")
+        out.write.mode("overwrite").parquet(posixpath.join(changes, f"_batch={batch_id}"))
 
     query = (updates.writeStream.foreachBatch(write)
              .option("checkpointLocation", posixpath.join(root, "_checkpoint"))
