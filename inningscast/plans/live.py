@@ -91,12 +91,10 @@ def live_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     from inningscast.plans.modeling import fit_linear
     from inningscast.streaming.feed import forecast_rows
     model, _ = fit_linear(spark, folder)
-    latest = _latest(spark, folder)
-    forecasts = forecast_rows(live.innings_states(latest, innings=1), model) \
+    # Each state carries its innings' final runs, so no join is needed.
+    states = live.innings_states(_latest(spark, folder), innings=1)
+    joined = forecast_rows(states.withColumn("final", F.col("total")), model, keep=("final",)) \
         .where(F.col("score").isNotNull())
-    finals = live.innings_totals(latest.where(F.col("innings") == 1)) \
-        .select("mid", F.col("runs").alias("final"))
-    joined = forecasts.join(finals, "mid")
     return joined.groupBy(F.floor("overs").cast("int").alias("over_no")).agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.avg(F.abs(F.col("final") - F.col("prediction"))).alias("mae"),

@@ -55,14 +55,15 @@ def _replace_days(spark: SparkSession, path: str, rows: DataFrame) -> None:
     merge_partitions(spark, path, rows, DAY, lambda existing, incoming: incoming)
 
 
-def forecast_rows(states: DataFrame, model: LinearScoreModel, min_overs: float = 5.0) -> DataFrame:
+def forecast_rows(states: DataFrame, model: LinearScoreModel, min_overs: float = 5.0,
+                  keep=()) -> DataFrame:
     """Forecasts for first-innings states from ``min_overs`` on.
 
     Prediction, score and range are null when a side is not a regular team.
     """
     from inningscast.plans.modeling import score_columns
     return states.where(F.col("overs") >= min_overs).select(
-        DAY, "mid", "event_id", "overs", "runs", "wickets", *score_columns(model.prediction()))
+        DAY, "mid", "event_id", "overs", "runs", "wickets", *keep, *score_columns(model.prediction()))
 
 
 def follow_feed(spark: SparkSession, source: str, root: str, *, overs: bool = False,

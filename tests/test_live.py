@@ -117,3 +117,18 @@ def test_live_forecasts_null_for_irregular_teams(spark, sf001):
                                                      "Granite Kings", "Harbour Gulls")).select("event_id")
     nulls = rows.join(irregular, "event_id").where(F.col("prediction").isNotNull()).count()
     assert nulls == 0
+
+
+def test_forecast_backtest_equals_brute_force(spark, sf001):
+    forecasts = live_jobs.live_score_forecast(spark, sf001).toPandas()
+    totals = live_jobs.live_innings_totals(spark, sf001).toPandas()
+    finals = totals[totals.innings == 1].set_index("mid").runs
+    f = forecasts.dropna(subset=["score"]).copy()
+    f["final"] = f.mid.map(finals)
+    f["over_no"] = f.overs.astype(float).apply(int)
+    f["err"] = (f.final - f.prediction).abs()
+    f["hit"] = ((f.final >= f.low) & (f.final <= f.high)).astype(float)
+    expected = f.groupby("over_no").agg(forecasts=("err", "size"), mae=("err", "mean"),
+                                        hit_rate=("hit", "mean")).reset_index()
+    got = live_jobs.live_forecast_backtest(spark, sf001).toPandas()
+    assert_same_rows(got, expected[["over_no", "forecasts", "mae", "hit_rate"]], rel=1e-9, abs_tol=1e-9)
