@@ -42,11 +42,11 @@ def write_by_season(typed: DataFrame, path: str) -> None:
     """Write the typed archive partitioned by season year.
 
     Season partitions let a training job read only the seasons it needs.
-    Each task writes its own rows, sorted by season, so no season is funnelled
-    through one task; a task writes at most one file per season it holds.
+    The rebalance hint lets adaptive execution split a large season over
+    several tasks (and files) instead of funnelling it through one.
     """
     (typed.withColumn("season", F.year("date"))
-     .sortWithinPartitions("season")
+     .hint("rebalance", "season")
      .write.mode("overwrite").partitionBy("season").parquet(path))
 
 

@@ -38,13 +38,14 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def merge_partitions(spark: SparkSession, path: str, incoming: DataFrame, partition_col: str,
-                     combine: Combine, files_per_partition: int = 4) -> None:
+                     combine: Combine) -> None:
     """Merge ``incoming`` into the table at ``path``.
 
     ``combine(existing, incoming)`` gets the stored rows of the touched
     partitions and the incoming rows, and returns the rows those partitions
-    should hold, with the table's columns. Each partition is written as up
-    to ``files_per_partition`` files, spread by a hash of the rows.
+    should hold, with the table's columns. The write is rebalanced by the
+    partition column: adaptive execution packs small partitions together
+    and splits a skewed one over several tasks.
     """
     shared_dir(spark)
     touched = incoming.select(partition_col).distinct()
@@ -61,8 +62,7 @@ def merge_partitions(spark: SparkSession, path: str, incoming: DataFrame, partit
         existing = incoming.limit(0)
     # Materialise before overwriting the files that ``existing`` reads.
     merged = combine(existing, incoming).checkpoint(eager=True)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in merged.columns]), F.lit(files_per_partition))
-    (merged.repartition(F.col(partition_col), spread).write.mode("overwrite")
+    (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
