@@ -1,4 +1,4 @@
--- Team names repaired against the reference, ignoring case and outer spaces.
+-- Team names repaired against the teams table, ignoring case and outer spaces.
 WITH t AS (SELECT lower(trim(team_name)) AS k, team_name FROM teams)
 SELECT d.mid, d.overs,
        coalesce(b.team_name, d.bat_team) AS bat_team,
