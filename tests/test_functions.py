@@ -78,3 +78,8 @@ def test_runs_histogram_upper_bound_goes_to_last_bucket(spark):
     assert len(hist) == 20
     assert hist[1] == 2 and hist[2] == 1 and hist[20] == 3
     assert sum(hist.values()) == 6
+
+
+def test_balls_from_overs_notation(spark):
+    df = spark.createDataFrame([(0.1,), (9.2,), (19.6,), (20.0,)], "overs double")
+    assert [r.b for r in df.select(balls_from_overs("overs").alias("b")).collect()] == [1, 56, 120, 120]
