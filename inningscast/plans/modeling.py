@@ -397,7 +397,12 @@ def tree_hyperparameter_search(spark: SparkSession, folder: str, grid=None) -> D
 
 
 def model_leaderboard(spark: SparkSession, folder: str, max_rounds: int | None = None) -> DataFrame:
-    """The four regressors on the same held-out rows, ranked by RMSE."""
+    """The four regressors on the same held-out rows, ranked by RMSE.
+
+    The fits run one after another: under Spark's default FIFO scheduler a
+    concurrent forest would hold every core and stall the many small jobs
+    of boosting.
+    """
     from inningscast.models import trees
     from inningscast.models.boosting import ensemble_prediction, fit_adaboost
     from inningscast.models.evaluate import compare_models
