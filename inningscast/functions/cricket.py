@@ -41,9 +41,17 @@ def min_progress_predicate(c="overs", threshold: float = config.MIN_OVERS) -> Co
 
 def clean_row_predicate(teams=config.REGULAR_TEAMS,
                         threshold: float = config.MIN_OVERS) -> Column:
-    """Both sides regular and at least ``threshold`` overs done."""
-    return (is_regular_team("bat_team", teams) & is_regular_team("bowl_team", teams)
-            & min_progress_predicate("overs", threshold))
+    """Both sides regular and at least ``threshold`` overs done.
+
+    Written without ``coalesce`` so that the team lists and the overs bound
+    reach the Parquet scan as pushed filters; a null makes the predicate
+    null, which a filter or a conditional count treats as false. Do not
+    negate it: use ``is_regular_team`` and ``min_progress_predicate`` for
+    that.
+    """
+    overs = F.col("overs")
+    return (F.col("bat_team").isin(list(teams)) & F.col("bowl_team").isin(list(teams))
+            & (overs >= F.lit(threshold)) & ~F.isnan(overs))
 
 
 def balls_from_overs(c="overs") -> Column:
