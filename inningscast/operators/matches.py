@@ -171,3 +171,24 @@ def match_progress(df: DataFrame, innings_balls: int = config.INNINGS_BALLS) ->
     balls = balls_from_overs("overs")
     return df.select("mid", "overs", balls.alias("balls")).withColumn(
         "progress", F.col("balls") / F.lit(float(innings_balls)))
+
+
+def remaining_runs_by_over(df: DataFrame, buckets: int = 20) -> DataFrame:
+    """Runs still to come after each whole over: the naive baseline a
+    forecast has to beat.
+
+    Per whole over (as in ``overs_histogram``): rows with runs and total
+    present, the mean running runs, the mean final total, and the mean and
+    spread (population standard deviation) of ``total - runs``.
+    """
+    v = F.col("overs")
+    valid = (v.isNotNull() & ~F.isnan(v) & (v >= 0)
+             & F.col("runs").isNotNull() & F.col("total").isNotNull())
+    bucket = F.least(F.floor(v), F.lit(buckets - 1)).cast("int")
+    remaining = (F.col("total") - F.col("runs")).cast("double")
+    return (df.where(valid).groupBy(bucket.alias("over_no")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("runs").alias("avg_runs"),
+        F.avg("total").alias("avg_total"),
+        F.avg(remaining).alias("avg_remaining"),
+        F.stddev_pop(remaining).alias("sd_remaining")))

@@ -181,3 +181,7 @@ def context_features(spark: SparkSession, folder: str, out: str | None = None) -
     indexed = encoding.apply_levels(rows, levels)
     return indexed.select("mid", "overs", "venue", "batsman", "bowler",
                           "venue_index", "batsman_index", "bowler_index")
+
+
+def remaining_runs_by_over(spark: SparkSession, folder: str) -> DataFrame:
+    return matches.remaining_runs_by_over(deliveries(spark, folder))

@@ -425,3 +425,16 @@ def model_leaderboard(spark: SparkSession, folder: str, max_rounds: int | None =
                                     "random_forest": "p_forest", "adaboost": "p_adaboost"})
     return (stats.select("model", "mae", "mse", "rmse", "r2")
             .withColumn("rank", F.row_number().over(Window.orderBy("rmse", "model"))))
+
+
+def score_validated_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Score only the requests that pass every check of match_states_validate.
+
+    Requests that fail any check (unknown or equal teams, impossible overs,
+    wickets or runs) get no row here; match_states_validate lists why.
+    """
+    from inningscast.operators.requests import valid_states
+    from inningscast.sources import read_table
+    model, _ = fit_linear(spark, folder)
+    states = valid_states(read_table(spark, folder, "match_states"))
+    return states.select("state_id", *score_columns(model.prediction()))

@@ -95,3 +95,13 @@ def test_preview_is_a_prefix_of_the_full_order(spark, odd):
     assert list(top["rank"]) == [1, 2, 3, 4, 5]
     full = deliveries(spark, odd).where("mid IS NOT NULL").orderBy("mid").limit(1).first()
     assert top.iloc[0].mid == full.mid
+
+
+def test_validated_scores_are_the_valid_subset(spark, sf001):
+    from inningscast.plans.requests import match_states_validate
+    every = modeling.score_match_states(spark, sf001).toPandas().set_index("state_id")
+    valid = modeling.score_validated_states(spark, sf001).toPandas().set_index("state_id")
+    failing = set(r.state_id for r in match_states_validate(spark, sf001).collect())
+    states = spark.read.parquet(f"{sf001}/match_states.parquet").select("state_id").toPandas()
+    assert set(valid.index) == set(states.state_id) - failing
+    assert np.allclose(valid.prediction, every.loc[valid.index].prediction)
