@@ -284,16 +284,22 @@ def adaboost_rounds(spark: SparkSession, folder: str, max_rounds: int = ADABOOST
     return rounds_frame(spark, members)
 
 
-def _adaboost_scored(spark: SparkSession, folder: str, max_rounds: int = ADABOOST_ROUNDS):
-    from inningscast.models.boosting import ensemble_prediction, fit_adaboost
+def _adaboost_scored(spark: SparkSession, folder: str, max_rounds: int = ADABOOST_ROUNDS,
+                     members_path: str | None = None):
+    from inningscast.models.boosting import ensemble_prediction, fit_adaboost, load_members
     train, test = modelling_split(spark, folder)
-    members = fit_adaboost(train, max_rounds)
+    members = load_members(spark, members_path) if members_path else fit_adaboost(train, max_rounds)
     return members, test.withColumn("prediction", ensemble_prediction(members))
 
 
-def adaboost_eval(spark: SparkSession, folder: str, max_rounds: int = ADABOOST_ROUNDS) -> DataFrame:
-    """Test errors of the boosted ensemble, predicted by weighted median."""
-    members, scored = _adaboost_scored(spark, folder, max_rounds)
+def adaboost_eval(spark: SparkSession, folder: str, max_rounds: int = ADABOOST_ROUNDS,
+                  members_path: str | None = None) -> DataFrame:
+    """Test errors of the boosted ensemble, predicted by weighted median.
+
+    Fits the ensemble on the training seasons, or scores with the members
+    that ``adaboost_rounds`` saved at ``members_path``.
+    """
+    members, scored = _adaboost_scored(spark, folder, max_rounds, members_path)
     return regression_metrics(scored).select(
         F.lit("adaboost").alias("model"), F.lit(len(members)).alias("rounds"),
         "mae", "mse", "rmse", "r2")

@@ -198,3 +198,12 @@ def test_leaderboard_ranks_by_rmse(spark, sf001, monkeypatch):
         assert r.mae <= r.rmse + 1e-12 and r.r2 <= 1
     linear = next(r for r in rows if r.model == "linear")
     assert linear.rmse == pytest.approx(modeling.linear_train_eval(spark, sf001).first().rmse)
+
+
+def test_saved_members_score_like_a_fresh_fit(spark, sf001, tmp_path):
+    path = str(tmp_path / "members")
+    rounds = modeling.adaboost_rounds(spark, sf001, max_rounds=4, members_path=path).collect()
+    fresh = modeling.adaboost_eval(spark, sf001, max_rounds=4).first()
+    saved = modeling.adaboost_eval(spark, sf001, members_path=path).first()
+    assert saved.rounds == fresh.rounds == len(rounds)
+    assert saved.rmse == pytest.approx(fresh.rmse, rel=1e-12)
