@@ -132,3 +132,19 @@ def test_forecast_backtest_equals_brute_force(spark, sf001):
                                         hit_rate=("hit", "mean")).reset_index()
     got = live_jobs.live_forecast_backtest(spark, sf001).toPandas()
     assert_same_rows(got, expected[["over_no", "forecasts", "mae", "hit_rate"]], rel=1e-9, abs_tol=1e-9)
+
+
+def test_window_stream_survives_restart(spark, sf001, feed_parts, tmp_path):
+    folder, parts = feed_parts
+    source = tmp_path / "source"
+    source.mkdir()
+    root = str(tmp_path / "job")
+    for p in parts[:2]:
+        os.link(p, source / os.path.basename(p))
+    window_totals(spark, str(source), root, max_files_per_trigger=1)
+    for p in parts[2:]:
+        os.link(p, source / os.path.basename(p))
+    changes = window_totals(spark, str(source), root, max_files_per_trigger=3)
+    got = read_window_totals(spark, changes).where(F.col("deliveries") > 0).toPandas()
+    expected = live.runs_by_window(spark.read.parquet(os.path.join(sf001, "ball_events.parquet"))).toPandas()
+    assert_same_rows(got, expected)
