@@ -83,3 +83,14 @@ def replace_groups(key: str) -> Combine:
         kept = existing.join(incoming.select(key).distinct(), key, "left_anti")
         return kept.unionByName(incoming)
     return combine
+
+
+def overwrite_partitions(path: str, rows: DataFrame, partition_col: str) -> None:
+    """Replace the partitions that ``rows`` cover with ``rows``.
+
+    For rows recomputed from another table: nothing of the target is read,
+    so no checkpoint is needed before writing.
+    """
+    (rows.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))

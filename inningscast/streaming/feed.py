@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from inningscast.models.linear import LinearScoreModel
 from inningscast.operators import live
 from inningscast.operators.common import bounded_collect
-from inningscast.operators.merge import keep_latest, merge_partitions
+from inningscast.operators.merge import keep_latest, merge_partitions, overwrite_partitions
 from inningscast.sources.tables import BALL_EVENTS_SCHEMA, stream_table
 
 DAY = "match_date"
@@ -52,7 +52,7 @@ def _touched(spark: SparkSession, table: str, days: DataFrame) -> DataFrame:
 
 
 def _replace_days(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    merge_partitions(spark, path, rows, DAY, lambda existing, incoming: incoming)
+    overwrite_partitions(path, rows, DAY)
 
 
 def forecast_rows(states: DataFrame, model: LinearScoreModel, min_overs: float = 5.0,
