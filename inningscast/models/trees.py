@@ -39,6 +39,18 @@ MIN_MEMORY_MB = 16
 MAX_MEMORY_MB = 1024
 
 
+def memory_mb(text: str) -> float:
+    """Megabytes in a Spark memory setting such as ``4g`` or ``512m``."""
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    for suffix in ("kb", "mb", "gb", "tb"):
+        if text.endswith(suffix):
+            text = text[:-1]
+    if text and text[-1] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / (1024 * 1024)
+
+
 def histogram_memory_mb(spark) -> int:
     """A quarter of one task's share of executor memory, within bounds.
 
@@ -52,8 +64,7 @@ def histogram_memory_mb(spark) -> int:
         heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1024 * 1024)
         cores = sc.defaultParallelism
     else:
-        heap_mb = sc._jvm.org.apache.spark.util.Utils.memoryStringToMb(
-            conf.get("spark.executor.memory", "1g"))
+        heap_mb = memory_mb(conf.get("spark.executor.memory", "1g"))
         cores = int(conf.get("spark.executor.cores", "1"))
     budget = heap_mb / max(1, cores) / 4
     return int(max(MIN_MEMORY_MB, min(MAX_MEMORY_MB, budget)))

@@ -83,3 +83,8 @@ def test_runs_histogram_upper_bound_goes_to_last_bucket(spark):
 def test_balls_from_overs_notation(spark):
     df = spark.createDataFrame([(0.1,), (9.2,), (19.6,), (20.0,)], "overs double")
     assert [r.b for r in df.select(balls_from_overs("overs").alias("b")).collect()] == [1, 56, 120, 120]
+
+
+def test_memory_settings_parse():
+    from inningscast.models.trees import memory_mb
+    assert memory_mb("4g") == 4096 and memory_mb("512m") == 512 and memory_mb("2048MB") == 2048
