@@ -207,3 +207,32 @@ def test_saved_members_score_like_a_fresh_fit(spark, sf001, tmp_path):
     saved = modeling.adaboost_eval(spark, sf001, members_path=path).first()
     assert saved.rounds == fresh.rounds == len(rounds)
     assert saved.rmse == pytest.approx(fresh.rmse, rel=1e-12)
+
+
+def test_imputed_linear_eval_matches_lstsq(spark, sf001):
+    filled = modeling.impute_missing_rows(spark, sf001).where(F.col("total").isNotNull())
+    year = F.year("date")
+    x, y = design(filled.where(year <= 2016))
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    xt, yt = design(filled.where(year >= 2017))
+    err = yt - xt @ beta
+    row = modeling.imputed_linear_eval(spark, sf001).first()
+    assert row.mae == pytest.approx(np.mean(np.abs(err)), rel=1e-9)
+    assert row.r2 == pytest.approx(1 - np.mean(err ** 2) / np.var(yt), rel=1e-9)
+
+
+def test_tree_reports_and_search(spark, sf001, monkeypatch):
+    from inningscast.models import trees
+    monkeypatch.setattr(trees, "FOREST_TREES", 4)
+    monkeypatch.setattr(trees, "FOREST_DEPTH", 4)
+    tree = modeling.fit_decision_tree(spark, sf001, max_depth=5).first()
+    forest = modeling.fit_random_forest(spark, sf001).first()
+    for r in (tree, forest):
+        assert r.mae <= r.rmse and r.r2 <= 1 and r.rmse == pytest.approx(math.sqrt(r.mse))
+    assert tree.depth <= 5 and forest.trees == 4
+    imp = modeling.forest_feature_importance(spark, sf001).toPandas()
+    assert len(imp) == 21 and imp.importance.sum() == pytest.approx(1.0)
+    assert sorted(imp["rank"]) == list(range(1, 22))
+    grid = modeling.tree_hyperparameter_search(spark, sf001, grid=[(3, 16), (5, 32)]).toPandas()
+    assert len(grid) == 2 and sorted(grid["rank"]) == [1, 2]
+    assert grid.sort_values("rank").rmse.is_monotonic_increasing
