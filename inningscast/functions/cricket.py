@@ -79,8 +79,10 @@ def truncate_toward_zero(c) -> Column:
 
 
 def range_low(score, below: int = config.RANGE_BELOW) -> Column:
+    """Bottom of the reported range: score minus ``below``."""
     return (_col(score) - F.lit(below)).cast("int")
 
 
 def range_high(score, above: int = config.RANGE_ABOVE) -> Column:
+    """Top of the reported range: score plus ``above``."""
     return (_col(score) + F.lit(above)).cast("int")

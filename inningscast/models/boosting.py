@@ -113,11 +113,13 @@ def weighted_median(predictions: Column, weights: list[float]) -> Column:
 
 
 def ensemble_prediction(members: list[Member]) -> Column:
+    """The boosted ensemble's prediction: the weighted median of its members."""
     preds = F.expr("array(" + ", ".join(m.model.prediction_sql() for m in members) + ")")
     return weighted_median(preds, [m.member_weight for m in members])
 
 
 def rounds_frame(spark: SparkSession, members: list[Member]) -> DataFrame:
+    """One row per kept round: its number, weighted mean loss and member weight."""
     return spark.createDataFrame([(m.round, m.avg_loss, m.member_weight) for m in members],
                                  "round int, avg_loss double, member_weight double")
 
@@ -130,10 +132,12 @@ def save_members(spark: SparkSession, members: list[Member], path: str) -> None:
 
 
 def load_members(spark: SparkSession, path: str) -> list[Member]:
+    """Members saved by ``save_members``, in round order."""
     rows = spark.read.parquet(path).orderBy("round").collect()
     return [Member(r["round"], r["avg_loss"], r["member_weight"], LinearScoreModel.from_json(r["model"]))
             for r in rows]
 
 
 def members_json(members: list[Member]) -> str:
+    """Members as JSON text, for logging or storing outside Spark."""
     return json.dumps([[m.round, m.avg_loss, m.member_weight, m.model.to_json()] for m in members])

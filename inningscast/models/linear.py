@@ -52,6 +52,7 @@ class Block:
 
 
 def team_blocks(teams=config.REGULAR_TEAMS) -> tuple[Block, Block]:
+    """Batting and bowling indicator blocks over the team vocabulary."""
     return (Block("bat_team", tuple(teams)), Block("bowl_team", tuple(teams)))
 
 
@@ -65,10 +66,12 @@ def sql_double(x: float) -> str:
 
 
 def sql_string(text: str) -> str:
+    """A SQL string literal for ``text``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def sql_column(name: str) -> str:
+    """A quoted SQL column reference."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -274,6 +277,7 @@ class LinearScoreModel:
 
 def equations(train: DataFrame, blocks=None, numeric=config.NUMERIC_FEATURES,
               label: str = config.LABEL, weight: Column | str | None = None) -> NormalEquations:
+    """Normal equations of ``train`` from one grouped aggregate."""
     blocks = tuple(blocks or team_blocks())
     eq = NormalEquations(blocks, tuple(numeric))
     for row in cell_statistics(train, blocks, numeric, label, weight).collect():

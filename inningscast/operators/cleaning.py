@@ -85,10 +85,12 @@ def model_rows(clean: DataFrame, features=config.NUMERIC_FEATURES,
 
 
 def train_rows(rows: DataFrame, last_train_year: int = config.LAST_TRAIN_YEAR) -> DataFrame:
+    """Rows of seasons up to and including ``last_train_year``."""
     return rows.where(F.year("date") <= last_train_year)
 
 
 def test_rows(rows: DataFrame, last_train_year: int = config.LAST_TRAIN_YEAR) -> DataFrame:
+    """Rows of seasons after ``last_train_year``."""
     return rows.where(F.year("date") > last_train_year)
 
 

@@ -32,18 +32,22 @@ def latest_versions(events: DataFrame) -> DataFrame:
 
 
 def delivery_runs() -> Column:
+    """Runs off the bat plus extras on one delivery."""
     return F.coalesce(F.col("runs_bat"), F.lit(0)) + F.coalesce(F.col("extras"), F.lit(0))
 
 
 def legal_ball() -> Column:
+    """Whether a delivery counts as a legal ball (wides and no-balls do not; null does)."""
     return ~F.coalesce(F.col("extra_type").isin(list(NOT_LEGAL)), F.lit(False))
 
 
 def wicket_flag() -> Column:
+    """1 when a wicket fell on the delivery, else 0."""
     return F.coalesce(F.col("is_wicket"), F.lit(False)).cast("int")
 
 
 def innings_order(partition=("mid",)) -> Window:
+    """Delivery order within an innings: event time, then event id."""
     return Window.partitionBy(*partition).orderBy("event_time", "event_id")
 
 

@@ -51,18 +51,22 @@ def _total_stats(matches: DataFrame, keys: list) -> DataFrame:
 
 
 def scores_by_team(matches: DataFrame) -> DataFrame:
+    """Totals per batting team over ``match_summary`` rows with a total."""
     return _total_stats(matches, ["bat_team"])
 
 
 def scores_by_venue(matches: DataFrame) -> DataFrame:
+    """Totals per venue over ``match_summary`` rows with a total; a null venue is its own group."""
     return _total_stats(matches, ["venue"])
 
 
 def scores_by_season(matches: DataFrame) -> DataFrame:
+    """Totals per calendar year over ``match_summary`` rows with a total."""
     return _total_stats(matches, [F.year("date").alias("season")])
 
 
 def team_matchup_scores(matches: DataFrame) -> DataFrame:
+    """Totals per (batting, bowling) pair over ``match_summary`` rows with a total."""
     return _total_stats(matches, ["bat_team", "bowl_team"]).drop("min_total")
 
 

@@ -28,6 +28,7 @@ MAX_LITERAL_PARTITIONS = 1_000
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

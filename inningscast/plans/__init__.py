@@ -15,4 +15,5 @@ def reference_sql(name: str) -> str | None:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have an expected-result SQL file."""
     return sorted(p.stem for p in Path(__file__).parent.glob("*.sql"))

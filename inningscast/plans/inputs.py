@@ -15,10 +15,12 @@ from inningscast.sources import read_table
 
 
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ball-by-ball archive of a data folder."""
     return read_table(spark, folder, "deliveries")
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive after the project's cleaning (see ``clean_deliveries``)."""
     return clean_deliveries(deliveries(spark, folder))
 
 

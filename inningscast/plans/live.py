@@ -19,24 +19,29 @@ def _latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_innings_states(spark: SparkSession, folder: str) -> DataFrame:
+    """States of play after every delivery of each live first innings, in the archive's layout."""
     states = live.innings_states(_latest(spark, folder), innings=1)
     return states.select("mid", "event_id", "match_date", "bat_team", "bowl_team", "overs",
                          "runs", "wickets", "runs_last_5", "wickets_last_5")
 
 
 def live_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, wickets, deliveries and legal balls of each live innings from the latest versions."""
     return live.innings_totals(_latest(spark, folder))
 
 
 def fall_of_wickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each wicket of each live innings with the score and overs at which it fell."""
     return live.fall_of_wickets(_latest(spark, folder))
 
 
 def feed_quality_by_match(spark: SparkSession, folder: str, late_after_minutes: float = 10.0) -> DataFrame:
+    """Resent, corrected and late messages per live match, to monitor the feed."""
     return live.feed_quality(read_table(spark, folder, "ball_events"), late_after_minutes * 60.0)
 
 
 def run_rate_by_over(spark: SparkSession, folder: str) -> DataFrame:
+    """Average runs and wickets per over number across live first innings."""
     return live.run_rate_by_over(_latest(spark, folder))
 
 

@@ -23,4 +23,5 @@ def match_states_validate(spark: SparkSession, folder: str, out: str | None = No
 
 
 def repeated_requests_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that repeat the same state of play under different ids, so each can be answered once."""
     return requests.repeated_requests(read_table(spark, folder, "match_states"))

@@ -46,6 +46,7 @@ MISSING_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "null", "NULL"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` inside a data folder."""
     return os.path.join(folder, f"{name}.parquet")
 
 
@@ -55,6 +56,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def struct_type(schema: list[tuple[str, str]]) -> T.StructType:
+    """A Spark schema from (name, type) pairs."""
     return T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in schema))
 
 
