@@ -148,3 +148,25 @@ def test_window_stream_survives_restart(spark, sf001, feed_parts, tmp_path):
     got = read_window_totals(spark, changes).where(F.col("deliveries") > 0).toPandas()
     expected = live.runs_by_window(spark.read.parquet(os.path.join(sf001, "ball_events.parquet"))).toPandas()
     assert_same_rows(got, expected)
+
+
+def test_overs_and_forecasts_survive_restart(spark, sf001, feed_parts, tmp_path):
+    folder, parts = feed_parts
+    model, _ = fit_linear(spark, sf001)
+    source = tmp_path / "source"
+    source.mkdir()
+    root = str(tmp_path / "job")
+    for p in parts[:4]:
+        os.link(p, source / os.path.basename(p))
+    follow_feed(spark, str(source), root, overs=True, model=model, max_files_per_trigger=2)
+    for p in parts[4:]:
+        os.link(p, source / os.path.basename(p))
+    paths = follow_feed(spark, str(source), root, overs=True, model=model, max_files_per_trigger=1)
+    latest = live.latest_versions(spark.read.parquet(os.path.join(sf001, "ball_events.parquet")))
+    cols = ["mid", "innings", "over_no", "runs", "extras", "wickets", "legal_balls", "deliveries"]
+    assert_same_rows(spark.read.parquet(paths["overs"]).select(*cols).toPandas(),
+                     live.over_summary(latest).select(*cols).toPandas())
+    fcols = ["mid", "event_id", "overs", "runs", "wickets", "prediction", "score", "low", "high"]
+    assert_same_rows(spark.read.parquet(paths["forecasts"]).select(*fcols).toPandas(),
+                     forecast_rows(live.innings_states(latest), model).select(*fcols).toPandas(),
+                     rel=1e-9, abs_tol=1e-9)
