@@ -210,6 +210,7 @@ def season_backtest(spark: SparkSession, folder: str, first: int = 2010, last: i
 
 MAX_VENUE_LEVELS = 10_000
 
+
 def context_model_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Does adding venue indicators to the linear model lower held-out error?"""
     from inningscast.models.linear import Block, fit_least_squares as fit, team_blocks
