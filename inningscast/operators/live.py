@@ -51,18 +51,31 @@ def innings_order(partition=("mid",)) -> Window:
     return Window.partitionBy(*partition).orderBy("event_time", "event_id")
 
 
-def innings_states(latest: DataFrame, innings: int = 1, last_n: int = 30) -> DataFrame:
+# Deliveries in one innings above which running totals are computed by the
+# range-partitioned method instead of one window task per innings. The laws
+# of the game keep real innings far below this.
+MAX_WINDOW_ROWS = 1_000_000
+
+
+def innings_states(latest: DataFrame, innings: int = 1, last_n: int = 30,
+                   max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """States of play after each delivery, in the archive's layout.
 
     Running runs and wickets, and the same sums over the last ``last_n``
-    deliveries (30 is five overs of legal balls).
+    deliveries (30 is five overs of legal balls). One small aggregate finds
+    the largest innings; if it exceeds ``max_window_rows``, the totals come
+    from ``prefix.running_sums`` so that no task holds a whole innings.
     """
+    rows = latest.where(F.col("innings") == innings)
+    largest = rows.groupBy("mid").count().agg(F.max("count")).first()[0] or 0
+    if largest > max_window_rows:
+        return _split_states(rows, last_n)
     w = innings_order(("mid",))
     so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     recent = w.rowsBetween(-(last_n - 1), Window.currentRow)
     runs = delivery_runs()
     wk = wicket_flag()
-    return (latest.where(F.col("innings") == innings).select(
+    return (rows.select(
         "mid", "event_id", "match_date", "venue", "bat_team", "bowl_team", "batsman", "bowler",
         (F.col("over_no") + F.col("ball_no") / 10.0).alias("overs"),
         F.sum(runs).over(so_far).cast("int").alias("runs"),
@@ -73,6 +86,19 @@ def innings_states(latest: DataFrame, innings: int = 1, last_n: int = 30) -> Dat
         .cast("int").alias("total")))
 
 
+def _split_states(rows: DataFrame, last_n: int) -> DataFrame:
+    from inningscast.operators.prefix import running_sums
+    sums = running_sums(rows, ["mid"], ["event_time", "event_id"],
+                        {"runs": delivery_runs(), "wk": wicket_flag()}, last_n=last_n)
+    totals = rows.groupBy("mid").agg(F.sum(delivery_runs()).alias("_total"))
+    return sums.join(totals, "mid").select(
+        "mid", "event_id", "match_date", "venue", "bat_team", "bowl_team", "batsman", "bowler",
+        (F.col("over_no") + F.col("ball_no") / 10.0).alias("overs"),
+        F.col("runs_so_far").cast("int").alias("runs"), F.col("wk_so_far").cast("int").alias("wickets"),
+        F.col("runs_last").cast("int").alias("runs_last_5"),
+        F.col("wk_last").cast("int").alias("wickets_last_5"), F.col("_total").cast("int").alias("total"))
+
+
 def innings_totals(latest: DataFrame) -> DataFrame:
     """Runs, wickets, deliveries and legal balls per (mid, innings)."""
     legal = F.count_if(legal_ball())

@@ -170,3 +170,14 @@ def test_overs_and_forecasts_survive_restart(spark, sf001, feed_parts, tmp_path)
     assert_same_rows(spark.read.parquet(paths["forecasts"]).select(*fcols).toPandas(),
                      forecast_rows(live.innings_states(latest), model).select(*fcols).toPandas(),
                      rel=1e-9, abs_tol=1e-9)
+
+
+def test_split_running_totals_equal_windows(spark, sf001):
+    latest = live.latest_versions(spark.read.parquet(os.path.join(sf001, "ball_events.parquet")))
+    windowed = live.innings_states(latest).toPandas()
+    split = live.innings_states(latest, max_window_rows=0).toPandas()
+    assert_same_rows(split[windowed.columns.tolist()], windowed)
+    # A made-up single key holding every first-innings delivery.
+    hot = latest.withColumn("mid", F.lit(7))
+    assert_same_rows(live.innings_states(hot, max_window_rows=0).toPandas(),
+                     live.innings_states(hot).toPandas())
