@@ -120,14 +120,27 @@ def over_summary(latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"))
 
 
-def fall_of_wickets(latest: DataFrame) -> DataFrame:
-    """Each wicket with the team score and overs when it fell."""
-    w = innings_order(("mid", "innings")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = latest.select(
-        "mid", "innings", "batsman", "is_wicket",
-        (F.col("over_no") + F.col("ball_no") / 10.0).alias("overs"),
-        F.sum(delivery_runs()).over(w).cast("bigint").alias("runs"),
-        F.sum(wicket_flag()).over(w).cast("int").alias("wicket_number"))
+def fall_of_wickets(latest: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """Each wicket with the team score and overs when it fell.
+
+    Running totals come from a window per innings, or from
+    ``prefix.running_sums`` when an innings exceeds ``max_window_rows``.
+    """
+    largest = latest.groupBy("mid", "innings").count().agg(F.max("count")).first()[0] or 0
+    overs = (F.col("over_no") + F.col("ball_no") / 10.0).alias("overs")
+    if largest > max_window_rows:
+        from inningscast.operators.prefix import running_sums
+        sums = running_sums(latest, ["mid", "innings"], ["event_time", "event_id"],
+                            {"runs": delivery_runs(), "wk": wicket_flag()})
+        running = sums.select("mid", "innings", "batsman", "is_wicket", overs,
+                              F.col("runs_so_far").cast("bigint").alias("runs"),
+                              F.col("wk_so_far").cast("int").alias("wicket_number"))
+    else:
+        w = innings_order(("mid", "innings")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = latest.select(
+            "mid", "innings", "batsman", "is_wicket", overs,
+            F.sum(delivery_runs()).over(w).cast("bigint").alias("runs"),
+            F.sum(wicket_flag()).over(w).cast("int").alias("wicket_number"))
     return running.where(F.coalesce(F.col("is_wicket"), F.lit(False))).select(
         "mid", "innings", "wicket_number", "runs", "overs", "batsman")
 

@@ -181,3 +181,9 @@ def test_split_running_totals_equal_windows(spark, sf001):
     hot = latest.withColumn("mid", F.lit(7))
     assert_same_rows(live.innings_states(hot, max_window_rows=0).toPandas(),
                      live.innings_states(hot).toPandas())
+
+
+def test_split_fall_of_wickets_equals_window(spark, sf001):
+    latest = live.latest_versions(spark.read.parquet(os.path.join(sf001, "ball_events.parquet")))
+    assert_same_rows(live.fall_of_wickets(latest, max_window_rows=0).toPandas(),
+                     live.fall_of_wickets(latest).toPandas())
