@@ -57,18 +57,28 @@ def innings_order(partition=("mid",)) -> Window:
 MAX_WINDOW_ROWS = 1_000_000
 
 
+def needs_split(events: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> bool:
+    """Whether some innings has more than ``max_window_rows`` messages.
+
+    Counted on the raw feed (one scan, partially aggregated): messages bound
+    deliveries from above, so the check never misses a large innings and
+    does not pay for the latest-version reduction twice.
+    """
+    largest = events.groupBy("mid", "innings").count().agg(F.max("count")).first()[0] or 0
+    return largest > max_window_rows
+
+
 def innings_states(latest: DataFrame, innings: int = 1, last_n: int = 30,
-                   max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+                   split: bool = False) -> DataFrame:
     """States of play after each delivery, in the archive's layout.
 
     Running runs and wickets, and the same sums over the last ``last_n``
-    deliveries (30 is five overs of legal balls). One small aggregate finds
-    the largest innings; if it exceeds ``max_window_rows``, the totals come
-    from ``prefix.running_sums`` so that no task holds a whole innings.
+    deliveries (30 is five overs of legal balls). With ``split`` (see
+    ``needs_split``) the totals come from ``prefix.running_sums``, so that
+    no task holds a whole innings; otherwise a window per innings is used.
     """
     rows = latest.where(F.col("innings") == innings)
-    largest = rows.groupBy("mid").count().agg(F.max("count")).first()[0] or 0
-    if largest > max_window_rows:
+    if split:
         return _split_states(rows, last_n)
     w = innings_order(("mid",))
     so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -120,15 +130,14 @@ def over_summary(latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"))
 
 
-def fall_of_wickets(latest: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def fall_of_wickets(latest: DataFrame, split: bool = False) -> DataFrame:
     """Each wicket with the team score and overs when it fell.
 
-    Running totals come from a window per innings, or from
-    ``prefix.running_sums`` when an innings exceeds ``max_window_rows``.
+    Running totals come from a window per innings, or with ``split`` from
+    ``prefix.running_sums``.
     """
-    largest = latest.groupBy("mid", "innings").count().agg(F.max("count")).first()[0] or 0
     overs = (F.col("over_no") + F.col("ball_no") / 10.0).alias("overs")
-    if largest > max_window_rows:
+    if split:
         from inningscast.operators.prefix import running_sums
         sums = running_sums(latest, ["mid", "innings"], ["event_time", "event_id"],
                             {"runs": delivery_runs(), "wk": wicket_flag()})
@@ -196,9 +205,9 @@ def runs_by_window(events: DataFrame, window_minutes: int = 10, max_delay_minute
         .select("mid", F.col("w.start").alias("window_start"), "runs", "wickets", "deliveries"))
 
 
-def archive_rows(latest: DataFrame) -> DataFrame:
+def archive_rows(latest: DataFrame, split: bool = False) -> DataFrame:
     """First-innings deliveries in the training archive's column layout."""
-    states = innings_states(latest, innings=1)
+    states = innings_states(latest, innings=1, split=split)
     return states.select(
         "mid", F.date_format("match_date", "yyyy-MM-dd").alias("date"), "venue", "bat_team",
         "bowl_team", "batsman", "bowler", "runs", "wickets", "overs", "runs_last_5",

@@ -18,9 +18,15 @@ def _latest(spark: SparkSession, folder: str) -> DataFrame:
     return live.latest_versions(read_table(spark, folder, "ball_events"))
 
 
+def _states(spark: SparkSession, folder: str) -> DataFrame:
+    """First-innings states, split over partitions if an innings is huge."""
+    events = read_table(spark, folder, "ball_events")
+    return live.innings_states(live.latest_versions(events), innings=1, split=live.needs_split(events))
+
+
 def live_innings_states(spark: SparkSession, folder: str) -> DataFrame:
     """States of play after every delivery of each live first innings, in the archive's layout."""
-    states = live.innings_states(_latest(spark, folder), innings=1)
+    states = _states(spark, folder)
     return states.select("mid", "event_id", "match_date", "bat_team", "bowl_team", "overs",
                          "runs", "wickets", "runs_last_5", "wickets_last_5")
 
@@ -32,7 +38,8 @@ def live_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def fall_of_wickets(spark: SparkSession, folder: str) -> DataFrame:
     """Each wicket of each live innings with the score and overs at which it fell."""
-    return live.fall_of_wickets(_latest(spark, folder))
+    events = read_table(spark, folder, "ball_events")
+    return live.fall_of_wickets(live.latest_versions(events), split=live.needs_split(events))
 
 
 def feed_quality_by_match(spark: SparkSession, folder: str, late_after_minutes: float = 10.0) -> DataFrame:
@@ -52,7 +59,8 @@ def archive_live_innings(spark: SparkSession, folder: str, archive: str | None =
     replace all of its earlier rows.
     """
     archive = archive or posixpath.join(job_dir(spark, "archive_live_innings"), "archive")
-    rows = live.archive_rows(_latest(spark, folder))
+    events = read_table(spark, folder, "ball_events")
+    rows = live.archive_rows(live.latest_versions(events), split=live.needs_split(events))
     merge_partitions(spark, archive, rows, "date", replace_groups("mid"))
     # The partition folder name is the date text; read it back as text.
     stored = spark.read.option("basePath", archive).schema(rows.schema).parquet(archive)
@@ -97,7 +105,7 @@ def live_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     from inningscast.streaming.feed import forecast_rows
     model, _ = fit_linear(spark, folder)
     # Each state carries its innings' final runs, so no join is needed.
-    states = live.innings_states(_latest(spark, folder), innings=1)
+    states = _states(spark, folder)
     joined = forecast_rows(states.withColumn("final", F.col("total")), model, keep=("final",)) \
         .where(F.col("score").isNotNull())
     return joined.groupBy(F.floor("overs").cast("int").alias("over_no")).agg(

@@ -175,15 +175,21 @@ def test_overs_and_forecasts_survive_restart(spark, sf001, feed_parts, tmp_path)
 def test_split_running_totals_equal_windows(spark, sf001):
     latest = live.latest_versions(spark.read.parquet(os.path.join(sf001, "ball_events.parquet")))
     windowed = live.innings_states(latest).toPandas()
-    split = live.innings_states(latest, max_window_rows=0).toPandas()
+    split = live.innings_states(latest, split=True).toPandas()
     assert_same_rows(split[windowed.columns.tolist()], windowed)
     # A made-up single key holding every first-innings delivery.
     hot = latest.withColumn("mid", F.lit(7))
-    assert_same_rows(live.innings_states(hot, max_window_rows=0).toPandas(),
+    assert_same_rows(live.innings_states(hot, split=True).toPandas(),
                      live.innings_states(hot).toPandas())
 
 
+def test_split_guard_counts_messages(spark, sf001):
+    events = spark.read.parquet(os.path.join(sf001, "ball_events.parquet"))
+    assert not live.needs_split(events)
+    assert live.needs_split(events, max_window_rows=10)
+
+
 def test_split_fall_of_wickets_equals_window(spark, sf001):
     latest = live.latest_versions(spark.read.parquet(os.path.join(sf001, "ball_events.parquet")))
-    assert_same_rows(live.fall_of_wickets(latest, max_window_rows=0).toPandas(),
+    assert_same_rows(live.fall_of_wickets(latest, split=True).toPandas(),
                      live.fall_of_wickets(latest).toPandas())
