@@ -180,7 +180,8 @@ def window_totals(spark: SparkSession, source: str, root: str, window_minutes: i
                        live.delivery_runs().cast("int").alias("runs"),
                        live.wicket_flag().alias("wicket")))
     updates = counted.groupBy("mid").applyInPandasWithState(
-        window_update(int(window_minutes) * 60_000), WINDOW_OUTPUT, WINDOW_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+        window_update(int(window_minutes) * 60_000), WINDOW_OUTPUT, WINDOW_STATE, "update",
+        GroupStateTimeout.EventTimeTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("mid", F.timestamp_millis("window_start_ms").alias("window_start"),
