@@ -38,17 +38,17 @@ def build_session(app_name: str = "inningscast", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Also makes it the checkpoint folder of the SparkContext, so that
+    A session without that setting uses its context's checkpoint folder, or
+    else a folder in the warehouse, which a cluster shares too. The folder
+    also becomes the context's checkpoint folder, so that
     ``DataFrame.checkpoint()`` writes there.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and sc.getCheckpointDir():
+        base = posixpath.dirname(sc.getCheckpointDir().rstrip("/"))
     if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            base = posixpath.dirname(current.rstrip("/"))
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        base = posixpath.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "_shared")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base
