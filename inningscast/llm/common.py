@@ -45,11 +45,11 @@ def id_fold(column: str, folds: int) -> Column:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[dict[str, list]]], Iterator[dict]],
-                schema: str) -> DataFrame:
+                schema: str, batch_mb: int = 16) -> DataFrame:
     """Run ``function`` over the rows of each partition as column lists.
 
-    Batches are cut to about 16 MB of Arrow data, so that a partition of long
-    texts does not turn into one huge list of Python strings.
+    Batches are cut to about ``batch_mb`` of Arrow data, so that a partition
+    of long texts does not turn into one huge list of Python strings.
     """
     target = StructType.fromDDL(schema)
     arrow = to_arrow_schema(target)
@@ -57,7 +57,7 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[dict[str, list]]], I
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def lists() -> Iterator[dict[str, list]]:
             for batch in batches:
-                pieces = max(1, min(batch.num_rows, batch.nbytes // (16 << 20) + 1))
+                pieces = max(1, min(batch.num_rows, batch.nbytes // (batch_mb << 20) + 1))
                 step = -(-batch.num_rows // pieces) or 1
                 for at in range(0, batch.num_rows, step):
                     yield batch.slice(at, step).to_pydict()

@@ -125,7 +125,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                         out[k].append(v)
             yield _lists(out)
 
-    found = map_batches(rows, find, "row long, start int, n int, anchor long, whole long")
+    found = map_batches(rows, find, "row long, start int, n int, anchor long, whole long", batch_mb=3)
     by_anchor, by_whole = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
     known = stored(
         found.withColumn("seen", F.count("*").over(by_anchor)).where("seen > 1")
@@ -151,8 +151,8 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
             yield _lists(out) | ({} if out["ask"] else {"ask": np.zeros(0, bool)})
 
     looks = known.where("look").groupBy("row").agg(F.collect_list(F.struct("start", "n", (~F.col("again")).alias("ask"))).alias("look"))
-    sorted_suffixes = map_batches(rows.join(looks, "row"), suffixes, "suffix long, row long, start int, ask boolean")
-    edges = (sorted_suffixes.distinct().withColumn("seen", F.count("*").over(Window.partitionBy("suffix"))).where("ask and seen > 1")
+    sorted_suffixes = map_batches(rows.join(looks, "row"), suffixes, "suffix long, row long, start int, ask boolean", batch_mb=1)
+    edges = (sorted_suffixes.withColumn("seen", F.count("*").over(Window.partitionBy("suffix"))).where("ask and seen > 1")
              .groupBy("row").agg(F.sort_array(F.collect_list("start")).alias("starts"))
              .select("row", F.transform("starts", lambda s: F.struct(s.alias("a"), (s + length).alias("b"))).alias("spans")))
     passages = known.where("again").groupBy("row").agg(
@@ -167,8 +167,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     string of ``length`` bytes that also starts elsewhere, in this document or
     another, is removed; overlaps count, and strings never cross documents.
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
-    and ``kept`` (the remaining bytes). Rows equal in id and text repeat each
-    other's strings, except that exact copies of a row count as one.
+    and ``kept`` (the remaining bytes). Repeated rows are documents of their own
+    and so repeat each other.
     """
     if length <= ANCHOR_BYTES:
         raise ValueError(f"length must be over {ANCHOR_BYTES}")
@@ -195,4 +195,4 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield out
 
     return map_batches(packed.join(spans, "row", "left"), cut,
-                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", batch_mb=3)

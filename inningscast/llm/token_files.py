@@ -73,6 +73,7 @@ class TextEncoder:
                         and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"])
                                     for t in parts.get("added_tokens", [])))
         self.memo = WordMemo()
+        self.marks: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
@@ -96,12 +97,22 @@ class TextEncoder:
         return self._ids(words[:1])[0] + b"".join([ids or self.memo.get(w) for w, ids in zip(words[1:], found[1:])])
 
     def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if self.memo.get(w) is None]
-        self.memo.size = max(self.memo.size, 2 * len(new))
-        if len(self.memo.new) + len(words) > self.memo.size:
+        """Remember the ids of words, each with the space before it.
+
+        Letters and the marks after them are separate pieces, so a word before
+        a comma or a full stop needs no call of its own if it is known.
+        """
+        parts = {w: (core, w[len(core):]) for w in words if (core := w.rstrip(".,;:!?")) != w and core.isalpha() and len(w) < len(core) + 8}
+        new = [w for w in {*(words - parts.keys()), *(core for core, _ in parts.values())} if self.memo.get(w) is None]
+        self.memo.size = max(self.memo.size, 4 * len(words))
+        if len(self.memo.new) + 2 * len(words) > self.memo.size:
             self.memo.old, self.memo.new = self.memo.new, {}
         for w, ids in zip(new, self._ids([" " + w for w in new])):
             self.memo.new[w] = ids
+        for w, (core, marks) in parts.items():
+            if marks not in self.marks:
+                self.marks[marks] = self._ids([marks])[0]
+            self.memo.new[w] = self.memo.get(core) + self.marks[marks]
 
     def _whole(self, text: str) -> bytes:
         """A text with other white space beside a space: cut only where it is safe."""
