@@ -95,18 +95,21 @@ def test_rows(rows: DataFrame, last_train_year: int = config.LAST_TRAIN_YEAR) ->
 
 
 def _norm(c):
-    return F.lower(F.trim(c))
+    """A team name without white space of any kind at its ends, in lower case."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def normalize_team_names(df: DataFrame, teams_ref: DataFrame,
                          max_literal_rows: int = MAX_LITERAL_LOOKUP_ROWS) -> DataFrame:
     """Replace case and spacing variants of a team name with its reference name.
 
-    Matching trims leading and trailing spaces and ignores case. A bounded
+    Matching trims leading and trailing white space and ignores case. Of
+    reference names that match alike, the last in alphabetical order counts. A bounded
     reference becomes a map literal (no join); a larger one is joined.
     Output: mid, overs, bat_team, bowl_team, bat_fixed, bowl_fixed.
     """
-    names = teams_ref.select(_norm(F.col("team_name")).alias("key"), F.col("team_name"))
+    names = (teams_ref.groupBy(_norm(F.col("team_name")).alias("key"))
+             .agg(F.max("team_name").alias("team_name")))
     rows = bounded_collect(names, max_literal_rows)
     if rows is not None:
         lookup = literal_map([(r["key"], r["team_name"]) for r in rows])
@@ -115,7 +118,6 @@ def normalize_team_names(df: DataFrame, teams_ref: DataFrame,
         out = df.select("mid", "overs", bat.alias("new_bat"), bowl.alias("new_bowl"),
                         F.col("bat_team").alias("old_bat"), F.col("bowl_team").alias("old_bowl"))
     else:
-        names = names.dropDuplicates(["key"])
         b = names.select(F.col("key").alias("bkey"), F.col("team_name").alias("bname"))
         o = names.select(F.col("key").alias("okey"), F.col("team_name").alias("oname"))
         out = (df.join(b, _norm(df["bat_team"]) == b["bkey"], "left")

@@ -24,10 +24,14 @@ EVENT_COLUMNS = [n for n, _ in BALL_EVENTS_SCHEMA]
 NOT_LEGAL = ("wides", "noballs")
 
 
-def latest_versions(events: DataFrame) -> DataFrame:
-    """One row per event_id: its message with the highest seq."""
+def latest_versions(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event_id: its message with the highest seq.
+
+    With ``columns`` only those are returned, and the scan reads no others
+    but the id and the version.
+    """
     latest = events.groupBy("event_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in EVENT_COLUMNS]), F.col("seq")).alias("m"))
+        F.max_by(F.struct(*[F.col(c) for c in columns or EVENT_COLUMNS]), F.col("seq")).alias("m"))
     return latest.select("m.*")
 
 

@@ -14,8 +14,14 @@ from inningscast.sources import read_table
 from inningscast.sources.tables import table_path
 
 
-def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return live.latest_versions(read_table(spark, folder, "ball_events"))
+# What sums over deliveries need of a message.
+COUNTED = ["mid", "innings", "runs_bat", "extras", "extra_type", "is_wicket"]
+# What running totals need besides.
+PLACED = [*COUNTED, "event_id", "event_time", "over_no", "ball_no"]
+
+
+def _latest(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    return live.latest_versions(read_table(spark, folder, "ball_events"), columns)
 
 
 def _states(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,13 +39,13 @@ def live_innings_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Runs, wickets, deliveries and legal balls of each live innings from the latest versions."""
-    return live.innings_totals(_latest(spark, folder))
+    return live.innings_totals(_latest(spark, folder, COUNTED))
 
 
 def fall_of_wickets(spark: SparkSession, folder: str) -> DataFrame:
     """Each wicket of each live innings with the score and overs at which it fell."""
     events = read_table(spark, folder, "ball_events")
-    return live.fall_of_wickets(live.latest_versions(events), split=live.needs_split(events))
+    return live.fall_of_wickets(live.latest_versions(events, [*PLACED, "batsman"]), split=live.needs_split(events))
 
 
 def feed_quality_by_match(spark: SparkSession, folder: str, late_after_minutes: float = 10.0) -> DataFrame:
@@ -49,7 +55,7 @@ def feed_quality_by_match(spark: SparkSession, folder: str, late_after_minutes:
 
 def run_rate_by_over(spark: SparkSession, folder: str) -> DataFrame:
     """Average runs and wickets per over number across live first innings."""
-    return live.run_rate_by_over(_latest(spark, folder))
+    return live.run_rate_by_over(_latest(spark, folder, [*COUNTED, "over_no"]))
 
 
 def archive_live_innings(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:

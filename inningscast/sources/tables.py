@@ -74,25 +74,39 @@ def bind_by_name(df: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: list[tuple[str, str]],
-             missing_tokens=MISSING_TOKENS) -> DataFrame:
+             missing_tokens=MISSING_TOKENS, quarantine: str | None = None) -> DataFrame:
     """Read a CSV with a header, binding columns by name.
 
     Every field is read as text first, so the header decides which value
-    lands in which column; missing-value tokens become null, then each column
-    is cast to its type. Numbers that do not parse become null.
+    lands in which column; ``non-striker`` in a header also names the column
+    ``non_striker``. Missing-value tokens become null, then each column is cast
+    to its type. A whole number may be written ``79.0``, as tools do when a
+    column has gaps. Quoted text may hold commas, line breaks and doubled
+    quotes. Rows with a number that cannot be read are left out, and written
+    as text to the folder ``quarantine`` if one is given.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    missing = [n for n, _ in schema if n not in present]
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+           .option("escape", '"').option("quote", '"').csv(path))
+    given = {c.replace("-", "_"): c for c in raw.columns} | {c: c for c in raw.columns}
+    missing = [n for n, _ in schema if n not in given]
     if missing:
         raise ValueError(f"missing columns: {missing}")
-    tokens = list(missing_tokens)
-    cols = []
+    values, unread = [], F.lit(False)
     for name, dtype in schema:
-        text = F.trim(F.col(f"`{name}`")) if dtype != "string" else F.col(f"`{name}`")
-        value = F.when(text.isin(tokens), F.lit(None)).otherwise(text)
-        cols.append((value if dtype == "string" else value.try_cast(dtype)).alias(name))
-    return raw.select(*cols)
+        text = F.col(f"`{given[name]}`")
+        if dtype == "string":
+            values.append(F.when(~text.isin(*missing_tokens), text).alias(name))
+            continue
+        text = F.trim(text)
+        value = text.try_cast(dtype)
+        if dtype in ("int", "bigint"):
+            value = F.regexp_replace(text, r"\.0*$", "").try_cast(dtype)
+        value = F.when(~text.isin(*missing_tokens), value)
+        unread = unread | (text.isNotNull() & ~text.isin(*missing_tokens) & value.isNull())
+        values.append(value.alias(name))
+    if quarantine:
+        raw.where(unread).write.parquet(quarantine)
+    return raw.where(~unread).select(*values)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -25,10 +25,8 @@ from __future__ import annotations
 
 import posixpath
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from inningscast.models.linear import LinearScoreModel
 from inningscast.operators import live
@@ -107,90 +105,43 @@ def follow_feed(spark: SparkSession, source: str, root: str, *, overs: bool = Fa
     return paths
 
 
-WINDOW_OUTPUT = "mid long, window_start_ms long, runs long, wickets long, deliveries long"
-WINDOW_STATE = ("event_ids array<long>, seqs array<int>, windows array<long>, "
-                "runs array<int>, wickets array<int>")
-
-
-def window_update(window_ms: int):
-    """The per-match state function for ``applyInPandasWithState``.
-
-    State holds the latest admitted version of each delivery of the match
-    whose window is still open. Each call merges the new messages, emits the
-    totals of every window they touched, and forgets deliveries of windows
-    that the watermark has closed; the whole state goes once the watermark
-    passes the match's last open window. Only pandas is needed on workers.
-    """
-    def update(key, batches, state):
-        (mid,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = []
-        touched = set()
-        for b in batches:
-            starts = b["window_start_ms"].astype("int64")
-            frames.append(pd.DataFrame({"event_id": b["event_id"].astype("int64"),
-                                        "seq": b["seq"].astype("int32"), "window": starts,
-                                        "runs": b["runs"].astype("int32"),
-                                        "wicket": b["wicket"].astype("int32")}))
-            touched.update(starts.tolist())
-        if state.exists:
-            ids, seqs, windows, runs, wickets = state.get
-            frames.append(pd.DataFrame({"event_id": ids, "seq": seqs, "window": windows,
-                                        "runs": runs, "wicket": wickets}))
-        rows = pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values(["event_id", "seq"]).drop_duplicates("event_id", keep="last")
-        current = rows[rows["window"].isin(touched)]
-        totals = current.groupby("window").agg(runs=("runs", "sum"), wickets=("wicket", "sum"),
-                                               deliveries=("event_id", "size")).reset_index()
-        watermark = state.getCurrentWatermarkMs()
-        kept = rows[rows["window"] + window_ms > watermark]
-        if len(kept):
-            state.update((kept["event_id"].tolist(), kept["seq"].tolist(), kept["window"].tolist(),
-                          kept["runs"].tolist(), kept["wicket"].tolist()))
-            state.setTimeoutTimestamp(max(int(kept["window"].max()) + window_ms, watermark + 1))
-        else:
-            state.remove()
-        yield pd.DataFrame({
-            "mid": [mid] * len(totals),
-            "window_start_ms": totals["window"].astype("int64"),
-            "runs": totals["runs"].astype("int64"), "wickets": totals["wickets"].astype("int64"),
-            "deliveries": totals["deliveries"].astype("int64")})
-    return update
-
-
 def window_totals(spark: SparkSession, source: str, root: str, window_minutes: int = 10,
                   max_delay_minutes: int = 30, max_files_per_trigger: int | None = None) -> str:
     """Stream runs, wickets and deliveries per match per event-time window.
 
-    A message counts when it was sent at most ``max_delay_minutes`` after
-    its event time; the watermark has the same delay, so no admitted message
-    is ever too late for its window. Each emitted update is written to the
-    batch's own folder of a change log; the current value of a window is its
-    newest entry (see ``read_window_totals``).
+    A message counts when it was sent at most ``max_delay_minutes`` after its
+    event time; nothing else decides, so files may arrive in any order. Each
+    micro-batch adds its admitted messages to a log and recomputes the
+    windows they touch from it. ``closed`` marks windows that end before the
+    watermark, the latest event time less the delay; an admitted latecomer
+    still revises them. Every update goes to the batch's own folder of a
+    change log, so a batch that runs again replaces what it wrote. The current
+    value of a window is its newest entry (see ``read_window_totals``).
     """
-    changes = posixpath.join(root, "changes")
+    changes, log = posixpath.join(root, "changes"), posixpath.join(root, "deliveries")
+    span = F.expr(f"interval {int(window_minutes)} minutes")
     stream = stream_table(spark, source, BALL_EVENTS_SCHEMA, max_files_per_trigger)
-    counted = (live.admitted(stream, max_delay_minutes)
-               .withWatermark("event_time", f"{int(max_delay_minutes)} minutes")
-               .select("mid", "event_id", "seq", "event_time",
-                       F.unix_millis(F.window("event_time", f"{int(window_minutes)} minutes").start)
-                       .alias("window_start_ms"),
-                       live.delivery_runs().cast("int").alias("runs"),
-                       live.wicket_flag().alias("wicket")))
-    updates = counted.groupBy("mid").applyInPandasWithState(
-        window_update(int(window_minutes) * 60_000), WINDOW_OUTPUT, WINDOW_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
+    counted = live.admitted(stream, max_delay_minutes).select(
+        "mid", "event_id", "seq", "event_time",
+        F.window("event_time", f"{int(window_minutes)} minutes").start.alias("window_start"),
+        live.delivery_runs().cast("long").alias("runs"), live.wicket_flag().cast("long").alias("wicket"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("mid", F.timestamp_millis("window_start_ms").alias("window_start"),
-                           "runs", "wickets", "deliveries")
-        out.write.mode("overwrite").parquet(posixpath.join(changes, f"_batch={batch_id}"))
-
-    query = (updates.writeStream.foreachBatch(write)
+        batch.write.mode("overwrite").parquet(posixpath.join(log, f"_batch={batch_id}"))
+        seen = batch.sparkSession.read.parquet(log).where(F.col("_batch") <= batch_id)
+        latest_event = seen.agg(F.max("event_time")).first()[0]
+        touched = seen.where(F.col("_batch") == batch_id).select("mid", "window_start").distinct()
+        newest = (seen.join(touched, ["mid", "window_start"], "left_semi").groupBy("event_id")
+                  .agg(F.max_by(F.struct("mid", "window_start", "runs", "wicket"), F.col("seq")).alias("m")).select("m.*"))
+        totals = newest.groupBy("mid", "window_start").agg(
+            F.sum("runs").alias("runs"), F.sum("wicket").alias("wickets"), F.count("*").alias("deliveries"))
+        watermark = F.lit(latest_event) - F.expr(f"interval {int(max_delay_minutes)} minutes")
+        (totals.withColumn("closed", F.col("window_start") + span <= watermark)
+         .write.mode("overwrite").parquet(posixpath.join(changes, f"_batch={batch_id}")))
+
+    query = (counted.writeStream.foreachBatch(write)
              .option("checkpointLocation", posixpath.join(root, "_checkpoint"))
-             .outputMode("update").trigger(availableNow=True).start())
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return changes
 

@@ -88,3 +88,11 @@ def test_balls_from_overs_notation(spark):
 def test_memory_settings_parse():
     from inningscast.models.trees import memory_mb
     assert memory_mb("4g") == 4096 and memory_mb("512m") == 512 and memory_mb("2048MB") == 2048
+
+
+def test_team_names_lose_white_space_of_any_kind(spark):
+    from inningscast.operators.cleaning import normalize_team_names
+    rows = spark.createDataFrame([(1, 0.1, "\tbay thunder\u00a0", "Forest Owls")], "mid long, overs double, bat_team string, bowl_team string")
+    teams = spark.createDataFrame([("Bay Thunder",), ("Forest Owls",)], "team_name string")
+    got = normalize_team_names(rows, teams).first()
+    assert (got.bat_team, got.bat_fixed, got.bowl_fixed) == ("Bay Thunder", True, False)

@@ -193,3 +193,21 @@ def test_split_fall_of_wickets_equals_window(spark, sf001):
     latest = live.latest_versions(spark.read.parquet(os.path.join(sf001, "ball_events.parquet")))
     assert_same_rows(live.fall_of_wickets(latest, split=True).toPandas(),
                      live.fall_of_wickets(latest).toPandas())
+
+
+def test_window_stream_does_not_depend_on_arrival_order(spark, sf001, tmp_path):
+    source = os.path.join(sf001, "ball_events.parquet")
+    parts = tmp_path / "feed"
+    parts.mkdir()
+    paths = split_feed(source, parts, 6)
+    for age, path in enumerate(reversed(paths)):  # the newest messages arrive first
+        os.utime(path, (1_000_000 + age, 1_000_000 + age))
+    changes = window_totals(spark, str(parts), str(tmp_path / "run"), max_files_per_trigger=1)
+    expected = live.runs_by_window(spark.read.parquet(source)).toPandas()
+    assert_same_rows(read_window_totals(spark, changes).toPandas(), expected)
+
+
+def test_innings_totals_read_only_what_they_count(spark, sf001):
+    plan = live_jobs.live_innings_totals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    read = plan[plan.index("ReadSchema"):]
+    assert "runs_bat" in read and "venue" not in read and "batsman" not in read

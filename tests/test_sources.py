@@ -37,3 +37,12 @@ def test_load_quarantines_unreadable_dates(spark):
     typed, quarantine = load_deliveries(spark.createDataFrame(rows, ddl))
     assert sorted(r.mid for r in typed.collect()) == [0, 2]
     assert sorted(r.mid for r in quarantine.collect()) == [1, 3]
+
+
+def test_csv_numbers_with_gaps_quotes_and_unreadable_rows(spark, tmp_path):
+    path = tmp_path / "rows.csv"
+    path.write_text('non-striker,runs,name\n79.0,1,"a ""b"", c\nd"\n7.5,2,x\n,3,\n1e,4,y\n')
+    schema = [("runs", "int"), ("non_striker", "int"), ("name", "string")]
+    got = read_csv(spark, str(path), schema, quarantine=str(tmp_path / "bad"))
+    assert sorted(map(tuple, got.collect())) == [(1, 79, 'a "b", c\nd'), (3, None, None)]
+    assert sorted(r.runs for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == ["2", "4"]
