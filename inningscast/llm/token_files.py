@@ -28,7 +28,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use th
 
 # A space between two other characters is always the start of a new piece.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-MEMO_SIZE = 400_000
+MEMO_SIZE = 600_000
 
 
 class WordMemo:
