@@ -208,33 +208,76 @@ def season_backtest(spark: SparkSession, folder: str, first: int = 2010, last: i
 
 # ------------------------------------------------------------ venue context
 
-MAX_VENUE_LEVELS = 10_000
+def _venue_model(spark: SparkSession, train: DataFrame):
+    from inningscast.models.levels import fit_with_levels
+    return fit_with_levels(train, "venue", job_dir(spark, "venue_means"))
 
 
 def context_model_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Does adding venue indicators to the linear model lower held-out error?"""
-    from inningscast.models.linear import Block, fit_least_squares as fit, team_blocks
     from inningscast.models.evaluate import compare_models
-    from inningscast.operators.common import bounded_collect
     train, test = modelling_split(spark, folder, keep=("venue",))
-    # Grounds are a bounded vocabulary; their indicators become model terms.
-    found = bounded_collect(train.where(F.col("venue").isNotNull()).select("venue").distinct(),
-                            MAX_VENUE_LEVELS)
-    if found is None:
-        raise ValueError(f"more than {MAX_VENUE_LEVELS} venues; too many indicator terms")
-    venues = tuple(sorted(r["venue"] for r in found))
-    plain = fit(train)
-    blocks = team_blocks() + (Block("venue", venues, drop_first=False, unknown_is_null=False),)
-    with_venue = fit(train, blocks=blocks)
-    scored = test.select("total", plain.prediction().alias("p_linear"),
-                         with_venue.prediction().alias("p_venue"))
+    plain = fit_least_squares(train)
+    with_venue = _venue_model(spark, train)
+    scored = with_venue.score(test.withColumn("p_linear", plain.prediction()), "p_venue")
     n_plain = len(config.feature_names())
     sizes = F.create_map(F.lit("linear"), F.lit(n_plain),
-                         F.lit("linear_venue"), F.lit(n_plain + len(venues)))
+                         F.lit("linear_venue"), F.lit(n_plain + with_venue.effects.count()))
     return (compare_models(scored, {"linear": "p_linear", "linear_venue": "p_venue"})
             .select("model", F.element_at(sizes, F.col("model")).alias("features"), "mae", "rmse", "r2"))
 
 
+def venue_par_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected final total at each venue for every over and wicket count.
+
+    Every venue is scored on the same training states, so par scores differ
+    by the venues alone.
+    """
+    train, _ = modelling_split(spark, folder, keep=("venue",))
+    model = _venue_model(spark, train)
+    states = train.groupBy(F.floor("overs").cast("int").alias("over_no"), "wickets").agg(
+        F.count("*").alias("states"), F.avg(model.base.prediction()).alias("par"))
+    # At most a few hundred states, given by the laws of the game.
+    return model.effects.crossJoin(states).select(
+        "venue", "over_no", "wickets", "states", (F.col("par") + F.col("effect")).alias("par_score"))
+
+
+def player_model_eval(spark: SparkSession, folder: str, penalty: float = 1.0) -> DataFrame:
+    """Does knowing the batsman and the bowler lower held-out error?
+
+    The players' model has an indicator per batsman and bowler of the training
+    seasons and ``penalty`` times the sum of squared coefficients added to its
+    squared error. A null or unseen player adds nothing to a forecast.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    from inningscast.models.evaluate import compare_models
+    from inningscast.models.trees import feature_frame
+    players = ["batsman", "bowler"]
+    train, test = modelling_split(spark, folder, keep=tuple(players))
+    plain = fit_least_squares(train)
+    # Unknown players share the last index, which the encoder leaves out.
+    encode = Pipeline(stages=[
+        StringIndexer(inputCols=players, outputCols=["i_batsman", "i_bowler"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["i_batsman", "i_bowler"], outputCols=["v_batsman", "v_bowler"]),
+        VectorAssembler(inputCols=["features", "v_batsman", "v_bowler"], outputCol="inputs")]).fit(
+            feature_frame(train, keep=players))
+    rows = encode.transform(feature_frame(train, keep=players)).select("inputs", "label")
+    # Spark divides the penalty by the label's standard deviation.
+    spread = rows.agg(F.stddev("label")).first()[0] or 1.0
+    model = LinearRegression(featuresCol="inputs", labelCol="label", predictionCol="p_players", solver="l-bfgs",
+                             regParam=penalty * spread / max(plain.train_rows, 1), standardization=False,
+                             maxIter=1000, tol=1e-12).fit(rows)
+    states = feature_frame(test.withColumn("p_linear", plain.prediction()), keep=[*players, "p_linear"])
+    scored = model.transform(encode.transform(states))
+    sizes = F.create_map(F.lit("linear"), F.lit(len(config.feature_names())),
+                         F.lit("linear_players"), F.lit(model.numFeatures))
+    return (compare_models(scored, {"linear": "p_linear", "linear_players": "p_players"}, label="label")
+            .select("model", F.element_at(sizes, F.col("model")).alias("features"),
+                    F.col("rows").alias("test_rows"), "mae", "rmse", "r2"))
+
+
 # ------------------------------------------------------------- imputation
 
 def impute_missing_rows(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from inningscast import config
 from inningscast.models.boosting import ensemble_prediction, fit_adaboost
-from inningscast.models.linear import Block, fit_least_squares, team_blocks
+from inningscast.models.levels import fit_with_levels
+from inningscast.models.linear import fit_least_squares
 from inningscast.operators.encoding import one_hot_fixed
 from inningscast.plans import modeling
 from inningscast.plans.inputs import modelling_split
@@ -90,16 +91,68 @@ def test_season_backtest_equals_separate_refits(spark, split, sf001):
         assert got[y].train_rows == model.train_rows
 
 
-def test_venue_model_matches_lstsq(spark, sf001):
+@pytest.mark.parametrize("without_venue", [False, True])
+def test_venue_model_matches_smallest_lstsq(spark, sf001, tmp_path, without_venue):
     train, test = modelling_split(spark, sf001, keep=("venue",))
+    if not without_venue:
+        train = train.where(F.col("venue").isNotNull())
+    else:  # made-up gaps: every seventh score has no venue
+        train = train.withColumn("venue", F.when(F.col("runs") % 7 != 0, F.col("venue")))
     venues = sorted(r.venue for r in train.where(F.col("venue").isNotNull()).select("venue").distinct().collect())
-    blocks = team_blocks() + (Block("venue", tuple(venues), drop_first=False, unknown_is_null=False),)
-    model = fit_least_squares(train, blocks=blocks)
     x, y = design(train, [("venue", venues)])
-    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-    xt, _ = design(test, [("venue", venues)])
-    got = test.select(model.prediction().alias("p")).toPandas()["p"].values
-    assert np.max(np.abs(got - xt @ beta)) < 1e-5
+    # Centring leaves the intercept out of the norm that lstsq keeps small.
+    beta, *_ = np.linalg.lstsq(x[:, 1:] - x[:, 1:].mean(0), y - y.mean(), rcond=1e-10)
+    # A row without a venue counts too, also where training has none.
+    test = test.withColumn("venue", F.when(F.col("runs") % 5 != 0, F.col("venue")))
+    xt, yt = design(test, [("venue", venues)])
+    expected = y.mean() + (xt[:, 1:] - x[:, 1:].mean(0)) @ beta
+    scored = fit_with_levels(train, "venue", str(tmp_path / "means")).score(test)
+    got = scored.agg(F.sum("prediction"), F.sum(F.col("prediction") * F.col("total")),
+                     F.sum(F.col("prediction") * F.col("runs"))).first()
+    runs = xt[:, 1 + config.feature_names().index("runs")]
+    assert got[0] == pytest.approx(expected.sum(), rel=1e-9)
+    assert got[1] == pytest.approx((expected * yt).sum(), rel=1e-9)
+    assert got[2] == pytest.approx((expected * runs).sum(), rel=1e-9)
+
+
+def test_venue_model_takes_many_venues(spark, sf001, tmp_path):
+    train, test = modelling_split(spark, sf001, keep=("venue",))
+    # Made-up venues: nearly every row has its own.
+    train = train.withColumn("venue", F.concat(F.lit("Ground "), F.xxhash64("runs", "total", "overs") % 20_000))
+    model = fit_with_levels(train, "venue", str(tmp_path / "means"))
+    assert model.effects.count() > 1_000
+    assert model.score(test).where(F.col("prediction").isNull() | F.isnan("prediction")).isEmpty()
+
+
+def test_par_scores_differ_by_venue_alone(spark, sf001):
+    rows = modeling.venue_par_scores(spark, sf001).toPandas()
+    wide = rows.pivot(index=["over_no", "wickets"], columns="venue", values="par_score")
+    assert not wide.isna().any().any()
+    apart = wide.sub(wide.iloc[:, 0], axis=0)
+    assert (apart.max() - apart.min()).max() < 1e-8
+    train, _ = modelling_split(spark, sf001)
+    assert rows.groupby("venue").states.sum().eq(train.count()).all()
+
+
+def test_player_model_matches_ridge(spark, sf001):
+    train, test = modelling_split(spark, sf001, keep=("batsman", "bowler"))
+    levels = [(c, sorted(r[0] for r in train.where(F.col(c).isNotNull()).select(c).distinct().collect()))
+              for c in ("batsman", "bowler")]
+
+    def matrix(df):
+        pdf = df.toPandas()
+        teams = [(pdf[c] == t).to_numpy(float) for c in ("bat_team", "bowl_team") for t in config.REGULAR_TEAMS]
+        players = [(pdf[c] == v).to_numpy(float) for c, vs in levels for v in vs]
+        return np.stack([*teams, *pdf[list(config.NUMERIC_FEATURES)].to_numpy(float).T, *players], axis=1), pdf.total.to_numpy(float)
+
+    x, y = matrix(train)
+    xc = x - x.mean(0)
+    beta = np.linalg.solve(xc.T @ xc + np.eye(x.shape[1]), xc.T @ (y - y.mean()))
+    xt, yt = matrix(test)
+    error = yt - y.mean() - (xt - x.mean(0)) @ beta
+    row = modeling.player_model_eval(spark, sf001).where("model = 'linear_players'").first()
+    assert row.features == x.shape[1] and row.test_rows == len(yt)
+    assert row.rmse == pytest.approx(np.sqrt(np.mean(error ** 2)), rel=1e-5)
 
 
 def numpy_adaboost(x, y, rounds):
