@@ -124,9 +124,9 @@ def innings_totals(latest: DataFrame) -> DataFrame:
         .withColumn("overs", overs_from_balls(F.col("legal_balls"))))
 
 
-def over_summary(latest: DataFrame) -> DataFrame:
-    """Runs, extras, wickets, legal balls and deliveries per over."""
-    return latest.groupBy("mid", "innings", "over_no").agg(
+def over_summary(latest: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Runs, extras, wickets, legal balls and deliveries per over (and ``by``)."""
+    return latest.groupBy(*by, "mid", "innings", "over_no").agg(
         F.sum(delivery_runs()).cast("bigint").alias("runs"),
         F.sum(F.coalesce(F.col("extras"), F.lit(0))).cast("bigint").alias("extras"),
         F.sum(wicket_flag()).cast("bigint").alias("wickets"),

@@ -1,96 +1,45 @@
-"""Merging new rows into a Parquet table by rewriting only the partitions
-they touch.
+"""Tables that grow by runs and can be corrected by later ones.
 
-The table is partitioned by a column that new data is local in (the match
-day for the live feed). For each partition that the incoming rows touch, the
-existing rows of that partition and the incoming rows are combined by a
-caller-supplied rule (for instance "keep the highest version per key"), the
-result is checkpointed to cut it loose from the files it replaces, and the
-partition is overwritten in place with dynamic partition overwrite. Other
-partitions are not read or written, so the cost of a merge follows the size
-of the batch, not of the table. Re-running a merge with the same input gives
-the same table, which makes micro-batch replays after a failure harmless.
+Every run (a job's, or a stream's micro-batch) writes its rows to a folder of
+its own and touches no earlier one, so a run that stops half-way loses
+nothing. Readers take only finished runs and choose between them: the newest
+run of a match, or the highest version of a delivery.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+import posixpath
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inningscast.operators.common import bounded_collect
-from inningscast.session import shared_dir
 
-# A merge touching more partitions than this selects them with a join
-# instead of a literal partition filter.
-MAX_LITERAL_PARTITIONS = 1_000
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write ended well."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(pattern, "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything exists at ``path`` on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def add_run(table: str, rows: DataFrame) -> None:
+    """Write ``rows`` as the newest run of ``table``."""
+    rows.write.parquet(posixpath.join(table, f"_run={time.time_ns()}"))
 
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def merge_partitions(spark: SparkSession, path: str, incoming: DataFrame, partition_col: str,
-                     combine: Combine) -> None:
-    """Merge ``incoming`` into the table at ``path``.
-
-    ``combine(existing, incoming)`` gets the stored rows of the touched
-    partitions and the incoming rows, and returns the rows those partitions
-    should hold, with the table's columns. The write is rebalanced by the
-    partition column: adaptive execution packs small partitions together
-    and splits a skewed one over several tasks.
-    """
-    shared_dir(spark)
-    touched = incoming.select(partition_col).distinct()
-    if table_exists(spark, path):
-        stored = spark.read.option("basePath", path).schema(incoming.schema).parquet(path)
-        values = bounded_collect(touched, MAX_LITERAL_PARTITIONS)
-        if values is not None:
-            # A literal filter on the partition column prunes the listing.
-            existing = stored.where(F.col(partition_col).isin([r[0] for r in values]))
-        else:
-            existing = stored.join(touched, partition_col, "left_semi")
-        existing = existing.select(*incoming.columns)
-    else:
-        existing = incoming.limit(0)
-    # Materialise before overwriting the files that ``existing`` reads.
-    merged = combine(existing, incoming).checkpoint(eager=True)
-    (merged.hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-
-
-def keep_latest(key: str, version: str) -> Combine:
-    """Rule: one row per ``key``, the one with the highest ``version``."""
-    def combine(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-        cols = incoming.columns
-        both = existing.unionByName(incoming)
-        return (both.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r"))
-                .select("_r.*"))
-    return combine
-
-
-def replace_groups(key: str) -> Combine:
-    """Rule: incoming rows replace every stored row with the same ``key``."""
-    def combine(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-        kept = existing.join(incoming.select(key).distinct(), key, "left_anti")
-        return kept.unionByName(incoming)
-    return combine
+def newest_run_of_each(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """The rows of ``table``, of each ``key`` those of the newest run that holds it."""
+    runs = spark.read.option("basePath", table).parquet(*finished(spark, posixpath.join(table, "_run=*")))
+    newest = runs.groupBy(key).agg(F.max("_run").alias("_run"))
+    return runs.join(newest, [key, "_run"], "left_semi").drop("_run")
 
 
 def overwrite_partitions(path: str, rows: DataFrame, partition_col: str) -> None:
     """Replace the partitions that ``rows`` cover with ``rows``.
 
-    For rows recomputed from another table: nothing of the target is read,
-    so no checkpoint is needed before writing.
+    For rows computed from another table, so that running again repairs a
+    write that stopped half-way. Small partitions are packed together and a
+    skewed one is split over several tasks.
     """
     (rows.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

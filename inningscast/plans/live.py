@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningscast.operators import live
-from inningscast.operators.merge import merge_partitions, replace_groups
+from inningscast.operators.merge import add_run, finished, newest_run_of_each
 from inningscast.session import job_dir
 from inningscast.sources import read_table
 from inningscast.sources.tables import table_path
@@ -59,18 +59,15 @@ def run_rate_by_over(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_live_innings(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
-    """Merge live first innings into an archive table in the per-delivery layout.
+    """Add live first innings to an archive table in the per-delivery layout.
 
-    The archive is partitioned by match day; rows of a match written again
-    replace all of its earlier rows.
+    A match that is written again, also under another date, replaces all of
+    its earlier rows.
     """
     archive = archive or posixpath.join(job_dir(spark, "archive_live_innings"), "archive")
     events = read_table(spark, folder, "ball_events")
-    rows = live.archive_rows(live.latest_versions(events), split=live.needs_split(events))
-    merge_partitions(spark, archive, rows, "date", replace_groups("mid"))
-    # The partition folder name is the date text; read it back as text.
-    stored = spark.read.option("basePath", archive).schema(rows.schema).parquet(archive)
-    return stored.select(*rows.columns)
+    add_run(archive, live.archive_rows(live.latest_versions(events), split=live.needs_split(events)))
+    return newest_run_of_each(spark, archive, "mid")
 
 
 # ------------------------------------------------------------------ streams
@@ -134,6 +131,8 @@ def score_requests_stream(spark: SparkSession, folder: str, root: str | None = N
     from inningscast.streaming.requests import answer_requests
     root = root or job_dir(spark, "score_requests_stream")
     model_path = posixpath.join(root, "model")
-    linear_train_eval(spark, folder, model_path=model_path).collect()
+    # A restarted stream goes on with the model it began with.
+    if not finished(spark, model_path):
+        linear_train_eval(spark, folder, model_path=model_path).collect()
     answers = answer_requests(spark, table_path(folder, "match_states"), model_path, root)
     return spark.read.parquet(answers).select("state_id", "prediction", "score", "low", "high")

@@ -2,18 +2,17 @@
 
 ``follow_feed`` reads the feed as a stream and, for every micro-batch:
 
-1. reduces the batch to the latest version of each delivery;
-2. merges those rows into the per-delivery table (partitioned by match day)
-   keeping the highest ``seq`` per ``event_id`` - resends change nothing,
-   a lower version arriving late changes nothing;
-3. optionally recomputes, for the match days the batch touched, the over
-   totals and the forecasts after every delivery, and replaces those days
-   in their tables. A correction therefore revises every later state of its
-   match.
-
-Every step is a deterministic function of the stored table and the batch,
-so re-running a batch after a failure leaves the same tables; with the
-stream's checkpoint a stopped job resumes without loss or double counting.
+1. writes the batch's latest version of each delivery to the batch's own
+   folder of a log;
+2. rebuilds the match days that the batch touched from the log, keeping the
+   highest ``seq`` per ``event_id`` - resends change nothing, a lower version
+   arriving late changes nothing;
+3. optionally recomputes the over totals and the forecasts of these days. A
+   correction therefore revises every later state of its match.
+
+The log is never rewritten and all tables follow from it, so a batch that
+runs again after a failure repairs whatever its first run left half-written,
+and a stopped job resumes without loss or double counting.
 
 ``window_totals`` is a stateful streaming aggregation: runs and wickets per
 match in ten-minute event-time windows, counting each delivery once at its
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from inningscast.models.linear import LinearScoreModel
 from inningscast.operators import live
 from inningscast.operators.common import bounded_collect
-from inningscast.operators.merge import keep_latest, merge_partitions, overwrite_partitions
+from inningscast.operators.merge import overwrite_partitions
 from inningscast.sources.tables import BALL_EVENTS_SCHEMA, stream_table
 
 DAY = "match_date"
@@ -40,17 +39,14 @@ DAY = "match_date"
 MAX_LITERAL_DAYS = 1_000
 
 
-def _touched(spark: SparkSession, table: str, days: DataFrame) -> DataFrame:
-    """Rows of ``table`` on the match days in ``days``, pruning partitions."""
+def _touched(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of ``stored`` on the match days in ``days``, pruning partitions."""
     found = bounded_collect(days, MAX_LITERAL_DAYS)
-    stored = spark.read.parquet(table)
     if found is not None:
-        return stored.where(F.col(DAY).isin([r[DAY] for r in found]))
-    return stored.join(days, DAY, "left_semi")
-
-
-def _replace_days(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    overwrite_partitions(path, rows, DAY)
+        # A null day is a partition too.
+        return stored.where(F.col(DAY).isin([r[DAY] for r in found if r[DAY]]) |
+                            (F.col(DAY).isNull() if any(r[DAY] is None for r in found) else F.lit(False)))
+    return stored.join(days.select(F.col(DAY).alias("_day")), F.col(DAY).eqNullSafe(F.col("_day")), "left_semi")
 
 
 def forecast_rows(states: DataFrame, model: LinearScoreModel, min_overs: float = 5.0,
@@ -80,22 +76,23 @@ def follow_feed(spark: SparkSession, source: str, root: str, *, overs: bool = Fa
         paths["forecasts"] = posixpath.join(root, "forecasts")
     checkpoint = posixpath.join(root, "_checkpoint")
 
+    log = posixpath.join(root, "log")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        latest = live.latest_versions(batch)
-        merge_partitions(session, paths["deliveries"], latest, DAY, keep_latest("event_id", "seq"))
-        if not (overs or model is not None):
-            return
-        days = latest.select(DAY).distinct()
-        # The merged table holds one row per delivery: its latest version.
-        stored = _touched(session, paths["deliveries"], days)
-        if overs:
-            per_over = live.over_summary(stored)
-            day_of = stored.select("mid", DAY).distinct()
-            _replace_days(session, paths["overs"], per_over.join(day_of, "mid"))
-        if model is not None:
-            states = live.innings_states(stored, innings=1)
-            _replace_days(session, paths["forecasts"], forecast_rows(states, model))
+        own = posixpath.join(log, f"_batch={batch_id}")
+        live.latest_versions(batch).hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(own)
+        schema = batch.schema.add("_batch", "long")
+        seen = batch.sparkSession.read.schema(schema).parquet(log).where(F.col("_batch") <= batch_id)
+        days = seen.where(F.col("_batch") == batch_id).select(DAY).distinct()
+        current = live.latest_versions(_touched(seen, days)).persist()
+        try:
+            overwrite_partitions(paths["deliveries"], current, DAY)
+            if overs:
+                overwrite_partitions(paths["overs"], live.over_summary(current, by=(DAY,)), DAY)
+            if model is not None:
+                overwrite_partitions(paths["forecasts"], forecast_rows(live.innings_states(current), model), DAY)
+        finally:
+            current.unpersist()
 
     stream = stream_table(spark, source, BALL_EVENTS_SCHEMA, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(process)

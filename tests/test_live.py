@@ -3,12 +3,14 @@ definitions, and restarts."""
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from inningscast.operators import live
+from inningscast.operators.merge import add_run, finished, newest_run_of_each
 from inningscast.plans import live as live_jobs
 from inningscast.plans.modeling import fit_linear
 from inningscast.sources.tables import BALL_EVENTS_SCHEMA
@@ -108,6 +110,32 @@ def test_archive_merge_replaces_rewritten_matches(spark, sf001, tmp_path):
     assert first == second > 0
 
 
+def test_match_archived_under_another_date_appears_once(spark, tmp_path):
+    table = str(tmp_path / "archive")
+    # Made-up rows: match 1 moves to another day and loses a delivery.
+    for rows in ([(1, "2018-04-01", 5), (1, "2018-04-01", 9), (2, "2018-04-01", 3)], [(1, "2018-04-02", 7)]):
+        add_run(table, spark.createDataFrame(rows, "mid long, date string, runs int"))
+    # A run that stopped half-way counts for nothing.
+    add_run(table, spark.createDataFrame([(2, "2018-04-03", 0)], "mid long, date string, runs int"))
+    os.remove(os.path.join(max(finished(spark, table + "/_run=*")).removeprefix("file:"), "_SUCCESS"))
+    assert sorted(map(tuple, newest_run_of_each(spark, table, "mid").collect())) == [(1, "2018-04-02", 7), (2, "2018-04-01", 3)]
+
+
+def test_next_batch_restores_a_lost_day(spark, sf001, feed_parts, tmp_path):
+    _, parts = feed_parts
+    source = tmp_path / "source"
+    source.mkdir()
+    root = str(tmp_path / "job")
+    os.link(parts[0], source / "a.parquet")
+    paths = follow_feed(spark, str(source), root)
+    # As after a stop between removing the old days and writing the new ones.
+    os.rename(paths["deliveries"], str(tmp_path / "lost"))
+    shutil.copy(parts[0], source / "b.parquet")
+    follow_feed(spark, str(source), root)
+    got = spark.read.parquet(paths["deliveries"]).select(*COLS).toPandas()
+    assert_same_rows(got, live.latest_versions(spark.read.parquet(parts[0])).toPandas()[COLS])
+
+
 def test_live_forecasts_null_for_irregular_teams(spark, sf001):
     rows = live_jobs.live_score_forecast(spark, sf001)
     states = live_jobs.live_innings_states(spark, sf001).where(F.col("overs") >= 5.0)
