@@ -1,7 +1,8 @@
 """Toxicity scores from a classifier that is fair to mentions of groups.
 
 A logistic model over the presence of telling words is fitted to labelled
-documents. For every labelled document that names a group of people, a copy
+documents. The beginnings of words count too, so an insult is known in all its
+inflections and compounds. For every labelled document that names a group of people, a copy
 with the name of another group in its place is built, and the fit penalises
 any difference between the two scores. So the name of a group cannot raise a
 score by itself, even where the labelled toxic documents mention it more.
@@ -27,13 +28,20 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "bisexual", "transgender", "straight"),
     ("immigrants", "refugees", "locals"), ("disabled", "deaf", "blind"), ("old", "young"),
 )
+GROUP_NAMES = frozenset(term.encode() for group in IDENTITY_TERMS for term in group)
+# Bytes in the beginnings of words that are inputs of their own.
+BEGINNINGS = range(4, 9)
 # ASCII characters other than letters part words; bytes of other letters stay.
 LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
 def words_of(text: str | None) -> set[bytes]:
-    """The different words of a text, in lower case."""
-    return set(as_bytes(text and text.lower()).translate(LETTERS).split())
+    """The different words of a text in lower case, and their beginnings, marked by a star.
+
+    Names of groups give no beginnings, so swapping one changes one input.
+    """
+    words = set(as_bytes(text and text.lower()).translate(LETTERS).split())
+    return words | {w[:n] + b"*" for w in words - GROUP_NAMES for n in BEGINNINGS if n < len(w)}
 
 
 @dataclass(frozen=True)
@@ -95,13 +103,13 @@ def fit_weights(rows: list[set[bytes]], labels: np.ndarray, vocabulary: list[byt
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 label_column: str = "toxic", max_labelled: int = 20_000, n_words: int = 200,
+                 label_column: str = "toxic", max_labelled: int = 20_000, n_words: int = 300,
                  min_docs: int = 5) -> ToxicityModel:
     """Fit the classifier on at most ``max_labelled`` labelled documents.
 
     ``labels`` holds 0 or 1 by document id; rows with a null are left out,
     and an id labelled twice counts as toxic if any row says so. The sample
-    is drawn by a hash of the id. The ``n_words`` words whose documents'
+    is drawn by a hash of the id. The ``n_words`` words or beginnings whose documents'
     toxicity departs most from the average (in standard deviations, among
     words of at least ``min_docs`` documents) become the model's inputs,
     beside the names of groups. Without labelled rows every score is 0.
@@ -126,7 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                .orderBy(F.abs((F.col("t") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))).desc(), "word")
                .limit(n_words))
     vocabulary = [bytes(r["word"]) for r in telling.collect()]
-    vocabulary += sorted({t.encode() for g in IDENTITY_TERMS for t in g} - set(vocabulary))
+    vocabulary += sorted(GROUP_NAMES - set(vocabulary))
     kept = set(vocabulary)
 
     def inputs(batches):

@@ -55,6 +55,14 @@ def test_group_names_do_not_raise_a_toxicity_score(spark, prose):
     assert np.mean([(r.s >= 0.5) == r.toxic for r in scores]) > 0.95
 
 
+def test_insults_are_known_in_every_inflection(spark, prose):
+    # Made-up labels; every toxic document has an ending of its own.
+    rows = [(i, f"{prose(i, 30)} {'zorgle' + 'abcdefghij'[i % 10] * (i // 10 + 1) if i % 3 == 0 else ''}", int(i % 3 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert model.score("you zorgleness") > 0.5 > model.score("plain words")
+
+
 def test_language_model_beats_single_words_and_sums_to_one(spark, prose):
     texts = [f"the {'red' if i % 2 else 'old'} " * 20 + prose(i, 30) for i in range(200)]
     docs = spark.createDataFrame([*enumerate(texts), (200, None), (201, "")], "doc_id long, text string")
