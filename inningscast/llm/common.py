@@ -100,11 +100,8 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     logarithm of the longest path. No step gathers a node's neighbours in one
     row. Links with a null end or to themselves are ignored.
     """
-    spark = links.sparkSession
-    shared_dir(spark)
-    kept = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-            .where("u is not null and v is not null and u <> v").distinct()
-            .checkpoint())
+    kept = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                  .where("u is not null and v is not null and u <> v").distinct(), "components")
     if kept.isEmpty():
         return kept.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
@@ -118,9 +115,9 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         large = (both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .where("u <> v").distinct())
         low = large.groupBy("u").agg(F.min("v").alias("m"))
-        kept = (large.join(low, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
-                                                              F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-                .select("e.*").where("u <> v").distinct().checkpoint())
+        kept = stored(large.join(low, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
+                                                                    F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+                      .select("e.*").where("u <> v").distinct(), "components")
         after = state(kept)
         if after == before:
             return kept.select(F.col("u").alias("node"), F.col("v").alias("component"))
