@@ -10,6 +10,7 @@ score by itself, even where the labelled toxic documents mention it more.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,20 +118,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     known = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
              .groupBy(F.col(id_column).alias("_id")).agg(F.max(label_column).cast("int").alias("label"))
              .orderBy(F.xxhash64("_id"), "_id").limit(max_labelled))
-    labelled = (docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
-                .join(F.broadcast(known), "_id").select("label", "text"))
-
-    def words(batches):
-        for b in batches:
-            yield {"label": b["label"], "words": [list(words_of(t)) for t in b["text"]]}
-
-    rows = stored(map_batches(labelled, words, "label int, words array<binary>"), "toxicity-sample")
+    rows = stored(docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
+                  .join(F.broadcast(known), "_id").select("label", "text"), "toxicity-sample")
     n, toxic = rows.agg(F.count("*"), F.sum("label")).first()
     if not n or not toxic or toxic == n:
         return ToxicityModel({}, 30.0 if n and toxic == n else -30.0)
     rate = toxic / n
-    telling = (rows.select("label", F.explode("words").alias("word")).groupBy("word")
-               .agg(F.count("*").alias("n"), F.sum("label").alias("t")).where(F.col("n") >= min_docs)
+
+    def tally(batches):
+        held: tuple[Counter, Counter] = Counter(), Counter()
+        for b in batches:
+            for label, text in zip(b["label"], b["text"]):
+                words = words_of(text)
+                held[0].update(words)
+                if label:
+                    held[1].update(words)
+            if len(held[0]) > 400_000:
+                yield {"word": list(held[0]), "n": list(held[0].values()), "t": [held[1][w] for w in held[0]]}
+                held = Counter(), Counter()
+        yield {"word": list(held[0]), "n": list(held[0].values()), "t": [held[1][w] for w in held[0]]}
+
+    telling = (map_batches(rows, tally, "word binary, n long, t long").groupBy("word")
+               .agg(F.sum("n").alias("n"), F.sum("t").alias("t")).where(F.col("n") >= min_docs)
                .orderBy(F.abs((F.col("t") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))).desc(), "word")
                .limit(n_words))
     vocabulary = [bytes(r["word"]) for r in telling.collect()]
@@ -139,7 +148,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     def inputs(batches):
         for b in batches:
-            yield {"label": b["label"], "words": [[w for w in ws if w in kept] for ws in b["words"]]}
+            yield {"label": b["label"], "words": [list(kept & words_of(t)) for t in b["text"]]}
 
     small = map_batches(rows, inputs, "label int, words array<binary>").collect()
     return fit_weights([{bytes(w) for w in r["words"]} for r in small], np.array([r["label"] for r in small], float), vocabulary)
