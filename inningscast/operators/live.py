@@ -217,3 +217,32 @@ def archive_rows(latest: DataFrame, split: bool = False) -> DataFrame:
         "bowl_team", "batsman", "bowler", "runs", "wickets", "overs", "runs_last_5",
         "wickets_last_5", F.lit(None).cast("int").alias("striker"),
         F.lit(None).cast("int").alias("non_striker"), "total")
+
+
+def player_form(deliveries: DataFrame) -> DataFrame:
+    """Every player of every match with their record from matches on earlier days.
+
+    Batting and bowling are roles of their own. A match lies on the earliest
+    day of its deliveries; a match without a day has no earlier matches and
+    counts for none. Deliveries are summed per match before the window, so a
+    player's window holds one row per match played.
+    """
+    days = deliveries.groupBy("mid").agg(F.min("match_date").alias("match_date"))
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(name).alias("player"))
+                      for role, name in (("bat", "batsman"), ("bowl", "bowler"))])
+    ball = (~F.coalesce(F.col("extra_type") == "wides", F.lit(False))).cast("int")
+    matches = (deliveries.select("mid", F.coalesce("runs_bat", F.lit(0)).alias("runs"), ball.alias("ball"),
+                                 wicket_flag().alias("wicket"), F.inline(roles))
+               .where("player is not null").groupBy("mid", "role", "player")
+               .agg(F.sum("ball").alias("balls"), F.sum("runs").alias("runs"), F.sum("wicket").alias("wickets"))
+               .join(days, "mid").withColumn("day", F.unix_date("match_date")))
+    earlier = Window.partitionBy("role", "player").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+
+    def before(value: Column) -> Column:
+        total = F.sum(F.when(F.col("day").isNotNull(), value)).over(earlier)
+        return F.coalesce(F.when(F.col("day").isNotNull(), total), F.lit(0)).cast("long")
+
+    return matches.select(
+        "mid", "role", "player", "match_date", before(F.lit(1)).alias("earlier_matches"),
+        *[before(F.col(c)).alias(c) for c in ("balls", "runs", "wickets")],
+    ).withColumn("run_rate", F.when(F.col("balls") > 0, 6.0 * F.col("runs") / F.col("balls")))

@@ -42,6 +42,11 @@ def live_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
     return live.innings_totals(_latest(spark, folder, COUNTED))
 
 
+def player_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Batting and bowling records that each player of a live match brings from earlier days."""
+    return live.player_form(_latest(spark, folder, ["mid", "match_date", "batsman", "bowler", "runs_bat", "extra_type", "is_wicket"]))
+
+
 def fall_of_wickets(spark: SparkSession, folder: str) -> DataFrame:
     """Each wicket of each live innings with the score and overs at which it fell."""
     events = read_table(spark, folder, "ball_events")
