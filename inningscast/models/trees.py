@@ -23,13 +23,13 @@ from inningscast import config
 from inningscast.operators.encoding import assemble_features
 from inningscast.session import shared_dir, spread
 
-# The closest Spark settings to an unpruned tree are Spark's depth limit of
-# 30 with leaves of one row; that is slow on large data, so jobs default to
-# a bounded depth and the search below picks among settings.
-TREE_DEPTH = 12
-TREE_BINS = 64
+# The closest Spark settings to an unpruned tree: Spark's depth limit, with
+# leaves of one row. The search below compares smaller settings.
+TREE_DEPTH = 30
+TREE_BINS = 256
 FOREST_TREES = 100
 FOREST_DEPTH = 10
+FOREST_BINS = 64
 SEED = 2024
 
 
@@ -100,7 +100,7 @@ def fit_forest(train: DataFrame, num_trees: int | None = None, max_depth: int |
     """Bootstrapped trees that try every input at each split."""
     num_trees = num_trees or FOREST_TREES
     max_depth = max_depth or FOREST_DEPTH
-    max_bins = max_bins or TREE_BINS
+    max_bins = max_bins or FOREST_BINS
     shared_dir(train.sparkSession)
     est = RandomForestRegressor(featuresCol="features", labelCol="label", impurity="variance",
                                 numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,

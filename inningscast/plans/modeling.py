@@ -359,7 +359,10 @@ def _tree_split(spark: SparkSession, folder: str):
 
 def fit_decision_tree(spark: SparkSession, folder: str, max_depth: int | None = None,
                       max_bins: int | None = None) -> DataFrame:
-    """Squared-error regression tree on training seasons, with its test errors."""
+    """Squared-error regression tree on training seasons, with its test errors.
+
+    ``limit_reached`` says whether the depth limit may have stopped the tree.
+    """
     from inningscast.models import trees
     max_depth = max_depth or trees.TREE_DEPTH
     max_bins = max_bins or trees.TREE_BINS
@@ -374,6 +377,7 @@ def fit_decision_tree(spark: SparkSession, folder: str, max_depth: int | None =
     return regression_metrics(scored, label="label").select(
         F.lit("decision_tree").alias("model"), F.lit(max_depth).alias("max_depth"),
         F.lit(max_bins).alias("max_bins"), F.lit(model.depth).alias("depth"),
+        F.lit(model.depth >= max_depth).alias("limit_reached"),
         F.lit(model.numNodes).alias("nodes"), F.lit(n_train).cast("bigint").alias("train_rows"),
         F.col("rows").alias("test_rows"), "mae", "mse", "rmse", "r2")
 

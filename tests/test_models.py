@@ -237,6 +237,19 @@ def test_tree_recovers_a_step(spark):
     assert errors == 0
 
 
+def test_default_tree_is_not_pruned(spark, sf001):
+    from inningscast.models.trees import feature_frame, fit_tree
+    # Each split takes off the largest label only, so the tree is a chain.
+    rows = [("Amber Comets", "Bay Thunder", 5.0, i, 0, 10, 0, 4 ** i) for i in range(15)]
+    df = spark.createDataFrame(rows, "bat_team string, bowl_team string, overs double, runs int, "
+                                     "wickets int, runs_last_5 int, wickets_last_5 int, total int")
+    tf = feature_frame(df)
+    model = fit_tree(tf)
+    assert model.depth == 14
+    assert model.transform(tf).where(F.col("prediction") != F.col("label")).count() == 0
+    assert modeling.fit_decision_tree(spark, sf001, max_depth=2).first().limit_reached
+
+
 def test_leaderboard_ranks_by_rmse(spark, sf001, monkeypatch):
     monkeypatch.setattr(modeling, "ADABOOST_ROUNDS", 3)
     from inningscast.models import trees
