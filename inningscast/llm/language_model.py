@@ -1,37 +1,34 @@
 """A hierarchical Pitman-Yor language model, and text scores from it.
 
-A word is drawn in two steps. First comes its class: frequent words are a
-class each, all others share 256 classes by their ending. Classes are drawn
-from a restaurant per context, the latest frequent word before, and all these
-restaurants share one parent. Which customers share a table is sampled by
-Gibbs sweeps, and the predictive probabilities of several sweeps are averaged.
-Then the word is drawn within its class by its count, with one added.
-
-Word counts cover the whole training corpus and stay distributed. Only what
-has a bounded size by construction goes to all tasks: words that make up more
-than a given share of the corpus, and the table of contexts and classes.
+Every word has a restaurant of its own, whose customers are the words that
+follow it. The tables of these restaurants are the customers of one parent,
+which falls back to all words alike. The numbers of tables are sampled by
+Gibbs sweeps: given the parent's probabilities and one random weight per
+context, the tables of every pair of words are independent, so a sweep draws
+them in tasks of any size. Their means over the later sweeps give the
+probabilities.
+
+Pairs, contexts and words are all counted over the whole training corpus and
+stay distributed; only sums over all words reach the driver.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inningscast.llm.common import as_bytes, map_batches, stored
 
-# The end of a text, as a token; no word contains white space.
+# The end of a text, as a token, and the context of its first word; no word contains white space.
 END = b"\n"
-ENDINGS = 256
-# Words over this share of the corpus are contexts: at most 2,000.
-CONTEXT_SHARE = 5e-4
-# Words over this share are known to every task: at most 500,000.
-KNOWN_SHARE = 2e-6
+# Up to so many customers of a dish, the number of tables is drawn exactly.
+EXACT = 1024
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -39,132 +36,152 @@ def tokens(text: str | None) -> list[bytes]:
     return [*as_bytes(text).lower().split(), END]
 
 
-def ending(word: bytes) -> int:
-    """The class of a word that has none of its own."""
-    return zlib.crc32(word[-3:]) & (ENDINGS - 1)
+def word_pairs(texts: list[list[bytes]]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, and for every token the numbers of its context and its word."""
+    words = pa.array([END, *(w for t in texts for w in t)], pa.binary()).dictionary_encode()
+    codes = words.indices.to_numpy().astype(np.int64)
+    # Every text ends with END, which is thus the context of the next one's first word.
+    return words.dictionary, codes[:-1], codes[1:]
 
 
-def seat(counts: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Seat all customers of every dish anew; returns the tables per dish.
+@cache
+def log_ways(discount: float) -> list[np.ndarray]:
+    """For n customers, the log weight of sitting at 1 to n tables."""
+    rows = [np.zeros(0), np.zeros(1)]
+    for n in range(1, EXACT):
+        joined = rows[-1] + np.log(n - discount * np.arange(1, n + 1))
+        rows.append(np.logaddexp(np.r_[joined, -np.inf], np.r_[-np.inf, rows[-1]]))
+    return rows
 
-    ``counts`` falls. ``opening`` is the weight of a new table for the dish.
-    The first hundred or so customers sit down one by one, later ones in
-    groups of a twentieth of those seated.
+
+def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Draw the number of tables of each dish, given the weight of a new table.
+
+    Customers after the first ``EXACT`` of a dish sit down one after another.
     """
-    tables = np.ones(len(counts), np.int64)
-    done = 1
-    while True:
-        active = int(np.searchsorted(-counts, -done, "left"))  # dishes with more customers than are seated
-        if not active:
-            return tables
-        size = np.minimum(max(1, done // 20), counts[:active] - done)
-        t = tables[:active]
-        new = opening[:active] / (done - discount * t + opening[:active])
-        t += rng.binomial(size, np.clip(new, 0, 1))
-        np.minimum(t, counts[:active], out=t)
-        done += max(1, done // 20)
-
-
-def predictive(pairs: np.ndarray, sweeps: int = 12, burn_in: int = 4, discount: float = 0.7, strength: float = 5.0,
-               seed: int = 3) -> np.ndarray:
-    """Mean probability of each class (column) in each context (row) of a count table."""
-    rng = np.random.default_rng(seed)
-    contexts, classes = pairs.shape
-    u, w = np.nonzero(pairs)
-    order = np.argsort(-pairs[u, w], kind="stable")
-    u, w = u[order], w[order]
-    c = pairs[u, w]
-    customers = pairs.sum(1)
-    tables = np.ones(len(c), np.int64)
-    parent = np.full(classes, 1 / classes)
-    mean = np.zeros(pairs.shape)
-    for sweep in range(sweeps):
-        held = np.bincount(u, tables, contexts)
-        tables = seat(c, (strength + discount * held[u]) * parent[w], discount, rng) if len(c) else tables
-        # The tables of all contexts are the customers of the parent.
-        sent = np.bincount(w, tables, classes).astype(np.int64)
-        order = np.argsort(-sent, kind="stable")
-        order = order[sent[order] > 0]
-        top = np.zeros(classes)
-        top[order] = seat(sent[order], np.full(len(order), (strength + discount * len(order)) / classes), discount, rng)
-        parent = (np.maximum(sent - discount * top, 0) + (strength + discount * top.sum()) / classes) / (strength + sent.sum())
-        if sweep >= burn_in:
-            held = np.bincount(u, tables, contexts)
-            p = (strength + discount * held)[:, None] * parent
-            p[u, w] += c - discount * tables
-            mean += p / (strength + customers)[:, None]
-    return mean / max(1, sweeps - burn_in)
+    tables = np.ones(len(customers), np.int64)
+    first = np.minimum(customers, EXACT)
+    order = np.argsort(first, kind="stable")
+    values, starts = np.unique(first[order], return_index=True)
+    for n, group in zip(values, np.split(order, starts[1:])):
+        for at in range(0, len(group) if n > 1 else 0, step := max(1, 2_000_000 // n)):
+            rows = group[at:at + step]
+            p = log_ways(discount)[n] + np.log(weight[rows])[:, None] * np.arange(1, n + 1)
+            p = np.exp(p - p.max(1, keepdims=True)).cumsum(1)
+            tables[rows] = 1 + (p < rng.random(len(rows))[:, None] * p[:, -1:]).sum(1)
+    left, seated = np.flatnonzero(customers > EXACT), first.astype(float)
+    while len(left):
+        # Customers up to the next new table: geometric, with a chance that is beta distributed.
+        chance = np.clip(rng.beta(weight[left], seated[left] - discount * tables[left]), 1e-300, 1 - 1e-16)
+        seated[left] += np.maximum(1, np.ceil(np.log(1 - rng.random(len(left))) / np.log1p(-chance)))
+        left = left[seated[left] <= customers[left]]
+        tables[left] += 1
+    return tables
 
 
 @dataclass
 class LanguageModel:
-    """``counts`` holds every training word; the rest is small."""
+    """``pairs`` has the ``probability`` of each word after each context it
+    followed, ``contexts`` the share ``back_off`` of the parent, and ``words``
+    the parent's probability ``parent``; ``unseen`` is that of any other word."""
 
-    counts: DataFrame
+    pairs: DataFrame
+    contexts: DataFrame
+    words: DataFrame
     n_tokens: int
     n_words: int
-    frequent: list[bytes]
-    known: dict[bytes, int]
-    class_tokens: np.ndarray
-    class_words: np.ndarray
-    log_class: np.ndarray = field(default=None)
-
-    def classes(self, words: list[bytes], own: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-        """The class of every token, and the context it is drawn in."""
-        k = len(self.frequent)
-        found = np.array([k + ending(w) if c is None else c for w, c in zip(words, map(own.get, words))])
-        place = np.where((found < k) & (found != own[END]), np.arange(len(found)), -1)
-        latest = np.r_[-1, np.maximum.accumulate(place)[:-1]]
-        return found, np.where(latest < 0, k, found[latest])
-
-
-def fit_language_model(docs: DataFrame, text_column: str = "text") -> LanguageModel:
-    """Learn from all texts of ``docs``."""
-    texts = docs.select(F.col(text_column).alias("text"))
+    unseen: float
+
 
+def fit_language_model(docs: DataFrame, text_column: str = "text", sweeps: int = 12, burn_in: int = 4,
+                       discount: float = 0.7, strength: float = 5.0, seed: int = 3) -> LanguageModel:
+    """Learn from all texts of ``docs``."""
     def count(batches):
-        held: Counter = Counter()
-        for b in batches:
-            for text in b["text"]:
-                held.update(tokens(text))
-                if len(held) > 400_000:
-                    yield {"word": list(held), "ending": [ending(w) for w in held], "n": list(held.values())}
-                    held = Counter()
-        yield {"word": list(held), "ending": [ending(w) for w in held], "n": list(held.values())}
-
-    counts = stored(map_batches(texts, count, "word binary, ending int, n long").groupBy("word", "ending")
-                    .agg(F.sum("n").alias("n")), "word-counts")
-    by_ending = {r[0]: (r[1], r[2]) for r in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()}
-    n_tokens, n_words = (sum(v[i] for v in by_ending.values()) for i in (0, 1))
-    known = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") > n_tokens * KNOWN_SHARE).select("word", "n").toLocalIterator()}
-    if END not in known:
-        known[END] = sum(r["n"] for r in counts.where(F.col("word") == END).collect())
-    frequent = sorted({w for w, n in known.items() if n > n_tokens * CONTEXT_SHARE} | {END})
-    sizes = np.array([by_ending.get(i, (0, 0)) for i in range(ENDINGS)], np.int64)
-    for w in frequent:
-        sizes[ending(w)] -= (known[w], known[w] > 0)
-    model = LanguageModel(counts, n_tokens, n_words, frequent, known, sizes[:, 0], sizes[:, 1])
-    own, width = {w: i for i, w in enumerate(frequent)}, len(frequent) + ENDINGS
-    small = LanguageModel(None, n_tokens, n_words, frequent, {}, sizes[:, 0], sizes[:, 1])
-
-    def pairs(batches):
-        table = np.zeros((len(own) + 1) * width, np.int64)
         for b in batches:
-            codes = []
-            for text in b["text"]:
-                found, context = small.classes(tokens(text), own)
-                codes.append(context * width + found)
-            if codes:
-                values, n = np.unique(np.concatenate(codes), return_counts=True)
-                table[values] += n
-        at = np.flatnonzero(table)
-        yield {"pair": at, "n": table[at]}
-
-    table = np.zeros((len(own) + 1) * width, np.int64)
-    for r in map_batches(texts, pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
-        table[r["pair"]] = r["n"]
-    model.log_class = np.log10(predictive(table.reshape(-1, width)))
-    return model
+            if b["text"]:
+                words, context, word = word_pairs([tokens(t) for t in b["text"]])
+                pair, n = np.unique(context * len(words) + word, return_counts=True)
+                yield {"context": words.take(pa.array(pair // len(words))), "word": words.take(pa.array(pair % len(words))), "n": n}
+
+    def generator(sweep: int, step: int) -> np.random.Generator:
+        return np.random.default_rng([seed, sweep, step, TaskContext.get().partitionId()])
+
+    pairs = stored(map_batches(docs.select(F.col(text_column).alias("text")), count, "context binary, word binary, n long", batch_mb=4)
+                   .groupBy("context", "word").agg(F.sum("n").alias("n")), "word-pairs")
+    # A pair that occurs once has one table whatever the others do.
+    once = F.count_if(F.col("n") == 1).alias("once")
+    contexts = stored(pairs.groupBy("context").agg(F.sum("n").alias("customers"), once), "contexts")
+    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("n"), once), "words")
+    n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    # Words of no repeated pair always send as many customers. Those that send equally many
+    # are alike, so their tables are drawn together.
+    steady = (F.col("n") == F.col("once")) & (F.col("n") <= EXACT)
+    alike = np.array(sorted(tuple(x) for x in words.where(steady).groupBy("n").count().collect()), np.int64).reshape(-1, 2)
+    alike_total = np.zeros(len(alike))
+    steady_words, words = words.where(steady), words.where(~steady).withColumn("total", F.lit(0.0))
+    size, rng = n_words + 1, np.random.default_rng(seed)
+    seats = pairs.where("n > 1").withColumns({"tables": F.lit(1).cast("long"), "total": F.lit(0).cast("long")})
+    parent_tables, unseen = n_words, 0.0
+    for sweep in range(sweeps):
+        new_table = discount * rng.gamma(strength / discount + parent_tables) / size
+
+        def seat_parent(batches, sweep=sweep, new_table=new_table):
+            own = generator(sweep, 0)
+            for b in batches:
+                customers = np.array(b["customers"], np.int64)
+                tables = draw_tables(customers, np.full(len(customers), new_table), discount, own)
+                yield b | {"tables": tables, "mass": own.gamma(customers - discount * tables)}
+
+        alike_tables = np.zeros(len(alike))
+        for i, (n, number) in enumerate(alike):
+            p = np.exp(log_ways(discount)[n] - log_ways(discount)[n].max() + np.log(new_table) * np.arange(n))
+            alike_tables[i] = rng.multinomial(number, p / p.sum()) @ np.arange(1, n + 1)
+
+        sent = seats.groupBy("word").agg(F.sum("tables").alias("sent"))
+        words = stored(map_batches(words.join(sent, "word", "left").select("word", "n", "once", "total", (F.col("once") + F.coalesce("sent", F.lit(0))).alias("customers")),
+                                   seat_parent, "word binary, n long, once long, total double, customers long, tables long, mass double"), "words")
+        parent_tables, customers, mass = (x or 0 for x in words.agg(F.sum("tables"), F.sum("customers"), F.sum("mass")).first())
+        if len(alike):
+            alike_customers = int(alike.prod(1).sum())
+            mass += rng.gamma(alike_customers - discount * alike_tables.sum())
+            parent_tables, customers = parent_tables + int(alike_tables.sum()), customers + alike_customers
+        rest = rng.gamma(strength + discount * parent_tables)
+
+        def weigh(batches, sweep=sweep):
+            own = generator(sweep, 1)
+            for b in batches:
+                yield {"context": b["context"], "weight": discount * own.gamma(strength / discount + np.array(b["tables"], float))}
+
+        def seat(batches, sweep=sweep, rest=rest, mass=mass):
+            own = generator(sweep, 2)
+            for b in batches:
+                drawn = (np.array(b["mass"], float) + rest / size) / (mass + rest)
+                tables = draw_tables(np.array(b["n"], np.int64), np.array(b["weight"], float) * drawn, discount, own)
+                yield {k: b[k] for k in ("context", "word", "n")} | {"tables": tables, "total": np.array(b["total"], np.int64) + tables * (sweep >= burn_in)}
+
+        held = seats.groupBy("context").agg(F.sum("tables").alias("held")).join(contexts, "context").select("context", (F.col("held") + F.col("once")).alias("tables"))
+        seats = stored(map_batches(seats.join(map_batches(held, weigh, "context binary, weight double"), "context")
+                                   .join(words.select("word", "mass"), "word")
+                                   .select("context", "word", "n", "total", "weight", "mass"),
+                                   seat, "context binary, word binary, n long, tables long, total long"), "seats")
+        if sweep >= burn_in:
+            base = (strength + discount * parent_tables) / size
+            unseen += base / (strength + customers) / (sweeps - burn_in)
+            alike_total += (alike[:, 0] - discount * alike_tables / alike[:, 1] + base) / (strength + customers)
+            words = words.withColumn("total", F.col("total") + (F.col("customers") - discount * F.col("tables") + base) / (strength + customers))
+        words = words.select("word", "n", "once", "total")
+    kept = float(sweeps - burn_in)
+    held = seats.groupBy("context").agg((F.sum("total") / kept).alias("held"))
+    contexts = stored(contexts.join(held, "context", "left").select(
+        "context", "customers", ((strength + discount * (F.col("once") + F.coalesce("held", F.lit(0.0)))) / (strength + F.col("customers"))).alias("back_off")), "contexts")
+    parents = docs.sparkSession.createDataFrame([(int(n), float(p)) for n, p in zip(alike[:, 0], alike_total / kept)], "n long, parent double")
+    words = stored(words.select("word", "n", (F.col("total") / kept).alias("parent"))
+                   .union(steady_words.join(F.broadcast(parents), "n").select("word", "n", "parent")), "words")
+    tables = pairs.where("n = 1").select("context", "word", "n", F.lit(1.0).alias("tables")).union(
+        seats.select("context", "word", "n", F.col("total") / kept))
+    known = (tables.join(contexts, "context").select("word", "context", "back_off", ((F.col("n") - discount * F.col("tables")) / (strength + F.col("customers"))).alias("own"))
+             .join(words, "word").select("context", "word", (F.col("own") + F.col("back_off") * F.col("parent")).alias("probability"), F.col("n").alias("word_n")))
+    return LanguageModel(known, contexts, words, n_tokens, n_words, unseen)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column, id_column: str = "doc_id",
@@ -174,46 +191,49 @@ def score_texts(docs: DataFrame, model: LanguageModel, held_out: Column, id_colu
     ``score`` is the model's log10 probability of the text and ``base_score``
     that of a model of single words with one added to every count. ``n_known``
     counts tokens seen in training. Every row is scored by itself, so repeated
-    and null ids need no rule. The words that not every task knows are looked
-    up by a join; each of them is rare, so none is a hot key.
+    and null ids need no rule. A pair of words is looked up once for all texts
+    of a batch.
     """
-    k, n_tokens, n_words = len(model.frequent), model.n_tokens, model.n_words
-    within = np.log10(model.class_tokens + model.class_words + 1)
-    own = {w: i for i, w in enumerate(model.frequent)}
-    sent = docs.sparkSession.sparkContext.broadcast((model.known, model.log_class.astype(np.float32), within))
-    small = LanguageModel(None, n_tokens, n_words, model.frequent, {}, model.class_tokens, model.class_words)
-    names = ("row", "doc_id", "held_out", "word", "times", "tokens", "known", "base", "score")
-
-    def score(batches):
-        known, log_class, log_within = sent.value
-        number = TaskContext.get().partitionId() << 36
-        out = {n: [] for n in names}
+    texts_type = pa.list_(pa.field("element", pa.int32()))
+
+    def ask(batches):
+        first = TaskContext.get().partitionId() << 36
         for b in batches:
-            for doc, text, held in zip(b["doc_id"], b["text"], b["held_out"]):
-                words = tokens(text)
-                found, context = small.classes(words, own)
-                total = float(log_class[context, found].sum(dtype=float)) - float(log_within[found[found >= k] - k].sum())
-                counts = [c or 0 for c in map(known.get, words)]
-                n = np.array(counts)
-                logs = np.log10(n[n > 0] + 1.0)
-                base = float(logs.sum()) - len(words) * np.log10(n_tokens + n_words + 1)
-                total += float(np.log10(n[(n > 0) & (found >= k)] + 1.0).sum())
-                rare = Counter([w for w, c in zip(words, counts) if not c])
-                number += 1
-                # The first row of a text carries its sums, under a word that cannot occur.
-                for values in ((number, doc, held, b"\n\n%d" % number, 0, len(words), int((n > 0).sum()), base, total),
-                               *((number, None, None, w, c, 0, 0, 0.0, 0.0) for w, c in rare.items())):
-                    for name, value in zip(names, values):
-                        out[name].append(value)
-            yield out
-            out = {n: [] for n in names}
-
-    parts = map_batches(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), held_out.alias("held_out")),
-                        score, "row long, doc_id long, held_out boolean, word binary, times int, tokens long, known long, base double, score double")
-    rare = model.counts.where(F.col("n") <= n_tokens * KNOWN_SHARE).select("word", "n")
-    extra = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0)
-    return (parts.join(rare, "word", "left").groupBy("row")
+            texts = [tokens(t) for t in b["text"]]
+            if not texts:
+                continue
+            sizes = np.array([len(t) for t in texts])
+            words, context, word = word_pairs(texts)
+            pair = context * len(words) + word
+            order = np.argsort(pair, kind="stable")
+            pair, starts = np.unique(pair[order], return_index=True)
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(order)], pa.int32()),
+                                             pa.array(np.repeat(np.arange(len(texts)), sizes)[order], pa.int32()))
+            none = [None] * len(pair)
+            yield {"first": [first] * len(pair), "texts": lists.cast(texts_type), "context": words.take(pa.array(pair // len(words))),
+                   "word": words.take(pa.array(pair % len(words))), "doc_id": none, "held_out": none, "tokens": none}
+            # One more row per text carries its columns, under a context that cannot occur.
+            yield {"first": [first] * len(texts), "texts": [[i] for i in range(len(texts))], "context": [b"\n\n%d" % (first + i) for i in range(len(texts))],
+                   "word": [b"\n\n%d" % (first + i) for i in range(len(texts))], "doc_id": b["doc_id"], "held_out": b["held_out"], "tokens": sizes}
+            first += len(texts)
+
+    asked = map_batches(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), held_out.alias("held_out")), ask,
+                        "first long, texts array<int>, context binary, word binary, doc_id long, held_out boolean, tokens long", batch_mb=4)
+    new = F.col("probability").isNull()
+    found = stored(asked.join(model.pairs, ["context", "word"], "left").select(
+        "first", "texts", "doc_id", "held_out", "tokens", "probability", "word_n",
+        F.when(new, F.col("context")).alias("context"), F.when(new, F.col("word")).alias("word")), "scored-pairs")
+    rest = (found.where(new).drop("probability", "word_n").join(model.contexts.select("context", "back_off"), "context", "left")
+            .join(model.words.select("word", F.col("n").alias("word_n"), "parent"), "word", "left")
+            .withColumn("probability", F.coalesce("back_off", F.lit(1.0)) * F.coalesce("parent", F.lit(model.unseen or 1.0))))
+    columns = ["first", "texts", "doc_id", "held_out", "tokens", "probability", "word_n"]
+    pair = F.col("tokens").isNull()
+    return (found.where(~new).select(columns).union(rest.select(columns))
+            .select("first", F.explode("texts").alias("text"), "doc_id", "held_out", "tokens",
+                    F.when(pair, F.log10("probability")).alias("score"), F.when(pair, F.log10(F.coalesce("word_n", F.lit(0)) + 1.0)).alias("base"),
+                    F.when(F.col("word_n") > 0, 1).otherwise(0).alias("known"))
+            .groupBy((F.col("first") + F.col("text")).alias("row"))
             .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("tokens").alias("n_tokens"),
-                 F.sum(F.col("known") + F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-                 F.lit(n_tokens).cast("long").alias("train_tokens"), F.sum(F.col("base") + extra).alias("base_score"),
-                 F.sum(F.col("score") + extra).alias("score")).drop("row"))
+                 F.sum("known").cast("long").alias("n_known"), F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+                 (F.sum("base") - F.sum("tokens") * float(np.log10(model.n_tokens + model.n_words + 1))).alias("base_score"),
+                 F.sum("score").alias("score")).drop("row"))

@@ -68,13 +68,29 @@ def test_language_model_beats_single_words_and_sums_to_one(spark, prose):
     docs = spark.createDataFrame([*enumerate(texts), (200, None), (201, "")], "doc_id long, text string")
     held = F.col("doc_id") % 5 == 0
     model = language_model.fit_language_model(docs.where(~held))
-    assert np.allclose((10 ** model.log_class).sum(1), 1)
+    parents = {bytes(r.word): r.parent for r in model.words.collect()}
+    assert np.isclose(sum(parents.values()) + model.unseen, 1)
+    left = {bytes(r.context): [1.0, r.back_off, 1.0] for r in model.contexts.collect()}
+    for r in model.pairs.collect():
+        left[bytes(r.context)][0] -= r.probability
+        left[bytes(r.context)][2] -= parents[bytes(r.word)]
+    assert all(np.isclose(rest, back_off * parent) for rest, back_off, parent in left.values())
     scored = language_model.score_texts(docs, model, held).collect()
     tested = [r for r in scored if r.held_out and r.doc_id < 200]
     assert len(scored) == 202 and sum(r.score for r in tested) > 0.95 * sum(r.base_score for r in tested)
     assert {r.n_tokens for r in scored if r.doc_id >= 200} == {1}
 
 
+def test_order_of_rare_words_counts(spark, prose):
+    # Made-up words that are rare and end alike.
+    texts = [prose(i, 100) + (" kalox melox" if i < 4 else "") for i in range(150)]
+    docs = spark.createDataFrame([*enumerate(texts), (200, "kalox melox"), (201, "melox kalox")], "doc_id long, text string")
+    held = F.col("doc_id") >= 200
+    model = language_model.fit_language_model(docs.where(~held), sweeps=3, burn_in=1)
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, model, held).where("held_out").collect()}
+    assert score[200] > score[201] + 1
+
+
 def test_main_text_leaves_out_what_is_around_it(spark):
     html = ('<body><nav><a href="/">Home</a></nav><article><h1>T &amp; U</h1><p>One\n two.<div class="ad">Buy</div><p>Th<b>ree</b>.</article>'
             '<div class="comments"><p>A reader has a long opinion about all of this.</p></div><script>x="</p>"</script><footer>c</footer>')
