@@ -91,6 +91,22 @@ def test_order_of_rare_words_counts(spark, prose):
     assert score[200] > score[201] + 1
 
 
+def test_tables_are_drawn_like_those_of_a_gibbs_sampler():
+    rng, discount, weight = np.random.default_rng(5), 0.7, 1.5
+    sizes, seen = [1] * 12, []
+    for step in range(60_000):
+        # Take one customer out and seat it again, given all others.
+        k = rng.choice(len(sizes), p=np.array(sizes) / 12)
+        sizes[k] -= 1
+        sizes = [n for n in sizes if n]
+        p = np.array([n - discount for n in sizes] + [weight])
+        k = rng.choice(len(p), p=p / p.sum())
+        sizes = sizes + [1] if k == len(sizes) else [n + (i == k) for i, n in enumerate(sizes)]
+        seen.append(len(sizes))
+    drawn = language_model.draw_tables(np.full(50_000, 12), np.full(50_000, weight), discount, rng)
+    assert abs(np.mean(seen) - drawn.mean()) < 0.1 and abs(np.std(seen) - drawn.std()) < 0.1
+
+
 def test_main_text_leaves_out_what_is_around_it(spark):
     html = ('<body><nav><a href="/">Home</a></nav><article><h1>T &amp; U</h1><p>One\n two.<div class="ad">Buy</div><p>Th<b>ree</b>.</article>'
             '<div class="comments"><p>A reader has a long opinion about all of this.</p></div><script>x="</p>"</script><footer>c</footer>')
