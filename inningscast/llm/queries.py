@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inningscast.llm import (decontamination, embedding_links, language_model, line_dedup, main_text, repeated_text, simhash,
-                             token_files, toxicity, word_bpe)
+from inningscast.llm import (decontamination, embedding_links, hard_negatives, language_model, line_dedup, main_text, repeated_text, shards,
+                             simhash, token_alignment, token_files, toxicity, word_bpe)
 from inningscast.llm.common import id_fold, work_dir
 
 
@@ -85,3 +85,33 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded with a word-end BPE tokenizer, as digests."""
     return word_bpe.encode_and_decode(_table(spark, folder, "documents"), tokenizer_definition("word_bpe_49k.json"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt out to 24 shards of nearly equal size, equal texts together."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    dealt = shards.deal_documents(_table(spark, folder, "documents"), shards=24, keep=("doc_id", checksum))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    Scores are inner products of components in steps of 1/256, so they are the
+    same on every machine. A seventh of the rows moves to the next of ten
+    labels, which makes their best matches hard negatives. Vectors with an
+    infinite component, or one that is not a number, take no part.
+    """
+    vectors = _table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.where(finite).select("vec_id", steps.alias("embedding"), label.alias("label")), F.col("vec_id") % 100 == 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_definition("byte_bpe_50k.json"), model)
