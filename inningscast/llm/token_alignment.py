@@ -233,7 +233,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_co
     counts = stored(counts.withColumn("a", a).join(highest, "a").select("pair", "n", (F.col("n") == F.col("highest")).cast("long").alias("best")), "token-pairs")
 
     # The lowest power of two from which on there are few enough pairs.
-    power, least, held = F.floor(F.log2("n")).cast("int").alias("power"), 63, 0
+    power, least, held = F.floor(F.log2("n")).cast("int").alias("power"), 62, 0
     for row in sorted(counts.groupBy(power).count().collect(), reverse=True):
         held += row["count"]
         if held > FREQUENT:
