@@ -17,6 +17,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 from pyspark import TaskContext
@@ -28,9 +29,14 @@ from inningscast.llm.token_files import CUT
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores
 
+# An id has so many bits in a pair of ids.
+BITS = 20
+LOW = (1 << BITS) - 1
 PIECE = 1 << 16
-# A task forgets the stretches it knows at so many characters.
-REMEMBERED = 1 << 24
+# A task forgets the stretches it knows at so many.
+REMEMBERED = 400_000
+# Stretches that are encoded in one call.
+TOGETHER = 512
 # Pairs of ids whose counts are sent to all tasks; others are joined.
 FREQUENT = 1 << 20
 
@@ -66,6 +72,12 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct numbers, in order; sorting is faster here than ``np.unique``."""
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=numbers[:1] - 1) != 0]
+
+
 def byte_level_tokens(definition: str) -> list[bytes]:
     """The bytes of every entry of a byte-level tokenizer.
 
@@ -82,12 +94,20 @@ def byte_level_tokens(definition: str) -> list[bytes]:
     return tokens
 
 
+class Numbers(dict):
+    """Numbers new keys in order."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
 class Aligner:
     """Aligns texts and remembers every stretch it has seen.
 
     ``sizes`` has its numbers of A tokens, B tokens, groups and links, and 1
     if the tokens don't give back its bytes. ``first`` says where its linked
-    pairs begin in ``pair`` (A id in the upper 32 bits, B id below) and
+    pairs begin in ``pair`` (A id in the upper bits, B id in the lower 20) and
     ``times``.
     """
 
@@ -104,45 +124,57 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.length_a, self.length_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
+        # Every id as text, first with a comma and then with the mark that ends its side of a group.
+        self.words_a, self.words_b = (np.array([f"{i}{mark}" for mark in marks for i in range(len(table))], object)
+                                      for marks, table in ((",|", self.bytes_a), (",;", self.bytes_b)))
         # A piece with a space after another character could reach across a cut.
         self.cut = not any("▁" in p.lstrip("▁") for p in pieces)
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.characters, self.text = 0, []
+        self.codes = Numbers()
+        self.text: list[str] = []
         self.sizes, self.first = np.zeros((0, 5), np.int64), np.zeros(1, np.int64)
         self.pair, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The stretches of all texts, and where those of each text begin."""
-        if self.characters > REMEMBERED:
+        if len(self.codes) > REMEMBERED:
             self.forget()
         known, found, starts = self.codes, [], [0]
         for text in texts:
-            parts = (CUT.split(text) if self.cut else [text]) if text else []
-            try:
-                found += [known[p] for p in parts]
-            except KeyError:
-                found += [known.setdefault(p, len(known)) for p in parts]
+            found += map(known.__getitem__, (CUT.split(text) if self.cut else [text]) if text else [])
             starts.append(len(found))
-        fresh = list(known)[len(self.text):] if len(known) > len(self.text) else []
+        fresh = list(islice(known, len(self.text), None))
         for at in range(0, len(fresh), 50_000):
             self._learn(fresh[at:at + 50_000])
         return np.array(found, np.int64), np.array(starts)
 
+    def _encode(self, fresh: list[str], together: int) -> tuple[list[int], list[int], list[bool]]:
+        """The ids of A and of B for all stretches, and which ones have none because the bytes differ."""
+        # White space before a cut would join the space after it, so it may only end a call.
+        borders = sorted({*range(0, len(fresh), together), *(i + 1 for i, t in enumerate(fresh) if t[-1].isspace()), len(fresh)})
+        calls = [fresh[i:j] for i, j in zip(borders, borders[1:])]
+        texts = [" ".join(c) for c in calls]
+        ids_a, ids_b, lost = [], [], []
+        for call, text, a, b in zip(calls, texts, self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False),
+                                    self.b.encode(texts, num_threads=1)):
+            a, whole = a.ids, b" " + text.encode()
+            same = whole == b"".join([self.bytes_a[t] for t in a]) == b"".join([self.bytes_b[t] for t in b])
+            if not same:
+                a, b, differ = self._encode(call, 1) if len(call) > 1 else ([], [], [True])
+            ids_a += a
+            ids_b += b
+            lost += [False] * len(call) if same else differ
+        return ids_a, ids_b, lost
+
     def _learn(self, fresh: list[str]) -> None:
-        self.characters += sum(map(len, fresh)) + 64 * len(fresh)
-        ids_a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in fresh], add_special_tokens=False)]
-        ids_b = self.b.encode(fresh, num_threads=1)
-        lost = np.zeros(len(fresh), np.int64)
-        for i, text in enumerate(fresh):
-            whole = b" " + text.encode()
-            if b"".join([self.bytes_a[t] for t in ids_a[i]]) != whole or b"".join([self.bytes_b[t] for t in ids_b[i]]) != whole:
-                ids_a[i], ids_b[i], lost[i] = [], [], 1
-        n_a, n_b = np.array([len(x) for x in ids_a]), np.array([len(x) for x in ids_b])
-        a, b = (np.array([t for x in ids for t in x], np.int64) for ids in (ids_a, ids_b))
-        in_a, in_b = shared_ends(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]))
+        ids_a, ids_b, lost = self._encode(fresh, TOGETHER if self.cut else 1)
+        a, b, lost = np.array(ids_a, np.int64), np.array(ids_b, np.int64), np.array(lost)
+        ends = np.cumsum(np.where(lost, 0, [len(t.encode()) + 1 for t in fresh]))
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        n_a, n_b = (np.diff(np.searchsorted(e, ends, "right"), prepend=0) for e in (ends_a, ends_b))
+        in_a, in_b = shared_ends(ends_a, ends_b)
         group_a, group_b = np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
         n = int(in_a.sum())
         size_a, size_b = np.bincount(group_a, minlength=n), np.bincount(group_b, minlength=n)
@@ -151,17 +183,17 @@ class Aligner:
         # The tokens of a group in order, those of A first.
         words = np.empty(len(a) + len(b), object)
         before_a, before_b = np.cumsum(size_a) - size_a, np.cumsum(size_b) - size_b
-        words[np.arange(len(a)) + before_b[group_a]] = [f"{t}|" if e else f"{t}," for t, e in zip(a.tolist(), in_a.tolist())]
-        words[np.arange(len(b)) + (before_a + size_a)[group_b]] = [f"{t};" if e else f"{t}," for t, e in zip(b.tolist(), in_b.tolist())]
+        words[np.arange(len(a)) + before_b[group_a]] = self.words_a[a + in_a * len(self.bytes_a)]
+        words[np.arange(len(b)) + (before_a + size_a)[group_b]] = self.words_b[b + in_b * len(self.bytes_b)]
         words, ends = words.tolist(), np.cumsum(n_a + n_b).tolist()
         self.text += ["".join(words[i:j])[:-1] for i, j in zip([0, *ends], ends)]
 
         # Every A id of a group with every B id of it, each id once with its number of times.
-        (left, times_a), (right, times_b) = (np.unique(g << 32 | t, return_counts=True) for g, t in ((group_a, a), (group_b, b)))
-        ids, first = np.bincount(right >> 32, minlength=n), np.searchsorted(right >> 32, np.arange(n))
-        group = left >> 32
+        (left, times_a), (right, times_b) = (np.unique(g << BITS | t, return_counts=True) for g, t in ((group_a, a), (group_b, b)))
+        ids, first = np.bincount(right >> BITS, minlength=n), np.searchsorted(right >> BITS, np.arange(n))
+        group = left >> BITS
         other = spread(first[group], ids[group])
-        pair = np.repeat(left & 0xFFFFFFFF, ids[group]) << 32 | right[other] & 0xFFFFFFFF
+        pair = np.repeat(left & LOW, ids[group]) << BITS | right[other] & LOW
         times, unit = np.repeat(times_a, ids[group]) * times_b[other], np.repeat(owner[group], ids[group])
         order = np.lexsort((pair, unit))
         pair, times, unit = pair[order], times[order], unit[order]
@@ -198,15 +230,14 @@ def linked_pairs(docs: DataFrame, tokenizers) -> DataFrame:
             codes, starts = align.read(b["text"])
             lost = totals(align.sizes[codes, 4], starts) > 0
             doc = np.repeat(np.arange(len(lost)), np.diff(starts))
-            held = np.unique((doc << 32 | codes)[~lost[doc]])
+            held = distinct((doc << 32 | codes)[~lost[doc]])
             doc, codes = held >> 32, held & 0xFFFFFFFF
-            pairs, place = np.unique(align.pair, return_inverse=True)
             sizes = align.first[codes + 1] - align.first[codes]
-            once = np.unique(np.repeat(doc, sizes) << 32 | place[spread(align.first[codes], sizes)])
-            n = np.bincount(once & 0xFFFFFFFF, minlength=len(pairs))
-            yield {"pair": pairs[n > 0], "n": n[n > 0]}
+            once = distinct(np.repeat(doc, sizes) << 2 * BITS | align.pair[spread(align.first[codes], sizes)])
+            pairs, n = np.unique(once & (1 << 2 * BITS) - 1, return_counts=True)
+            yield {"pair": pairs, "n": n}
 
-    return map_batches(docs, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return map_batches(docs, count, "pair long, n long", batch_mb=8).groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_column: str = "doc_id",
@@ -228,7 +259,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_co
     tokenizers = spark.sparkContext.broadcast((byte_tokenizer, piece_model))
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     counts = stored(linked_pairs(texts.select("text"), tokenizers), "token-pairs")
-    a = F.shiftright("pair", 32)
+    a = F.shiftright("pair", BITS)
     highest = counts.groupBy(a.alias("a")).agg(F.max("n").alias("highest"))
     counts = stored(counts.withColumn("a", a).join(highest, "a").select("pair", "n", (F.col("n") == F.col("highest")).cast("long").alias("best")), "token-pairs")
 
@@ -270,7 +301,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_co
 
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     rows = stored(map_batches(texts, measure, f"row long, doc_id long, {', '.join(f'{c} long' for c in numbers)}, {name} string, "
-                                              "rare array<long>, times array<long>"), "token-alignment")
+                                              "rare array<long>, times array<long>", batch_mb=8), "token-alignment")
     rest = (rows.select("row", F.inline(F.arrays_zip(F.col("rare").alias("pair"), F.col("times").alias("times"))))
             .join(counts, "pair").groupBy("row").agg(*[F.sum(F.col("times") * F.col(c)).alias(f"rare_{c}") for c in ("n", "best")]))
     more = {"count_sum": "rare_n", "n_best": "rare_best"}
