@@ -1,12 +1,13 @@
 """AdaBoost.R2 (Drucker, 1997) with weighted least-squares members.
 
-Each round is two distributed passes over the training rows: a weighted fit
-(one grouped aggregate of sufficient statistics) and one aggregate of the
-largest absolute error and the weighted mean loss. The driver only sees
-scalars and model coefficients. Weights live in a column of a persisted
-DataFrame that is rebuilt each round from the previous one; a reliable
-checkpoint every few rounds keeps the lineage short, so the plan does not
-grow with the number of rounds.
+The training rows are packed once into blocks, matrices of some thousand rows
+that are kept in memory. A round is two passes over them: one for the weighted
+sums that the fit needs, one for the largest absolute error and the weighted
+mean loss. Both are a few matrix products per block. A row's weight follows
+from the members so far, so it is never stored: no state is handed from round
+to round, and a lost executor costs its blocks, not the rounds before. Tasks'
+sums are added up by Spark; the driver sees one matrix of a few hundred
+numbers and the members' coefficients.
 
 Members are fitted on weights rather than on weighted resamples, so the
 result is deterministic.
@@ -20,15 +21,18 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inningscast import config
-from inningscast.models.linear import LinearScoreModel, fit_least_squares
-from inningscast.session import shared_dir, spread
+from inningscast.models.linear import LinearScoreModel, NormalEquations, team_blocks
+from inningscast.session import spread
 
 
 # Residuals below this fraction of the label scale count as an exact fit.
@@ -43,57 +47,91 @@ class Member:
     model: LinearScoreModel
 
 
-def fit_adaboost(train: DataFrame, max_rounds: int = 100, checkpoint_every: int = 10,
-                 label: str = config.LABEL, numeric=config.NUMERIC_FEATURES) -> list[Member]:
+def packed_rows(train: DataFrame, numeric, label: str) -> DataFrame:
+    """The design as matrix blocks: one, the free team levels, the numeric inputs and the label."""
+    blocks = team_blocks()
+    codes = [F.array_position(F.array(*map(F.lit, b.free_levels)), F.col(b.column)).alias(f"_code{i}") for i, b in enumerate(blocks)]
+    numbers = [F.col(c).cast("double").alias(f"_number{i}") for i, c in enumerate([*numeric, label])]
+
+    def pack(batches):
+        for batch in batches:
+            n = batch.num_rows
+            columns = [np.ones(n)]
+            for i, b in enumerate(blocks):
+                code = batch[f"_code{i}"].to_numpy()
+                columns += [code == k + 1 for k in range(len(b.free_levels))]
+            columns += [batch[f"_number{i}"].to_numpy() for i in range(len(numeric) + 1)]
+            yield pa.RecordBatch.from_arrays([pa.array([np.stack(columns, 1).astype(float).tobytes()], pa.binary())], names=["rows"])
+
+    return spread(train.select(*codes, *numbers)).mapInArrow(pack, "rows binary")
+
+
+def summed(packed: DataFrame, width: int, function: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum and the maximum, over all blocks, of each number that ``function`` returns for one."""
+    def run(batches):
+        found = [function(np.frombuffer(rows.as_buffer()).reshape(-1, width)) for batch in batches for rows in batch["rows"]]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(found[0]))), pa.array(np.sum(found, 0)), pa.array(np.max(found, 0))], names=["i", "total", "most"])
+
+    rows = packed.mapInArrow(run, "i long, total double, most double").groupBy("i").agg(F.sum("total"), F.max("most")).collect()
+    _, total, most = map(np.array, zip(*sorted(rows))) if rows else (np.zeros(0),) * 3
+    return total, most
+
+
+def fit_adaboost(train: DataFrame, max_rounds: int = 100, label: str = config.LABEL,
+                 numeric=config.NUMERIC_FEATURES) -> list[Member]:
     """Boost least squares with linear loss and learning rate 1.
 
-    ``train`` needs bat_team, bowl_team, the numeric inputs and the label,
-    with no nulls.
+    ``train`` needs bat_team and bowl_team (regular teams), the numeric inputs
+    and the label, with no nulls.
     """
-    spark = train.sparkSession
-    shared_dir(spark)
-    cols = ["bat_team", "bowl_team", *numeric, label]
-    current = spread(train.select(*cols, F.lit(1.0).alias("w"))).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks, numeric = team_blocks(), tuple(numeric)
+    width = sum(len(b.free_levels) for b in blocks) + len(numeric) + 2
+    packed = packed_rows(train, numeric, label).persist(StorageLevel.MEMORY_AND_DISK)
     members: list[Member] = []
-    previous = None
+    # Per member: what turns a row into its error, the largest error, and the log of beta.
+    misses, largest, betas = np.zeros((width, 0)), np.zeros(0), np.zeros(0)
+    shift = 0.0  # keeps the mean weight near one
+
+    def weights(rows: np.ndarray) -> np.ndarray:
+        return np.exp((1 - np.abs(rows @ misses) / largest) @ betas - shift)
+
+    def products(rows: np.ndarray) -> np.ndarray:
+        return np.r_[((rows * weights(rows)[:, None]).T @ rows).ravel(), len(rows)]
+
     try:
-        k = 0
         while len(members) < max_rounds:
-            k += 1
-            model = fit_least_squares(current, numeric=numeric, label=label, weight="w")
-            err = F.expr(f"abs(CAST(`{label}` AS DOUBLE) - {model.prediction_sql()})")
-            stats = current.agg(F.max(err).alias("m"), F.sum(F.col("w") * err).alias("swe"),
-                                F.sum("w").alias("sw"), F.count(F.lit(1)).alias("n"),
-                                F.max(F.abs(F.col(label))).alias("scale")).first()
-            max_err, sw, n = stats["m"], stats["sw"], stats["n"]
+            sums, _ = summed(packed, width, products)
+            if not len(sums):
+                raise ValueError("no training rows")
+            moments = sums[:-1].reshape(width, width)
+            equations = NormalEquations(blocks, numeric, n=moments[0, 0], rows=int(sums[-1]), sx=moments[0, 1:-1], sxx=moments[1:-1, 1:-1],
+                                        sxy=moments[1:-1, -1], sy=moments[0, -1], syy=moments[-1, -1])
+            model = equations.solve()
+            miss = -np.array([model.intercept, *(e for b, effects in zip(blocks, model.effects) for e in effects[len(b.levels) - len(b.free_levels):]),
+                              *model.slopes, -1.0])
+
+            def errors(rows: np.ndarray) -> np.ndarray:
+                error, w = np.abs(rows @ miss), weights(rows)
+                return np.array([error.max(), w @ error, w.sum(), np.abs(rows[:, -1]).max()])
+
+            (_, weighted, weight, _), (most, _, _, scale) = summed(packed, width, errors)
             # An exact fit leaves only round-off in the residuals.
-            if max_err is None or max_err <= EXACT_FIT_TOLERANCE * (1.0 + float(stats["scale"] or 0.0)):
+            if most <= EXACT_FIT_TOLERANCE * scale:
                 members.append(Member(len(members) + 1, 0.0, 1.0, model))
                 break
-            loss = stats["swe"] / (max_err * sw)
+            loss = float(weighted / (most * weight))
             if loss >= 0.5:
                 if not members:
                     members.append(Member(1, loss, 1.0, model))
                 break
-            beta = loss / (1.0 - loss)
-            members.append(Member(len(members) + 1, loss, math.log(1.0 / beta), model))
-            if len(members) >= max_rounds:
-                break
-            # w <- w * beta^(1 - loss_i), rescaled to mean 1 to avoid underflow.
-            factor = F.pow(F.lit(beta), F.lit(1.0) - err / F.lit(max_err))
-            nxt = current.select(*cols, (F.col("w") * factor * F.lit(n / sw)).alias("w"))
-            if k % checkpoint_every == 0:
-                # Reliable checkpoint: a lost executor recomputes from here,
-                # not from the first round.
-                nxt = nxt.checkpoint(eager=True)
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            if previous is not None:
-                previous.unpersist()
-            previous, current = current, nxt
+            beta = math.log(loss / (1.0 - loss))
+            members.append(Member(len(members) + 1, loss, -beta, model))
+            misses, largest, betas = np.c_[misses, miss], np.r_[largest, most], np.r_[betas, beta]
+            # The next weights are at least beta times these and at most as large.
+            shift += math.log(weight / equations.rows) + beta / 2
     finally:
-        current.unpersist()
-        if previous is not None:
-            previous.unpersist()
+        packed.unpersist()
     return members
 
 

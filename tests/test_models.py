@@ -269,8 +269,8 @@ def test_leaderboard_ranks_by_rmse(spark, sf001, monkeypatch):
 def test_saved_members_score_like_a_fresh_fit(spark, sf001, tmp_path):
     path = str(tmp_path / "members")
     rounds = modeling.adaboost_rounds(spark, sf001, max_rounds=4, members_path=path).collect()
-    fresh = modeling.adaboost_eval(spark, sf001, max_rounds=4).first()
-    saved = modeling.adaboost_eval(spark, sf001, members_path=path).first()
+    fresh = modeling.adaboost_eval(spark, sf001, max_rounds=4).where("model = 'adaboost'").first()
+    saved = modeling.adaboost_eval(spark, sf001, members_path=path).where("model = 'adaboost'").first()
     assert saved.rounds == fresh.rounds == len(rounds)
     assert saved.rmse == pytest.approx(fresh.rmse, rel=1e-12)
 
