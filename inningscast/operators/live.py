@@ -55,6 +55,9 @@ def innings_order(partition=("mid",)) -> Window:
     return Window.partitionBy(*partition).orderBy("event_time", "event_id")
 
 
+# Columns of a delivery that its state of play carries on, as far as they are there.
+IDENTITY = ("mid", "event_id", "match_date", "venue", "bat_team", "bowl_team", "batsman", "bowler")
+
 # Deliveries in one innings above which running totals are computed by the
 # range-partitioned method instead of one window task per innings. The laws
 # of the game keep real innings far below this.
@@ -90,7 +93,7 @@ def innings_states(latest: DataFrame, innings: int = 1, last_n: int = 30,
     runs = delivery_runs()
     wk = wicket_flag()
     return (rows.select(
-        "mid", "event_id", "match_date", "venue", "bat_team", "bowl_team", "batsman", "bowler",
+        *[c for c in IDENTITY if c in rows.columns],
         (F.col("over_no") + F.col("ball_no") / 10.0).alias("overs"),
         F.sum(runs).over(so_far).cast("int").alias("runs"),
         F.sum(wk).over(so_far).cast("int").alias("wickets"),
@@ -106,7 +109,7 @@ def _split_states(rows: DataFrame, last_n: int) -> DataFrame:
                         {"runs": delivery_runs(), "wk": wicket_flag()}, last_n=last_n)
     totals = rows.groupBy("mid").agg(F.sum(delivery_runs()).alias("_total"))
     return sums.join(totals, "mid").select(
-        "mid", "event_id", "match_date", "venue", "bat_team", "bowl_team", "batsman", "bowler",
+        *[c for c in IDENTITY if c in rows.columns],
         (F.col("over_no") + F.col("ball_no") / 10.0).alias("overs"),
         F.col("runs_so_far").cast("int").alias("runs"), F.col("wk_so_far").cast("int").alias("wickets"),
         F.col("runs_last").cast("int").alias("runs_last_5"),

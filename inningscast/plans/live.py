@@ -27,7 +27,7 @@ def _latest(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
 def _states(spark: SparkSession, folder: str) -> DataFrame:
     """First-innings states, split over partitions if an innings is huge."""
     events = read_table(spark, folder, "ball_events")
-    return live.innings_states(live.latest_versions(events), innings=1, split=live.needs_split(events))
+    return live.innings_states(live.latest_versions(events, [*PLACED, "match_date", "bat_team", "bowl_team"]), innings=1, split=live.needs_split(events))
 
 
 def live_innings_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,18 +80,18 @@ def archive_live_innings(spark: SparkSession, folder: str, archive: str | None =
 def ball_events_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the feed into the per-delivery table that keeps each latest version."""
     from inningscast.sources.tables import BALL_EVENTS_SCHEMA
-    from inningscast.streaming.feed import follow_feed
+    from inningscast.streaming.feed import follow_feed, read_feed
     root = root or job_dir(spark, "ball_events_upsert")
     paths = follow_feed(spark, table_path(folder, "ball_events"), root)
-    return spark.read.parquet(paths["deliveries"]).select(*[n for n, _ in BALL_EVENTS_SCHEMA])
+    return read_feed(spark, paths["deliveries"]).select(*[n for n, _ in BALL_EVENTS_SCHEMA])
 
 
 def live_over_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the feed and keep per-over totals current as messages arrive."""
-    from inningscast.streaming.feed import follow_feed
+    from inningscast.streaming.feed import follow_feed, read_feed
     root = root or job_dir(spark, "live_over_summary")
     paths = follow_feed(spark, table_path(folder, "ball_events"), root, overs=True)
-    return spark.read.parquet(paths["overs"]).select(
+    return read_feed(spark, paths["overs"]).select(
         "mid", "innings", "over_no", "runs", "extras", "wickets", "legal_balls", "deliveries")
 
 
@@ -99,23 +99,26 @@ def live_score_forecast(spark: SparkSession, folder: str, root: str | None = Non
     """Stream the feed and forecast each first innings' total after every
     delivery from five overs on, with the model trained on the archive."""
     from inningscast.plans.modeling import fit_linear
-    from inningscast.streaming.feed import follow_feed
+    from inningscast.streaming.feed import follow_feed, read_feed
     root = root or job_dir(spark, "live_score_forecast")
     model, _ = fit_linear(spark, folder)
     paths = follow_feed(spark, table_path(folder, "ball_events"), root, model=model)
-    return spark.read.parquet(paths["forecasts"]).select(
+    return read_feed(spark, paths["forecasts"]).select(
         "mid", "event_id", "overs", "runs", "wickets", "prediction", "score", "low", "high")
 
 
+def live_forecasts(spark: SparkSession, folder: str, model) -> DataFrame:
+    """The forecasts of ``live_score_forecast`` for the whole feed at once, with the ``final`` runs of each innings."""
+    from inningscast.streaming.feed import forecast_rows
+    # Each state carries its innings' final runs, so no join is needed.
+    return forecast_rows(_states(spark, folder).withColumn("final", F.col("total")), model, keep=("final",))
+
+
 def live_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How close live forecasts came to the final first-innings total, by over."""
     from inningscast.plans.modeling import fit_linear
-    from inningscast.streaming.feed import forecast_rows
     model, _ = fit_linear(spark, folder)
-    # Each state carries its innings' final runs, so no join is needed.
-    states = _states(spark, folder)
-    joined = forecast_rows(states.withColumn("final", F.col("total")), model, keep=("final",)) \
-        .where(F.col("score").isNotNull())
+    joined = live_forecasts(spark, folder, model).where(F.col("score").isNotNull())
     return joined.groupBy(F.floor("overs").cast("int").alias("over_no")).agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.avg(F.abs(F.col("final") - F.col("prediction"))).alias("mae"),

@@ -14,7 +14,7 @@ from inningscast.operators.merge import add_run, finished, newest_run_of_each
 from inningscast.plans import live as live_jobs
 from inningscast.plans.modeling import fit_linear
 from inningscast.sources.tables import BALL_EVENTS_SCHEMA
-from inningscast.streaming.feed import follow_feed, forecast_rows, read_window_totals, window_totals
+from inningscast.streaming.feed import follow_feed, forecast_rows, read_feed, read_window_totals, window_totals
 from tests.compare import assert_same_rows
 
 COLS = [n for n, _ in BALL_EVENTS_SCHEMA]
@@ -239,3 +239,40 @@ def test_innings_totals_read_only_what_they_count(spark, sf001):
     plan = live_jobs.live_innings_totals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     read = plan[plan.index("ReadSchema"):]
     assert "runs_bat" in read and "venue" not in read and "batsman" not in read
+
+
+def test_a_delivery_that_is_moved_counts_once(spark, sf001, tmp_path):
+    """Made-up corrections move one delivery to another day, and then all of a match."""
+    source = tmp_path / "source"
+    source.mkdir()
+    events = live.latest_versions(spark.read.parquet(os.path.join(sf001, "ball_events.parquet")))
+    day, one = events.groupBy("match_date").agg(F.min("mid"), F.max("mid")).where("`min(mid)` = `max(mid)`").orderBy("match_date").first()[:2]
+    match = events.where(F.col("mid") == one)
+    ball = match.agg(F.min("event_id")).first()[0]
+
+    def moved(rows, seq, days):
+        later = F.expr(f"interval {days} days")
+        return rows.withColumns({"seq": F.lit(seq), "match_date": F.date_add("match_date", days),
+                                 "event_time": F.col("event_time") + later, "sent_at": F.col("event_time") + later})
+
+    batches = [match.where(F.col("event_id") != ball), moved(match.where(F.col("event_id") == ball), 7, 3), match.limit(5),
+               match.where(F.col("event_id") == ball), moved(match, 8, 9)]
+    for i, batch in enumerate(batches):
+        batch.select(*events.columns).toPandas().to_parquet(source / f"{i}.parquet", coerce_timestamps="us")
+    model, _ = fit_linear(spark, sf001)
+    for end in (4, 5):
+        part = tmp_path / str(end)
+        part.mkdir()
+        for i in range(end):
+            shutil.copy(source / f"{i}.parquet", part)
+        seen = spark.read.schema(events.schema).parquet(str(part))
+        latest = live.latest_versions(seen)
+        paths = follow_feed(spark, str(part), str(tmp_path / f"feed{end}"), overs=True, model=model, max_files_per_trigger=2)
+        assert_same_rows(read_feed(spark, paths["deliveries"]).select(*COLS).toPandas(), latest.toPandas()[COLS])
+        overs = live.over_summary(latest)
+        assert_same_rows(read_feed(spark, paths["overs"]).select(*overs.columns).toPandas(), overs.toPandas())
+        states = forecast_rows(live.innings_states(latest), model).drop("match_date")
+        assert_same_rows(read_feed(spark, paths["forecasts"]).select(*states.columns).toPandas(), states.toPandas())
+    changes = window_totals(spark, str(source), str(tmp_path / "windows"), max_files_per_trigger=1)
+    assert_same_rows(read_window_totals(spark, changes).where("deliveries > 0").toPandas(), live.runs_by_window(seen).toPandas())
+    assert read_feed(spark, paths["deliveries"]).where(F.col("match_date") == day).isEmpty()
