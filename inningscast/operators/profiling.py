@@ -119,23 +119,30 @@ CORRELATED_COLUMNS = ("runs", "wickets", "overs", "runs_last_5", "wickets_last_5
 def corr_matrix(clean: DataFrame, columns=CORRELATED_COLUMNS) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both are present.
 
-    Each row is unpivoted into one row per unordered pair and a grouped
-    aggregate computes the co-moments of every pair at once (partially on
-    each task, so the shuffle carries one row per pair per task).
-    ``regr_*`` skips a row only for the pair with a null, and a constant
-    variable gives null instead of a division error.
+    Rows with the same gaps share their pairs, so one grouped aggregate (at
+    most two to the number of columns groups) sums the products of every pair.
+    Only these sums are then dealt to the pairs that they count for. A constant
+    variable gives null.
     """
     cols = list(columns)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    long = clean.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                 F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"))
+    x = [F.col(c).cast("double") for c in cols]
+    there = F.concat(*[F.when(v.isNull(), "0").otherwise("1") for v in x])
+    sums = clean.groupBy(there.alias("there")).agg(
+        F.count("*").alias("n"), *[F.sum(v).alias(f"s{i}") for i, v in enumerate(x)],
+        *[F.sum(x[i] * x[j]).alias(f"q{i}_{j}") for i, j in pairs],
+        *[f(v).alias(f"{f.__name__}{i}") for i, v in enumerate(x) for f in (F.min, F.max)])
+    long = sums.select("there", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), "n", F.col(f"s{i}").alias("sx"), F.col(f"s{j}").alias("sy"),
+                 F.col(f"q{i}_{i}").alias("qx"), F.col(f"q{j}_{j}").alias("qy"), F.col(f"q{i}_{j}").alias("q"),
+                 F.col(f"min{i}").alias("low_x"), F.col(f"max{i}").alias("high_x"), F.col(f"min{j}").alias("low_y"), F.col(f"max{j}").alias("high_y"))
         for i, j in pairs])))
-    stats = long.groupBy("i", "j").agg(
-        F.regr_sxy("x", "y").alias("sxy"), F.regr_sxx("x", "y").alias("sxx"),
-        F.regr_syy("x", "y").alias("syy"), F.regr_count("x", "y").alias("n"))
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    both_there = (F.expr("substr(there, i + 1, 1)") == "1") & (F.expr("substr(there, j + 1, 1)") == "1")
+    held = {c: F.when(both_there, F.col(c)) for c in ("n", "sx", "sy", "qx", "qy", "q", "low_x", "high_x", "low_y", "high_y")}
+    stats = long.groupBy("i", "j").agg(*[{"low": F.min, "hig": F.max}.get(c[:3], F.sum)(v).alias(c) for c, v in held.items()])
+    sxx, syy = (F.col(f"q{v}") - F.col(f"s{v}") * F.col(f"s{v}") / F.col("n") for v in "xy")
+    ok = (F.col("n") >= 2) & (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
+    raw = F.try_divide(F.col("q") - F.col("sx") * F.col("sy") / F.col("n"), F.sqrt(sxx * syy))
     r = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0))
                .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))).cast("double")
     names = F.array(*[F.lit(c) for c in cols])

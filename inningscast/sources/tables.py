@@ -73,6 +73,15 @@ def bind_by_name(df: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(f"`{n}`").cast(t).alias(n) for n, t in schema])
 
 
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether quoted text in a CSV file may hold a line break.
+
+    A line that ends inside of quotes has an odd number of them.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: list[tuple[str, str]],
              missing_tokens=MISSING_TOKENS, quarantine: str | None = None) -> DataFrame:
     """Read a CSV with a header, binding columns by name.
@@ -82,10 +91,10 @@ def read_csv(spark: SparkSession, path: str, schema: list[tuple[str, str]],
     ``non_striker``. Missing-value tokens become null, then each column is cast
     to its type. A whole number may be written ``79.0``, as tools do when a
     column has gaps. Quoted text may hold commas, line breaks and doubled
-    quotes. Rows with a number that cannot be read are left out, and written
+    quotes; if no text holds a line break, a large file is read by many tasks. Rows with a number that cannot be read are left out, and written
     as text to the folder ``quarantine`` if one is given.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", spans_lines(spark, path))
            .option("escape", '"').option("quote", '"').csv(path))
     given = {c.replace("-", "_"): c for c in raw.columns} | {c: c for c in raw.columns}
     missing = [n for n, _ in schema if n not in given]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from inningscast.sources.tables import DELIVERIES_SCHEMA, bind_by_name, read_csv
+from inningscast.sources.tables import DELIVERIES_SCHEMA, bind_by_name, read_csv, spans_lines
 
 
 def test_csv_binds_by_name_and_reads_missing_tokens(spark, tmp_path):
@@ -46,3 +46,21 @@ def test_csv_numbers_with_gaps_quotes_and_unreadable_rows(spark, tmp_path):
     got = read_csv(spark, str(path), schema, quarantine=str(tmp_path / "bad"))
     assert sorted(map(tuple, got.collect())) == [(1, 79, 'a "b", c\nd'), (3, None, None)]
     assert sorted(r.runs for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == ["2", "4"]
+
+
+def test_a_file_without_line_breaks_in_quotes_is_split(spark, tmp_path):
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    lines = [f'{i},"Ground, ""the"" {i}",{i}.0' for i in range(5000)]
+    plain.write_text("mid,venue,runs\n" + "\n".join(lines) + "\n")
+    broken.write_text('mid,venue,runs\n1,"two\nlines",3\n' + "\n".join(lines) + "\n")
+    schema = [("mid", "bigint"), ("venue", "string"), ("runs", "int")]
+    assert not spans_lines(spark, str(plain)) and spans_lines(spark, str(broken))
+    assert read_csv(spark, str(broken), schema).count() == 5001
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_csv(spark, str(plain), schema)
+        assert rows.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, rows.collect())) == [(i, f'Ground, "the" {i}', i) for i in range(5000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
