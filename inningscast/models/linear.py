@@ -77,7 +77,7 @@ def sql_column(name: str) -> str:
 
 def cell_statistics(df: DataFrame, blocks, numeric=config.NUMERIC_FEATURES,
                     label: str = config.LABEL, weight: Column | str | None = None,
-                    group: str | None = None) -> DataFrame:
+                    group: str | tuple[str, ...] | None = None) -> DataFrame:
     """Weighted sums per combination of block values (and ``group``).
 
     This is the fit's only pass over the data. Rows with a null label or
@@ -96,7 +96,8 @@ def cell_statistics(df: DataFrame, blocks, numeric=config.NUMERIC_FEATURES,
     texts += [f"sum({w} * {z[i]} * {z[j]}) AS q{i}_{j}" for i, j in _pairs(len(z))]
     texts += [f"sum({w} * {z[i]} * {y}) AS t{i}" for i in range(len(z))]
     texts += [f"sum({w} * {y}) AS u", f"sum({w} * {y} * {y}) AS v"]
-    keys = ([group] if group else []) + [b.column for b in blocks]
+    keys = [group] if isinstance(group, str) else list(group or ())
+    keys += [b.column for b in blocks]
     return df.groupBy(*keys).agg(*[F.expr(t) for t in texts])
 
 

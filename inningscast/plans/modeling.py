@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from inningscast import config
 from inningscast.functions import range_high, range_low, truncate_toward_zero
 from inningscast.models.evaluate import regression_metrics
 from inningscast.models.linear import LinearScoreModel, fit_least_squares
+from inningscast.models.regressors import scorable
 from inningscast.plans.inputs import modelling_split
 from inningscast.session import job_dir
 
@@ -66,41 +67,31 @@ def linear_coefficients(spark: SparkSession, folder: str, model_path: str | None
 
 # ---------------------------------------------------------------- requests
 
-def scorable_state(teams=config.REGULAR_TEAMS):
-    """Both teams regular exactly and all five numbers present (overs not NaN)."""
-    from inningscast.functions import is_regular_team
-    ok = is_regular_team("bat_team", teams) & is_regular_team("bowl_team", teams)
-    for c in config.NUMERIC_FEATURES:
-        ok = ok & F.col(c).isNotNull()
-    return ok & ~F.isnan(F.col("overs"))
-
-
 def score_states(states: DataFrame, model: LinearScoreModel) -> DataFrame:
     """state_id with prediction, score, low and high; null when unscorable."""
-    pred = F.when(scorable_state(), model.prediction())
+    pred = F.when(scorable(), model.prediction())
     return states.select("state_id", *score_columns(pred))
 
 
-def score_match_states(spark: SparkSession, folder: str) -> DataFrame:
+def score_match_states(spark: SparkSession, folder: str, report: Observation | None = None) -> DataFrame:
     """Score every requested match state with the linear model.
 
-    Logs how many states could not be scored.
+    States that can't be scored are counted on the way. Spark reports the count
+    as ``unscorable`` of the observation ``match_states`` to its listeners and
+    in its event log; after the result was computed, ``report.get`` has it too.
     """
-    import logging
     from inningscast.sources import read_table
     model, _ = fit_linear(spark, folder)
     states = read_table(spark, folder, "match_states")
-    scored = score_states(states, model)
-    unscorable = states.agg(F.count_if(~scorable_state())).first()[0]
-    logging.getLogger("inningscast").info("unscorable match states: %d", unscorable)
-    return scored
+    counted = states.observe(report or Observation("match_states"), F.count_if(~scorable()).alias("unscorable"))
+    return score_states(counted, model)
 
 
 def _backtest_rows(spark: SparkSession, folder: str) -> DataFrame:
     from inningscast.sources import read_table
     model, _ = fit_linear(spark, folder)
     states = read_table(spark, folder, "match_states")
-    scored = states.where(scorable_state() & F.col("actual").isNotNull()).select(
+    scored = states.where(scorable() & F.col("actual").isNotNull()).select(
         "state_id", "actual", *score_columns(model.prediction()))
     return scored.select(
         "state_id", "actual", "score", "low", "high",
@@ -328,25 +319,22 @@ def adaboost_rounds(spark: SparkSession, folder: str, max_rounds: int = ADABOOST
     return rounds_frame(spark, members)
 
 
-def _adaboost_scored(spark: SparkSession, folder: str, max_rounds: int = ADABOOST_ROUNDS,
-                     members_path: str | None = None):
-    from inningscast.models.boosting import ensemble_prediction, fit_adaboost, load_members
-    train, test = modelling_split(spark, folder)
-    members = load_members(spark, members_path) if members_path else fit_adaboost(train, max_rounds)
-    return members, test.withColumn("prediction", ensemble_prediction(members))
-
-
 def adaboost_eval(spark: SparkSession, folder: str, max_rounds: int = ADABOOST_ROUNDS,
                   members_path: str | None = None) -> DataFrame:
-    """Test errors of the boosted ensemble, predicted by weighted median.
+    """Test errors of the boosted ensemble, predicted by weighted median, and
+    of the plain linear model.
 
     Fits the ensemble on the training seasons, or scores with the members
     that ``adaboost_rounds`` saved at ``members_path``.
     """
-    members, scored = _adaboost_scored(spark, folder, max_rounds, members_path)
-    return regression_metrics(scored).select(
-        F.lit("adaboost").alias("model"), F.lit(len(members)).alias("rounds"),
-        "mae", "mse", "rmse", "r2")
+    from inningscast.models.boosting import ensemble_prediction, fit_adaboost, load_members
+    from inningscast.models.evaluate import compare_models
+    train, test = modelling_split(spark, folder)
+    members = load_members(spark, members_path) if members_path else fit_adaboost(train, max_rounds)
+    scored = test.withColumns({"p_linear": fit_least_squares(train).prediction(), "p_adaboost": ensemble_prediction(members)})
+    rounds = F.when(F.col("model") == "adaboost", F.lit(len(members)))
+    return (compare_models(scored, {"linear": "p_linear", "adaboost": "p_adaboost"})
+            .select("model", rounds.alias("rounds"), "mae", "mse", "rmse", "r2"))
 
 
 # --------------------------------------------------------------------- trees

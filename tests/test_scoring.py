@@ -7,7 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from inningscast import config
+from inningscast.operators.profiling import corr_matrix
 from inningscast.plans import modeling
 from inningscast.plans.inputs import deliveries
 from tests.compare import assert_same_rows
@@ -105,3 +109,21 @@ def test_validated_scores_are_the_valid_subset(spark, sf001):
     states = spark.read.parquet(f"{sf001}/match_states.parquet").select("state_id").toPandas()
     assert set(valid.index) == set(states.state_id) - failing
     assert np.allclose(valid.prediction, every.loc[valid.index].prediction)
+
+
+def test_unscorable_states_are_counted_on_the_way(spark, odd):
+    report = Observation("counted")
+    scored = modeling.score_match_states(spark, odd, report).collect()
+    assert report.get["unscorable"] == sum(r.prediction is None for r in scored) > 0
+
+
+def test_correlations_with_gaps_equal_pandas(spark):
+    rows = [(1, 2.0, None), (2, 4.5, 1), (None, 5.0, 2), (4, 7.0, 2), (5, None, 9), (7, 8.25, 3), (None, None, None)]
+    frame = spark.createDataFrame(rows, "a int, b double, c int").withColumn("same", F.lit(0.1))
+    names = ["a", "b", "c", "same"]
+    expected = frame.toPandas()[names].corr()
+    for r in corr_matrix(frame, names).collect():
+        if "same" in (r.col_a, r.col_b):
+            assert r.r is None
+        else:
+            assert r.r == pytest.approx(expected.loc[r.col_a, r.col_b], rel=1e-12)
