@@ -24,10 +24,13 @@ from inningscast.llm.common import map_batches
 
 # Elements that run on in a line of text; all others start and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Their text is not text of the page.
-HIDDEN = frozenset("script style template title head noscript textarea select option button iframe object svg math".split())
+HIDDEN = frozenset("script style template title head noscript textarea select option button iframe object svg annotation".split())
+# What a head may hold; anything else begins the body, also where no tag ends the head.
+HEAD = frozenset("base head link meta noscript script style template title".split())
 # A new one of these ends the one that is still open.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 WORDS = re.compile("[a-z]+")
@@ -109,6 +112,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in ("br", "hr"):
             self.text.append((-1, " "))
+        if self.count["head"] and tag not in HEAD and not self.count["noscript"]:
+            self._close("head")
         if tag in VOID or tag in ("html",):
             return
         if tag not in INLINE:
@@ -131,13 +136,18 @@ class Page(HTMLParser):
         self.hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)  # as browsers do; "/" means nothing there
+        self.handle_starttag(tag, attrs)
+        # As browsers do: "/" means nothing, but for drawings and formulas.
+        if tag in ("svg", "math") or self.count["svg"] or self.count["math"]:
+            self._close(tag)
 
     def handle_endtag(self, tag):
         if tag not in ("html", "body"):
             self._close(tag)
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self._close("head")
         if self.hidden:
             return
         node = self.open[-1][1]
