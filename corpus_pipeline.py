@@ -18,6 +18,8 @@ from inningscast.llm.simhash import near_duplicates
 from inningscast.llm.toxicity import fit_toxicity
 from inningscast.llm.word_bpe import encode_and_decode
 
+KEY = "_pipeline_key"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxicity of 0.5 or more."""
@@ -26,22 +28,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that are found in five documents or more; ``n_chars`` follows the text."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Take out lines that are found in five documents or more; ``n_chars``, if there, follows the text."""
+    kept = drop_repeated_lines(docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
+
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs``, written with a key of its own for every row, as ids can be missing or shared."""
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "pipeline")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates, that with the smallest id.
 
-    Texts without words carry no fingerprint of their own and all stay.
+    A document without an id stays only where the whole group has none. Texts
+    without words are no duplicates of each other, and all stay.
     """
-    groups = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(groups, docs["doc_id"] == groups["_copy"], "left_anti")
+    rows = with_key(docs)
+    has_words = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    groups = near_duplicates(rows.where(has_words), id_column=KEY).select(F.col("doc_id").alias(KEY), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))[KEY].alias(KEY)
+    kept = rows.select("doc_id", KEY).join(groups, KEY).groupBy("component_id").agg(first)
+    return rows.join(groups.join(kept, KEY, "left_anti"), KEY, "left_anti").drop(KEY)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without_leaks(with_key(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=KEY).drop(KEY)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
