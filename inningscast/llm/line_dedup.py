@@ -113,7 +113,8 @@ def keep_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     found = stored(map_batches(ranged, settle, f"kind int, {KEYS}, docs long"), "line-dedup")
     cut = (found.where(f"kind = {SUMMARY}").groupBy("hi", "lo")
            .agg(F.sum("docs").alias("docs"), F.max("doc").alias("newest")).where(F.col("docs") >= min_docs))
-    late = found.where(f"kind = {OPEN}").drop("docs").join(cut, ["hi", "lo"]).where("not (doc <=> newest)")
+    # Few lines are cut by the borders of the parts: two for each at most.
+    late = found.where(f"kind = {OPEN}").drop("docs").join(F.broadcast(cut), ["hi", "lo"]).where("not (doc <=> newest)")
     dropped = found.where(f"kind = {SURE}").select("doc", "version", "n_lines", "lines").union(
         late.select("doc", "version", "n_lines", "lines"))
 
