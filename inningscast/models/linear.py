@@ -205,6 +205,23 @@ class NormalEquations:
                                 tuple(effects), slopes, train_rows=self.rows)
 
 
+    def explained(self) -> list[Column]:
+        """``baseline``, the mean label, and what each input adds to it, as ``<input>_effect``.
+
+        An input's effect is its part of the prediction less the mean of that
+        part over the training rows, so it is the same whichever level of a
+        block is the reference.
+        """
+        model, means = self.solve(), self.sx / self.n
+        found = [F.lit(float(self.sy / self.n)).alias("baseline")]
+        for b, effects, (index, _) in zip(model.blocks, model.effects, self._index):
+            mean = sum(means[index[level]] * e for level, e in zip(b.levels, effects) if level in index)
+            part = F.element_at(F.create_map(*[F.lit(x) for level, e in zip(b.levels, effects) for x in (level, float(e - mean))]), F.col(b.column))
+            found.append(part.alias(f"{b.column}_effect"))
+        return found + [(F.lit(slope) * (F.col(name).cast("double") - F.lit(float(mean)))).alias(f"{name}_effect")
+                        for name, slope, mean in zip(model.numeric, model.slopes, means[self._m:])]
+
+
 @dataclass(frozen=True)
 class LinearScoreModel:
     """Fitted least squares: intercept, per-level effects and numeric slopes."""

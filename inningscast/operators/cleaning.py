@@ -94,7 +94,7 @@ def test_rows(rows: DataFrame, last_train_year: int = config.LAST_TRAIN_YEAR) ->
     return rows.where(F.year("date") > last_train_year)
 
 
-def _norm(c):
+def team_key(c):
     """A team name without white space of any kind at its ends, in lower case."""
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
@@ -108,20 +108,20 @@ def normalize_team_names(df: DataFrame, teams_ref: DataFrame,
     reference becomes a map literal (no join); a larger one is joined.
     Output: mid, overs, bat_team, bowl_team, bat_fixed, bowl_fixed.
     """
-    names = (teams_ref.groupBy(_norm(F.col("team_name")).alias("key"))
+    names = (teams_ref.groupBy(team_key(F.col("team_name")).alias("key"))
              .agg(F.max("team_name").alias("team_name")))
     rows = bounded_collect(names, max_literal_rows)
     if rows is not None:
         lookup = literal_map([(r["key"], r["team_name"]) for r in rows])
-        bat = F.coalesce(F.element_at(lookup, _norm(F.col("bat_team"))), F.col("bat_team"))
-        bowl = F.coalesce(F.element_at(lookup, _norm(F.col("bowl_team"))), F.col("bowl_team"))
+        bat = F.coalesce(F.element_at(lookup, team_key(F.col("bat_team"))), F.col("bat_team"))
+        bowl = F.coalesce(F.element_at(lookup, team_key(F.col("bowl_team"))), F.col("bowl_team"))
         out = df.select("mid", "overs", bat.alias("new_bat"), bowl.alias("new_bowl"),
                         F.col("bat_team").alias("old_bat"), F.col("bowl_team").alias("old_bowl"))
     else:
         b = names.select(F.col("key").alias("bkey"), F.col("team_name").alias("bname"))
         o = names.select(F.col("key").alias("okey"), F.col("team_name").alias("oname"))
-        out = (df.join(b, _norm(df["bat_team"]) == b["bkey"], "left")
-               .join(o, _norm(df["bowl_team"]) == o["okey"], "left")
+        out = (df.join(b, team_key(df["bat_team"]) == b["bkey"], "left")
+               .join(o, team_key(df["bowl_team"]) == o["okey"], "left")
                .select("mid", "overs",
                        F.coalesce("bname", "bat_team").alias("new_bat"),
                        F.coalesce("oname", "bowl_team").alias("new_bowl"),
@@ -139,7 +139,7 @@ def unknown_team_report(df: DataFrame, teams=config.REGULAR_TEAMS) -> DataFrame:
     roles = roles_exploded(df, ["mid"]).where(~is_regular_team("team", teams))
     return (roles.groupBy("role", "team")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("mid").alias("matches"))
-            .withColumn("near_regular", F.element_at(near, _norm(F.col("team")))))
+            .withColumn("near_regular", F.element_at(near, team_key(F.col("team")))))
 
 
 def duplicate_rows_report(df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks on hand-entered forecast requests before they are scored."""
+"""Hand-entered forecast requests: checks before they are scored, and how their matches ended."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inningscast import config
-from inningscast.functions import is_regular_team
+from inningscast.functions import is_regular_team, parse_match_date
+from inningscast.operators.cleaning import team_key
+from inningscast.operators.live import delivery_runs
 
 # Columns that make up the state of play of a request.
 STATE_COLUMNS = ("match_date", "bat_team", "bowl_team", "overs", "runs", "wickets",
@@ -56,3 +58,22 @@ def repeated_requests(states: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.array_sort(F.collect_list("state_id")).alias("state_ids"))
     return groups.where(F.col("requests") >= 2).select("first_state_id", "requests", "state_ids")
+
+
+def settle(states: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The match that each request is about, and how its first innings ended.
+
+    ``deliveries`` has the latest version of every first-innings delivery. A
+    match fits a request with its day and both of its sides, whatever the case
+    and the white space around their names. Matches are reduced to one row for
+    each day and pair of sides before they meet the requests.
+    """
+    sides = [team_key(F.col(c)).alias(f"_{c}") for c in ("bat_team", "bowl_team")]
+    totals = deliveries.groupBy("mid").agg(F.sum(delivery_runs()).cast("bigint").alias("final_total"))
+    fits = (deliveries.select("mid", F.col("match_date").alias("_day"), *sides).distinct().join(totals, "mid")
+            .groupBy("_day", "_bat_team", "_bowl_team").agg(F.count("*").alias("candidates"), F.min(F.struct("mid", "final_total")).alias("match")))
+    one = F.when(F.col("candidates") == 1, F.col("match"))
+    return (states.select("state_id", parse_match_date("match_date").alias("_day"), *sides, F.col("actual").alias("typed_total"))
+            .join(fits, ["_day", "_bat_team", "_bowl_team"], "left")
+            .select("state_id", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"), one["mid"].alias("mid"),
+                    one["final_total"].alias("final_total"), "typed_total", (F.col("typed_total") == one["final_total"]).alias("agrees")))
