@@ -170,3 +170,27 @@ def label_consistency_check(df: DataFrame) -> DataFrame:
 def quarantine_matches(df: DataFrame, flagged: DataFrame) -> DataFrame:
     """Rows of matches that are not flagged (anti join on mid)."""
     return df.join(flagged.select("mid"), "mid", "left_anti")
+
+
+def training_table(df: DataFrame, teams=config.REGULAR_TEAMS, min_overs: float = config.MIN_OVERS,
+                   last_train_year: int = config.LAST_TRAIN_YEAR) -> tuple[DataFrame, DataFrame]:
+    """The model's training table from the raw archive, and the rows of matches in quarantine.
+
+    Copies of a row count once. Team names lose case and spacing variants, and
+    a missing date or total is taken from the match's other rows. A match with
+    two dates or totals, or with a total below its runs, goes to quarantine.
+    """
+    known = literal_map([(t.lower(), t) for t in teams])
+    rows = (df.select(*DELIVERY_COLUMNS).distinct().withColumn("date", parse_match_date("date"))
+            .withColumns({c: F.coalesce(F.element_at(known, team_key(F.col(c))), F.col(c)) for c in ("bat_team", "bowl_team")}))
+    match = rows.groupBy("mid").agg(*[f(c).alias(f"_{f.__name__}_{c}") for c in ("date", "total") for f in (F.min, F.max)], F.max("runs").alias("_runs"))
+    wrong = F.coalesce((F.col("_min_date") != F.col("_max_date")), F.lit(False)) | F.coalesce((F.col("_min_total") != F.col("_max_total")), F.lit(False)) \
+        | F.coalesce(F.col("_min_total") < F.col("_runs"), F.lit(False))
+    joined = rows.join(match.withColumn("_wrong", wrong), "mid")
+    filled = joined.where(~F.col("_wrong")).withColumns({"date": F.col("_min_date"), "total": F.col("_min_total")})
+    kept = model_rows(filled.where(clean_row_predicate(teams, min_overs)))
+    indicators = [(F.col(c) == t).cast("double") for c in ("bat_team", "bowl_team") for t in teams]
+    numbers = [F.col(c).cast("double") for c in ("overs", "runs", "wickets", "runs_last_5", "wickets_last_5")]
+    table = kept.select("mid", "date", F.when(F.year("date") <= last_train_year, "train").otherwise("test").alias("split"),
+                        F.array(*indicators, *numbers).alias("features"), "total")
+    return table, joined.where("_wrong").select(*DELIVERY_COLUMNS)

@@ -56,7 +56,7 @@ def innings_order(partition=("mid",)) -> Window:
 
 
 # Columns of a delivery that its state of play carries on, as far as they are there.
-IDENTITY = ("mid", "event_id", "match_date", "venue", "bat_team", "bowl_team", "batsman", "bowler")
+IDENTITY = ("mid", "event_id", "event_time", "match_date", "venue", "bat_team", "bowl_team", "batsman", "bowler")
 
 # Deliveries in one innings above which running totals are computed by the
 # range-partitioned method instead of one window task per innings. The laws
@@ -249,3 +249,20 @@ def player_form(deliveries: DataFrame) -> DataFrame:
         "mid", "role", "player", "match_date", before(F.lit(1)).alias("earlier_matches"),
         *[before(F.col(c)).alias(c) for c in ("balls", "runs", "wickets")],
     ).withColumn("run_rate", F.when(F.col("balls") > 0, 6.0 * F.col("runs") / F.col("balls")))
+
+
+def forecast_impact(forecasts: DataFrame) -> DataFrame:
+    """How far the forecast total moved on the deliveries of each batsman and bowler.
+
+    ``forecasts`` needs ``mid``, ``event_id``, ``event_time``, ``batsman``,
+    ``bowler`` and ``prediction``. A change is the difference from the match's
+    forecast just before, and counts in full for both players. The first
+    forecast of a match has none, and a missing name gets no credit.
+    """
+    before = F.lag("prediction").over(innings_order(("mid",)))
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(name).alias("player")) for role, name in (("bat", "batsman"), ("bowl", "bowler"))])
+    # The window comes first: in one step with the roles it would see each delivery twice.
+    changes = forecasts.where("prediction is not null").withColumn("change", F.col("prediction") - before).select("mid", "change", F.inline(roles))
+    return (changes.where("change is not null and player is not null").groupBy("role", "player")
+            .agg(F.count_distinct("mid").alias("matches"), F.count("*").alias("deliveries"), F.sum("change").alias("total_change"))
+            .withColumn("change_per_delivery", F.col("total_change") / F.col("deliveries")))

@@ -211,3 +211,16 @@ def context_features(spark: SparkSession, folder: str, out: str | None = None) -
 def remaining_runs_by_over(spark: SparkSession, folder: str) -> DataFrame:
     """Runs still to come after each whole over: the baseline a forecast has to beat."""
     return matches.remaining_runs_by_over(deliveries(spark, folder))
+
+
+def training_table_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the model's training table from the raw archive and write it.
+
+    Deliveries of matches with contradictory dates or totals are written to a
+    quarantine beside it.
+    """
+    out = out or job_dir(spark, "training_table")
+    table, quarantine = cleaning.training_table(deliveries(spark, folder))
+    table.write.partitionBy("split").parquet(posixpath.join(out, "table"))
+    quarantine.write.parquet(posixpath.join(out, "quarantine"))
+    return spark.read.parquet(posixpath.join(out, "table")).select("mid", "date", "split", "features", "total")

@@ -24,10 +24,10 @@ def _latest(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     return live.latest_versions(read_table(spark, folder, "ball_events"), columns)
 
 
-def _states(spark: SparkSession, folder: str) -> DataFrame:
+def _states(spark: SparkSession, folder: str, also: tuple[str, ...] = ()) -> DataFrame:
     """First-innings states, split over partitions if an innings is huge."""
     events = read_table(spark, folder, "ball_events")
-    return live.innings_states(live.latest_versions(events, [*PLACED, "match_date", "bat_team", "bowl_team"]), innings=1, split=live.needs_split(events))
+    return live.innings_states(live.latest_versions(events, [*PLACED, "match_date", "bat_team", "bowl_team", *also]), innings=1, split=live.needs_split(events))
 
 
 def live_innings_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,11 +107,22 @@ def live_score_forecast(spark: SparkSession, folder: str, root: str | None = Non
         "mid", "event_id", "overs", "runs", "wickets", "prediction", "score", "low", "high")
 
 
-def live_forecasts(spark: SparkSession, folder: str, model) -> DataFrame:
-    """The forecasts of ``live_score_forecast`` for the whole feed at once, with the ``final`` runs of each innings."""
+def live_forecasts(spark: SparkSession, folder: str, model, players: bool = False) -> DataFrame:
+    """The forecasts of ``live_score_forecast`` for the whole feed at once, with the ``final`` runs of each innings.
+
+    With ``players``, each has its ``event_time``, ``batsman`` and ``bowler`` too.
+    """
     from inningscast.streaming.feed import forecast_rows
     # Each state carries its innings' final runs, so no join is needed.
-    return forecast_rows(_states(spark, folder).withColumn("final", F.col("total")), model, keep=("final",))
+    names = ("batsman", "bowler") if players else ()
+    return forecast_rows(_states(spark, folder, names).withColumn("final", F.col("total")), model,
+                         keep=("final", *(("event_time", *names) if players else ())))
+
+
+def player_forecast_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate batsmen and bowlers by how far the forecast total moved on their deliveries."""
+    from inningscast.plans.modeling import fit_linear
+    return live.forecast_impact(live_forecasts(spark, folder, fit_linear(spark, folder)[0], players=True))
 
 
 def live_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
