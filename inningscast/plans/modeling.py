@@ -240,31 +240,16 @@ def player_model_eval(spark: SparkSession, folder: str, penalty: float = 1.0) ->
     seasons and ``penalty`` times the sum of squared coefficients added to its
     squared error. A null or unseen player adds nothing to a forecast.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+    from inningscast.models.crossed import fit_crossed
     from inningscast.models.evaluate import compare_models
-    from inningscast.models.trees import feature_frame
-    players = ["batsman", "bowler"]
-    train, test = modelling_split(spark, folder, keep=tuple(players))
+    players = ("batsman", "bowler")
+    train, test = modelling_split(spark, folder, keep=players)
     plain = fit_least_squares(train)
-    # Unknown players share the last index, which the encoder leaves out.
-    encode = Pipeline(stages=[
-        StringIndexer(inputCols=players, outputCols=["i_batsman", "i_bowler"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["i_batsman", "i_bowler"], outputCols=["v_batsman", "v_bowler"]),
-        VectorAssembler(inputCols=["features", "v_batsman", "v_bowler"], outputCol="inputs")]).fit(
-            feature_frame(train, keep=players))
-    rows = encode.transform(feature_frame(train, keep=players)).select("inputs", "label")
-    # Spark divides the penalty by the label's standard deviation.
-    spread = rows.agg(F.stddev("label")).first()[0] or 1.0
-    model = LinearRegression(featuresCol="inputs", labelCol="label", predictionCol="p_players", solver="l-bfgs",
-                             regParam=penalty * spread / max(plain.train_rows, 1), standardization=False,
-                             maxIter=1000, tol=1e-12).fit(rows)
-    states = feature_frame(test.withColumn("p_linear", plain.prediction()), keep=[*players, "p_linear"])
-    scored = model.transform(encode.transform(states))
-    sizes = F.create_map(F.lit("linear"), F.lit(len(config.feature_names())),
-                         F.lit("linear_players"), F.lit(model.numFeatures))
-    return (compare_models(scored, {"linear": "p_linear", "linear_players": "p_players"}, label="label")
+    model = fit_crossed(train, players, job_dir(spark, "player_effects"), penalty)
+    scored = model.score(test.withColumn("p_linear", plain.prediction()), "p_players")
+    inputs = len(config.feature_names())
+    sizes = F.create_map(F.lit("linear"), F.lit(inputs), F.lit("linear_players"), F.lit(inputs + model.levels))
+    return (compare_models(scored, {"linear": "p_linear", "linear_players": "p_players"})
             .select("model", F.element_at(sizes, F.col("model")).alias("features"),
                     F.col("rows").alias("test_rows"), "mae", "rmse", "r2"))
 

@@ -4,11 +4,13 @@ written here, and properties of the tree models."""
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from inningscast import config
 from inningscast.models.boosting import ensemble_prediction, fit_adaboost
+from inningscast.models.crossed import fit_crossed
 from inningscast.models.levels import fit_with_levels
 from inningscast.models.linear import fit_least_squares
 from inningscast.operators.encoding import one_hot_fixed
@@ -155,6 +157,29 @@ def test_player_model_matches_ridge(spark, sf001):
     assert row.rmse == pytest.approx(np.sqrt(np.mean(error ** 2)), rel=1e-5)
 
 
+@pytest.mark.parametrize("known", [True, False])
+def test_crossed_levels_match_ridge_with_gaps(spark, tmp_path, known):
+    rng = np.random.default_rng(4)
+    rows = [(config.REGULAR_TEAMS[i % 3], config.REGULAR_TEAMS[3 + i % 2], *map(float, rng.integers(0, 60, 5)),
+             f"a{i % 7 * (i % 5 > 0)}" if known and i % 11 else None, f"b{rng.integers(9)}" if known and i % 13 else None, float(rng.integers(90, 220)))
+            for i in range(160)]
+    names = ["bat_team", "bowl_team", *config.NUMERIC_FEATURES, "batsman", "bowler", "total"]
+    train = spark.createDataFrame(rows, ", ".join(f"{n} {'double' if n in (*config.NUMERIC_FEATURES, 'total') else 'string'}" for n in names))
+    model = fit_crossed(train, ("batsman", "bowler"), str(tmp_path / "fit"), penalty=0.5)
+    unseen = (*rows[0][:7], "new", None, 0.0)
+    found = [r.prediction for r in model.score(spark.createDataFrame([*rows, unseen], train.schema).coalesce(1).withColumn("i", F.monotonically_increasing_id())).orderBy("i").collect()]
+
+    table = pd.DataFrame([*rows, unseen], columns=names)
+    indicators = [table[c] == v for c in ("bat_team", "bowl_team") for v in config.REGULAR_TEAMS]
+    indicators += [table[c] == v for c in ("batsman", "bowler") for v in table[c][:-1].dropna().unique()]
+    x = np.c_[np.array(indicators, float).T, table[list(config.NUMERIC_FEATURES)]]
+    y, centre = table.total[:-1].to_numpy(), x[:-1].mean(0)
+    xc = x[:-1] - centre
+    beta = np.linalg.solve(xc.T @ xc + 0.5 * np.eye(x.shape[1]), xc.T @ (y - y.mean()))
+    assert model.levels == x.shape[1] - 21
+    assert np.allclose(found, y.mean() + (x - centre) @ beta, atol=1e-6)
+
+
 def numpy_adaboost(x, y, rounds):
     """AdaBoost.R2 with weighted least squares members, written plainly."""
     w = np.ones(len(y))
