@@ -10,7 +10,8 @@ occurs. Neighbouring strings share anchors, so few of them are sorted:
 2. If the whole stretch that an anchor stands for occurs again, all of it
    repeats.
 3. For the rest, at the edges of repeated passages, the suffixes are sorted
-   by the hash of their first bytes, and equal neighbours repeat.
+   by the hash of their first bytes. Equal neighbours repeat if a second hash,
+   of another base and other values for the bytes, is equal as well.
 
 All hashes are differences of prefix polynomials, so the hash of any
 stretch, however long, takes the same time.
@@ -31,21 +32,22 @@ from inningscast.llm.common import as_bytes, map_batches, stored
 ANCHOR_BYTES = 110
 # Documents are read in stretches of this many bytes that overlap by one string.
 STRETCH = 1 << 20
-BASE = 0x9E3779B97F4A7C15
+# One base for the hash that finds repeats, one for the hash that verifies them.
+BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 U = np.uint64
 
 
 @cache
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random values for bytes, and the powers of the base and of its inverse modulo 2**64."""
-    values = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+def _tables(which: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random values for bytes, and the powers of a base and of its inverse modulo 2**64."""
+    values = np.random.default_rng(5 + which).integers(1, 1 << 63, 256, np.uint64)
 
     def powers(base: int) -> np.ndarray:
         p = np.full(STRETCH + 1, base, U)
         p[0] = 1
         return np.multiply.accumulate(p)
 
-    return values, powers(BASE), powers(pow(BASE, -1, 1 << 64))
+    return values, powers(BASES[which]), powers(pow(BASES[which], -1, 1 << 64))
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -55,10 +57,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class Stretch:
-    """Prefix hashes of up to ``STRETCH`` bytes."""
+    """Prefix hashes of up to ``STRETCH`` bytes, by one of the two bases."""
 
-    def __init__(self, data: np.ndarray):
-        values, self.powers, inverse = _tables()
+    def __init__(self, data: np.ndarray, which: int = 0):
+        values, self.powers, inverse = _tables(which)
         self.sums = np.zeros(len(data) + 1, U)
         np.cumsum(values[data] * inverse[:len(data)], out=self.sums[1:])
 
@@ -87,7 +89,7 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     first = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
     last = np.r_[first[1:], count]
     place = (lowest[first] & U(STRETCH - 1)).astype(np.int64)
-    whole = _mix(s.hashes(first, last - 1 + length, first) + (place - first).astype(U) * U(BASE) + (last - first).astype(U))
+    whole = _mix(s.hashes(first, last - 1 + length, first) + (place - first).astype(U) * U(BASES[0]) + (last - first).astype(U))
     return first, last - first, h[place], whole
 
 
@@ -109,10 +111,12 @@ def without(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join(kept), runs
 
 
-def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
+def repeated_spans(rows: DataFrame, length: int, hash_bits: int = 64) -> DataFrame:
     """``row``, ``spans`` (start, end) of all strings of ``length`` bytes that occur again.
 
     ``rows`` holds ``row`` (a 64-bit key) and ``packed`` (the text's bytes, compressed).
+    Suffixes are sorted by ``hash_bits`` bits of the first hash. Fewer bits make
+    different strings meet more often, which the second hash has to tell apart.
     """
     def find(batches):
         unpack = zstandard.ZstdDecompressor()
@@ -137,7 +141,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     def suffixes(batches):
         unpack = zstandard.ZstdDecompressor()
         for b in batches:
-            out = {k: [] for k in ("suffix", "row", "start", "ask")}
+            out = {k: [] for k in ("suffix", "check", "row", "start", "ask")}
             for row, packed, look in zip(b["row"], b["packed"], b["look"]):
                 look = sorted((x["start"], x["n"], x["ask"]) for x in look)
                 for at, part in stretches(np.frombuffer(unpack.decompress(packed), np.uint8), length):
@@ -145,14 +149,14 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                     if mine:
                         starts = np.concatenate([np.arange(a, a + n) for a, n, _ in mine]) - at
                         ask = np.repeat([x[2] for x in mine], [x[1] for x in mine])
-                        values = Stretch(part).hashes(starts, starts + length, starts).view(np.int64)
-                        for k, v in zip(out, (values, np.full(len(starts), row), starts + at, ask)):
+                        values, other = (Stretch(part, i).hashes(starts, starts + length, starts) for i in (0, 1))
+                        for k, v in zip(out, ((values >> U(64 - hash_bits)).view(np.int64), (other >> U(32)).astype(np.uint32).view(np.int32), np.full(len(starts), row), starts + at, ask)):
                             out[k].append(v)
             yield _lists(out) | ({} if out["ask"] else {"ask": np.zeros(0, bool)})
 
     looks = known.where("look").groupBy("row").agg(F.collect_list(F.struct("start", "n", (~F.col("again")).alias("ask"))).alias("look"))
-    sorted_suffixes = map_batches(rows.join(looks, "row"), suffixes, "suffix long, row long, start int, ask boolean", batch_mb=1)
-    edges = (sorted_suffixes.withColumn("seen", F.count("*").over(Window.partitionBy("suffix"))).where("ask and seen > 1")
+    sorted_suffixes = map_batches(rows.join(looks, "row"), suffixes, "suffix long, check int, row long, start int, ask boolean", batch_mb=1)
+    edges = (sorted_suffixes.withColumn("seen", F.count("*").over(Window.partitionBy("suffix", "check"))).where("ask and seen > 1")
              .groupBy("row").agg(F.sort_array(F.collect_list("start")).alias("starts"))
              .select("row", F.transform("starts", lambda s: F.struct(s.alias("a"), (s + length).alias("b"))).alias("spans")))
     passages = known.where("again").groupBy("row").agg(
@@ -160,7 +164,8 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     return edges.union(passages).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 200) -> DataFrame:
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 200,
+                    hash_bits: int = 64) -> DataFrame:
     """What is left of every document when repeated strings are taken out.
 
     Texts are UTF-8 bytes, null counts as empty. Every byte covered by a
@@ -168,7 +173,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     another, is removed; overlaps count, and strings never cross documents.
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
     and ``kept`` (the remaining bytes). Repeated rows are documents of their own
-    and so repeat each other.
+    and so repeat each other. For ``hash_bits`` see ``repeated_spans``.
     """
     if length <= ANCHOR_BYTES:
         raise ValueError(f"length must be over {ANCHOR_BYTES}")
@@ -181,7 +186,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).cast("long").alias("doc_id"),
                         F.col(text_column).alias("text"))
     packed = map_batches(texts, pack, "row long, doc_id long, packed binary")
-    spans = repeated_spans(packed.select("row", "packed"), length)
+    spans = repeated_spans(packed.select("row", "packed"), length, hash_bits)
 
     def cut(batches):
         unpack = zstandard.ZstdDecompressor()

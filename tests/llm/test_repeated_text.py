@@ -32,10 +32,11 @@ def test_matches_brute_force(spark, prose):
     assert [got[i] for i in range(len(texts))] == brute_force(texts, 200)
 
 
-def test_many_edits(spark, prose):
+@pytest.mark.parametrize("hash_bits", [64, 3])
+def test_many_edits(spark, prose, hash_bits):
     base = prose(11, 400)
     texts = [base[:i * 37] + str(i) + base[i * 37 + i:] for i in range(25)]
-    got = {r.doc_id: bytes(r.kept) for r in without_repeats(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
+    got = {r.doc_id: bytes(r.kept) for r in without_repeats(spark.createDataFrame(list(enumerate(texts)), SCHEMA), hash_bits=hash_bits).collect()}
     assert [got[i] for i in range(25)] == [x[3] for x in brute_force(texts, 200)]
 
 
