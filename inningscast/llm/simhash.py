@@ -22,6 +22,8 @@ from inningscast.llm.common import as_bytes, components, map_batches, spanning_e
 
 # A chunk of shingle hashes whose bits are counted at once.
 CHUNK = 1 << 16
+# A key with more fingerprints than this is split, and each pair of its pieces is compared by itself.
+PIECE = 4096
 
 
 def fingerprint(text: str | None, shingle_words: int = 4, seed: int = 42) -> int:
@@ -74,20 +76,22 @@ class Ring:
         return good
 
 
-def near_links(fingerprints: DataFrame, max_bits: int, column: str = "fingerprint") -> DataFrame:
+def near_links(fingerprints: DataFrame, max_bits: int, column: str = "fingerprint", piece: int = PIECE) -> DataFrame:
     """Links ``a``, ``b`` that join all fingerprints within ``max_bits`` bits.
 
     Expects distinct fingerprints as signed longs. Every pair in reach is
     compared, but a task returns only as many links as hold its groups
-    together, never all pairs of a group.
+    together, never all pairs of a group. The fingerprints of a key that more
+    than ``piece`` share are dealt into pieces of about that size, and every
+    pair of pieces is a group of its own, so no task holds a whole large key.
     """
     ring = Ring(max_bits)
     keys = F.array(*[F.struct(F.lit(i).alias("part"), F.lit(start).alias("start"),
                               F.col(column).bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)).alias("key"))
                      for i, (start, mask) in enumerate(ring.keys)])
 
-    def links_of(part, start, key, value) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        run = np.cumsum(np.r_[True, (part[1:] != part[:-1]) | (key[1:] != key[:-1])])
+    def links_of(part, start, key, pair, value) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        run = np.cumsum(np.r_[True, (part[1:] != part[:-1]) | (key[1:] != key[:-1]) | (pair[1:] != pair[:-1])])
         left, right, held, here, shift = [], [], 0, np.arange(len(value)), 1
         while True:
             here = here[here + shift < len(value)]
@@ -108,10 +112,10 @@ def near_links(fingerprints: DataFrame, max_bits: int, column: str = "fingerprin
         rest = None
         for b in batches:
             new = [np.array(b["part"], np.int32), np.array(b["start"], np.int32), np.array(b["key"], np.int64),
-                   np.array(b["value"], np.int64).view(np.uint64)]
+                   np.array(b["pair"], np.int64), np.array(b["value"], np.int64).view(np.uint64)]
             rest = new if rest is None else [np.concatenate(x) for x in zip(rest, new)]
             # The last key may go on in the next batch.
-            same = (rest[0] == rest[0][-1]) & (rest[2] == rest[2][-1])
+            same = (rest[0] == rest[0][-1]) & (rest[2] == rest[2][-1]) & (rest[3] == rest[3][-1])
             cut = int(np.argmax(same))
             if cut:
                 for x, y in links_of(*(c[:cut] for c in rest)):
@@ -122,8 +126,14 @@ def near_links(fingerprints: DataFrame, max_bits: int, column: str = "fingerprin
                 yield {"a": x.view(np.int64), "b": y.view(np.int64)}
 
     spread = fingerprints.select(F.col(column).alias("value"), F.inline(keys))
+    large = stored(spread.groupBy("part", "key").count().where(F.col("count") > piece)
+                   .select("part", "key", F.ceil(F.col("count") / piece).cast("int").alias("pieces")), "large-keys")
+    own = F.pmod(F.xxhash64("value"), "pieces")
+    paired = F.when(F.col("pieces").isNull(), F.array(F.lit(0).cast("long"))).otherwise(
+        F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda other: F.least(own, other) * F.col("pieces") + F.greatest(own, other)))
+    grouped = spread.join(large, ["part", "key"], "left").select("part", "start", "key", "value", F.explode(paired).alias("pair"))
     parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = spread.repartition(parts, "part", "key").sortWithinPartitions("part", "key")
+    ordered = grouped.repartition(parts, "part", "key", "pair").sortWithinPartitions("part", "key", "pair")
     return map_batches(ordered, search, "a long, b long").distinct()
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from inningscast.llm.decontamination import leaked_items, without_leaks
 from inningscast.llm.line_dedup import drop_repeated_lines
-from inningscast.llm.simhash import Ring, fingerprint, near_duplicates
+from inningscast.llm.common import components
+from inningscast.llm.simhash import Ring, fingerprint, near_duplicates, near_links
 
 SCHEMA = "doc_id long, text string, fp string, _row int"  # the last two clash with names used inside
 
@@ -47,6 +48,20 @@ def test_near_duplicates_match_brute_force(spark, prose):
     assert [got[i] for i in range(len(texts))] == [(f"{p:016x}", g) for p, g in zip(prints, group)]
 
 
+@pytest.mark.parametrize("piece", [4096, 7])
+def test_links_of_a_large_key_are_all_found(spark, piece):
+    # 60 fingerprints that agree in most bits, most of them out of reach of each other.
+    rng = np.random.default_rng(8)
+    prints = sorted({(5 << 50) ^ sum(1 << int(x) for x in rng.choice(40, 5, replace=False)) for _ in range(60)})
+    group = list(range(len(prints)))
+    for _ in prints:
+        group = [min(g for p, g in zip(prints, group) if (p ^ q).bit_count() <= 4) for q in prints]
+    links = near_links(spark.createDataFrame([(p,) for p in prints], "fp long"), 4, "fp", piece=piece)
+    found = {r.node: r.component for r in components(links).collect()}
+    assert 1 < len(found) < len(prints)
+    assert [found.get(p, p) for p in prints] == [prints[g] for g in group]
+
+
 def test_leaks_are_found_whole_or_nearly(spark, prose):
     item, other = prose(21, 30), prose(22, 40)
     items = spark.createDataFrame([(1, item), (1, item), (2, other), (3, "too short"), (4, None), (None, None)], "item_id long, text string")
