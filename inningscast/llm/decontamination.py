@@ -18,13 +18,18 @@ from inningscast.llm.common import stored
 
 # Anything that is neither a letter nor a digit parts words.
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+# Scripts written without spaces; each of their letters is a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 # Sketches of up to this many hashes (16 bytes each) are sent to all tasks.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
 def shingled(df: DataFrame, text_column: str, words: int, columns: list[str], as_text: bool) -> DataFrame:
     """One row per run of ``words`` words, as text or as a 64-bit hash, repeats included."""
-    split = F.array_remove(F.split(F.lower(F.col(text_column)), BETWEEN_WORDS), "")
+    text = F.lower(F.col(text_column))
+    # Texts of single-byte characters have no such letters and are not searched for them.
+    apart = F.when(F.octet_length(text) > F.length(text), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    split = F.array_remove(F.split(apart, BETWEEN_WORDS), "")
     starts = df.select(*columns, split.alias("_words")).where(F.size("_words") >= words).select(
         *columns, "_words", F.explode(F.sequence(F.lit(0), F.size("_words") - words)).alias("_at"))
     run = [F.get("_words", F.col("_at") + i) for i in range(words)]
@@ -42,7 +47,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     """``doc_id``, ``item_id``, ``n_shingles``, ``n_found``, ``containment`` of every leak.
 
     A leak is a document that contains at least ``threshold`` of the distinct
-    ``words``-word shingles of an item; case and punctuation do not count.
+    ``words``-word shingles of an item; case and punctuation do not count, and
+    in scripts without spaces every letter is a word.
     Items with fewer words cannot be told from ordinary text and match
     nothing, nor do null texts. Repeated items count once; of different texts
     under one item id, the best match is given. Rows with one document id

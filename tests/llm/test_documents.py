@@ -72,6 +72,13 @@ def test_leaks_are_found_whole_or_nearly(spark, prose):
     assert {r.doc_id for r in without_leaks(docs, items).collect()} == {2, 3, 4, None}
 
 
+def test_leaks_in_scripts_without_spaces(spark):
+    item = "小明有七个苹果他又买了三个请问他现在一共有几个苹果"
+    items = spark.createDataFrame([(1, item), (2, "ひらがなとカタカナでかいたみじかいもんだいです")], "item_id long, text string")
+    texts = [f"今天的作业是{item}明天交", item[:8] + "别的内容都不一样", "Cafés и слова между ними", f"numéro 5: {item[:12]}，{item[12:]}"]
+    assert sorted((r.doc_id, r.item_id) for r in leaked_items(table(spark, texts), items).collect()) == [(0, 1), (3, 1)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
