@@ -9,7 +9,6 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,6 @@ from inningscast.functions import is_regular_team
 from inningscast.models import trees
 from inningscast.models.boosting import ensemble_prediction, fit_adaboost, load_members, save_members
 from inningscast.models.linear import LinearScoreModel, fit_least_squares
-from inningscast.operators.encoding import assemble_features
 
 KINDS = ("adaboost", "decision_tree", "linear", "random_forest")
 
@@ -33,7 +31,7 @@ def scorable(teams=config.REGULAR_TEAMS) -> Column:
 
 @dataclass(frozen=True)
 class Regressor:
-    """``fitted`` is a LinearScoreModel, the members of an ensemble, or a tree model of ``pyspark.ml``."""
+    """``fitted`` is a LinearScoreModel, the members of an ensemble, or a ``TreeModel``."""
 
     kind: str
     fitted: object
@@ -46,9 +44,7 @@ class Regressor:
             return rows.withColumn(column, F.when(scorable(), ensemble_prediction(self.fitted)))
         numbers = {c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in config.NUMERIC_FEATURES}
         inputs = rows.select(F.struct("*").alias("_row"), scorable().alias("_ok"), "bat_team", "bowl_team", *[v.alias(c) for c, v in numbers.items()])
-        model = self.fitted.copy().setFeaturesCol("_features").setPredictionCol("_prediction")
-        return (model.transform(assemble_features(inputs, output="_features"))
-                .select("_row.*", F.when(F.col("_ok"), F.col("_prediction")).alias(column)))
+        return self.fitted.setPredictionCol("_prediction").transform(inputs).select("_row.*", F.when(F.col("_ok"), F.col("_prediction")).alias(column))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the regressor in a new folder that any scoring job can load."""
@@ -58,7 +54,7 @@ class Regressor:
         elif self.kind == "adaboost":
             save_members(spark, self.fitted, model)
         else:
-            self.fitted.write().save(model)
+            self.fitted.save(spark, model)
         spark.createDataFrame([(self.kind,)], "kind string").coalesce(1).write.json(posixpath.join(path, "kind"))
 
     @classmethod
@@ -69,8 +65,7 @@ class Regressor:
             return cls(kind, LinearScoreModel.load(spark, model))
         if kind == "adaboost":
             return cls(kind, load_members(spark, model))
-        reader = DecisionTreeRegressionModel if kind == "decision_tree" else RandomForestRegressionModel
-        return cls(kind, reader.load(model))
+        return cls(kind, trees.TreeModel.load(spark, model))
 
 
 def fit_regressor(kind: str, train: DataFrame) -> Regressor:

@@ -386,7 +386,7 @@ def forest_feature_importance(spark: SparkSession, folder: str, num_trees: int |
         model = trees.fit_forest(train, num_trees, max_depth)
     finally:
         train.unpersist()
-    imp = model.featureImportances.toArray()
+    imp = model.featureImportances
     rows = [(i, name, float(imp[i])) for i, name in enumerate(config.feature_names())]
     ranked = sorted(rows, key=lambda r: (-r[2], r[0]))
     rank = {r[0]: k + 1 for k, r in enumerate(ranked)}
