@@ -1,13 +1,13 @@
 """AdaBoost.R2 (Drucker, 1997) with weighted least-squares members.
 
-The training rows are packed once into blocks, matrices of some thousand rows
-that are kept in memory. A round is two passes over them: one for the weighted
-sums that the fit needs, one for the largest absolute error and the weighted
-mean loss. Both are a few matrix products per block. A row's weight follows
-from the members so far, so it is never stored: no state is handed from round
-to round, and a lost executor costs its blocks, not the rounds before. Tasks'
-sums are added up by Spark; the driver sees one matrix of a few hundred
-numbers and the members' coefficients.
+The training rows are packed once into blocks of some thousand rows that are
+kept in memory: a byte per team, and the numbers. A round is two passes over
+them: one for the weighted sums that the fit needs, one for the largest absolute
+error and the weighted mean loss. Both are a few matrix products per block.
+Every ten rounds the rows' weights are kept with them, so that a pass only
+evaluates the members since then, however many there are. Tasks' sums are added
+up by Spark; the driver sees one matrix of a few hundred numbers and the
+members' coefficients.
 
 Members are fitted on weights rather than on weighted resamples, so the
 result is deterministic.
@@ -37,6 +37,8 @@ from inningscast.session import spread
 
 # Residuals below this fraction of the label scale count as an exact fit.
 EXACT_FIT_TOLERANCE = 1e-9
+# After so many rounds, the weights are stored with the rows.
+ROUNDS_UNTIL_STORED = 10
 
 
 @dataclass(frozen=True)
@@ -48,30 +50,51 @@ class Member:
 
 
 def packed_rows(train: DataFrame, numeric, label: str) -> DataFrame:
-    """The design as matrix blocks: one, the free team levels, the numeric inputs and the label."""
-    blocks = team_blocks()
-    codes = [F.array_position(F.array(*map(F.lit, b.free_levels)), F.col(b.column)).alias(f"_code{i}") for i, b in enumerate(blocks)]
+    """Blocks of rows: the places of their teams among the free levels, the numeric inputs with the label, and the logarithms of their weights."""
+    codes = [F.coalesce(F.array_position(F.array(*map(F.lit, b.free_levels)), F.col(b.column)), F.lit(0)).alias(f"_code{i}") for i, b in enumerate(team_blocks())]
     numbers = [F.col(c).cast("double").alias(f"_number{i}") for i, c in enumerate([*numeric, label])]
 
+    n_codes, n_numbers = len(codes), len(numbers)
+
     def pack(batches):
         for batch in batches:
-            n = batch.num_rows
-            columns = [np.ones(n)]
-            for i, b in enumerate(blocks):
-                code = batch[f"_code{i}"].to_numpy()
-                columns += [code == k + 1 for k in range(len(b.free_levels))]
-            columns += [batch[f"_number{i}"].to_numpy() for i in range(len(numeric) + 1)]
-            yield pa.RecordBatch.from_arrays([pa.array([np.stack(columns, 1).astype(float).tobytes()], pa.binary())], names=["rows"])
+            teams = np.stack([batch[f"_code{i}"].to_numpy() for i in range(n_codes)]).astype(np.uint8)
+            values = np.stack([batch[f"_number{i}"].to_numpy() for i in range(n_numbers)])
+            yield block(teams.tobytes(), values.tobytes(), bytes(8 * batch.num_rows))
+
+    return spread(train.select(*codes, *numbers)).mapInArrow(pack, BLOCK)
+
+
+BLOCK = "teams binary, numbers binary, weights binary"
+
 
-    return spread(train.select(*codes, *numbers)).mapInArrow(pack, "rows binary")
+def block(*parts: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in parts], names=["teams", "numbers", "weights"])
 
 
-def summed(packed: DataFrame, width: int, function: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def design(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block as a matrix (one, the free team levels, the numeric inputs and the label), and the logarithms of the weights."""
+    logs, levels = np.frombuffer(batch["weights"][i].as_buffer()), [len(b.free_levels) for b in team_blocks()]
+    teams = np.frombuffer(batch["teams"][i].as_buffer(), np.uint8).reshape(len(levels), -1)
+    numbers = np.frombuffer(batch["numbers"][i].as_buffer()).reshape(-1, len(logs))
+    rows = np.zeros((len(logs), 1 + sum(levels) + len(numbers)))
+    rows[:, 0], rows[:, 1 + sum(levels):] = 1, numbers.T
+    for code, start in zip(teams, np.cumsum([0, *levels])):
+        there = np.flatnonzero(code)
+        rows[there, start + code[there]] = 1
+    return rows, logs
+
+
+def summed(packed: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The sum and the maximum, over all blocks, of each number that ``function`` returns for one."""
     def run(batches):
-        found = [function(np.frombuffer(rows.as_buffer()).reshape(-1, width)) for batch in batches for rows in batch["rows"]]
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(found[0]))), pa.array(np.sum(found, 0)), pa.array(np.max(found, 0))], names=["i", "total", "most"])
+        total = most = None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                found = function(*design(batch, i))
+                total, most = (found, found) if total is None else (total + found, np.maximum(most, found))
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total))), pa.array(total), pa.array(most)], names=["i", "total", "most"])
 
     rows = packed.mapInArrow(run, "i long, total double, most double").groupBy("i").agg(F.sum("total"), F.max("most")).collect()
     _, total, most = map(np.array, zip(*sorted(rows))) if rows else (np.zeros(0),) * 3
@@ -89,19 +112,24 @@ def fit_adaboost(train: DataFrame, max_rounds: int = 100, label: str = config.LA
     width = sum(len(b.free_levels) for b in blocks) + len(numeric) + 2
     packed = packed_rows(train, numeric, label).persist(StorageLevel.MEMORY_AND_DISK)
     members: list[Member] = []
-    # Per member: what turns a row into its error, the largest error, and the log of beta.
+    # Per member since the weights were stored: what turns a row into its error, the largest error, and the log of beta.
     misses, largest, betas = np.zeros((width, 0)), np.zeros(0), np.zeros(0)
     shift = 0.0  # keeps the mean weight near one
 
-    def weights(rows: np.ndarray) -> np.ndarray:
-        return np.exp((1 - np.abs(rows @ misses) / largest) @ betas - shift)
+    def log_weights(rows: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        return logs + (1 - np.abs(rows @ misses) / largest) @ betas - shift
 
-    def products(rows: np.ndarray) -> np.ndarray:
-        return np.r_[((rows * weights(rows)[:, None]).T @ rows).ravel(), len(rows)]
+    def products(rows: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        return np.r_[((rows * np.exp(log_weights(rows, logs))[:, None]).T @ rows).ravel(), len(rows)]
+
+    def with_weights(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield block(batch["teams"][i].as_py(), batch["numbers"][i].as_py(), log_weights(*design(batch, i)).tobytes())
 
     try:
         while len(members) < max_rounds:
-            sums, _ = summed(packed, width, products)
+            sums, _ = summed(packed, products)
             if not len(sums):
                 raise ValueError("no training rows")
             moments = sums[:-1].reshape(width, width)
@@ -111,11 +139,11 @@ def fit_adaboost(train: DataFrame, max_rounds: int = 100, label: str = config.LA
             miss = -np.array([model.intercept, *(e for b, effects in zip(blocks, model.effects) for e in effects[len(b.levels) - len(b.free_levels):]),
                               *model.slopes, -1.0])
 
-            def errors(rows: np.ndarray) -> np.ndarray:
-                error, w = np.abs(rows @ miss), weights(rows)
+            def errors(rows: np.ndarray, logs: np.ndarray) -> np.ndarray:
+                error, w = np.abs(rows @ miss), np.exp(log_weights(rows, logs))
                 return np.array([error.max(), w @ error, w.sum(), np.abs(rows[:, -1]).max()])
 
-            (_, weighted, weight, _), (most, _, _, scale) = summed(packed, width, errors)
+            (_, weighted, weight, _), (most, _, _, scale) = summed(packed, errors)
             # An exact fit leaves only round-off in the residuals.
             if most <= EXACT_FIT_TOLERANCE * scale:
                 members.append(Member(len(members) + 1, 0.0, 1.0, model))
@@ -130,6 +158,11 @@ def fit_adaboost(train: DataFrame, max_rounds: int = 100, label: str = config.LA
             misses, largest, betas = np.c_[misses, miss], np.r_[largest, most], np.r_[betas, beta]
             # The next weights are at least beta times these and at most as large.
             shift += math.log(weight / equations.rows) + beta / 2
+            if len(betas) == ROUNDS_UNTIL_STORED:
+                before, packed = packed, packed.mapInArrow(with_weights, BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
+                packed.count()
+                before.unpersist()
+                misses, largest, betas, shift = np.zeros((width, 0)), np.zeros(0), np.zeros(0), 0.0
     finally:
         packed.unpersist()
     return members

@@ -1,9 +1,10 @@
-"""Trees on rows that are split among tasks."""
+"""Trees and boosting on rows that are split among tasks."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from inningscast.models import trees
+from inningscast.models import boosting, trees
 from inningscast.plans.inputs import modelling_split
 
 
@@ -18,3 +19,12 @@ def test_branches_grown_apart_make_the_same_tree(spark, sf001, monkeypatch):
     assert found[0] == pytest.approx(found[1], rel=1e-9)
     # Most nodes stay in a table.
     assert len(model.trees[0]) < model.numNodes / 10
+
+
+def test_stored_weights_give_the_same_members(spark, sf001, monkeypatch):
+    train, _ = modelling_split(spark, sf001)
+    found = []
+    for rounds in (100, 2):
+        monkeypatch.setattr(boosting, "ROUNDS_UNTIL_STORED", rounds)
+        found.append([(m.avg_loss, m.member_weight) for m in boosting.fit_adaboost(train, 7)])
+    assert len(found[0]) == 7 and np.allclose(*found, rtol=1e-9)
