@@ -142,9 +142,18 @@ def unknown_team_report(df: DataFrame, teams=config.REGULAR_TEAMS) -> DataFrame:
             .withColumn("near_regular", F.element_at(near, team_key(F.col("team")))))
 
 
+# Into so many parts the rows of one file split are dealt out to be compared.
+PARTS_OF_A_SPLIT = 16
+
+
 def duplicate_rows_report(df: DataFrame) -> DataFrame:
-    """Matches carrying exact repeated rows and how many extra copies each has."""
-    copies = df.groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Matches carrying exact repeated rows and how many extra copies each has.
+
+    Rows are dealt out before they are compared. A part of a well packed file
+    holds many millions of rows, and one task would keep all of them as keys.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, PARTS_OF_A_SPLIT * df.rdd.getNumPartitions())
+    copies = df.repartition(parts, "mid", "overs", "runs", "batsman").groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_match = copies.groupBy("mid").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return (per_match.withColumn("extra_copies", F.col("rows") - F.col("distinct_rows"))
