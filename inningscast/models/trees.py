@@ -46,6 +46,12 @@ BLOCK_ROWS = 1 << 16
 TASK_ROWS = 1 << 22
 # Nodes whose splits are chosen together.
 NODES_TOGETHER = 64
+# Steps from the root in which all rows are asked together; their nodes are numbered up to 62.
+STEPS_TOGETHER = 5
+# Inputs with few bins are added up together if they have at most so many pairs of bins.
+BINS_TOGETHER = 256
+# Labels that are whole numbers up to this one are added up together with the number of rows.
+LARGEST_TOGETHER = 1 << 12
 
 TEAMS = ("bat_team", "bowl_team")
 INPUTS = len(TEAMS) + len(config.NUMERIC_FEATURES)
@@ -109,12 +115,42 @@ def binned(batch: pa.RecordBatch, cuts: list[np.ndarray]) -> np.ndarray:
     return np.stack([*inputs[:len(TEAMS)], *[np.searchsorted(c, x) for c, x in zip(cuts, inputs[len(TEAMS):])]], 1).astype(np.uint8)
 
 
-def reached(nodes: np.ndarray, bins: np.ndarray, steps: int) -> np.ndarray:
-    """The node that each row reaches from the first one in so many steps."""
-    column, start, width, child = (np.ascontiguousarray(nodes[c]) for c in ("column", "start", "width", "child"))
-    flat, first, at = bins.ravel(), np.arange(len(bins)) * INPUTS, np.zeros(len(bins), np.int64)
-    for _ in range(steps):
-        at = child.take(at) + ((flat.take(first + column.take(at)) - start.take(at)) < width.take(at))
+def reached(nodes: np.ndarray, columns: np.ndarray, steps: int) -> np.ndarray:
+    """The node that each row reaches from the first one in so many steps.
+
+    ``columns`` has the bins of one input after the other. Near the root, a
+    node's question is put to all rows at once, which takes less time than
+    looking up the node and the input of every row.
+    """
+    n, top = columns.shape[1], min(steps, STEPS_TOGETHER)
+    here, at = {0: np.ones(n, bool)}, np.zeros(n, np.uint8)
+    for _ in range(top):
+        below = {}
+        for node, rows in here.items():
+            column, start, width, _, child = nodes[node].item()[:5]
+            if child == node or not width:
+                below[child] = rows
+                continue
+            second = columns[column] - np.uint8(start) < np.uint8(width)
+            second &= rows
+            below[child], below[child + 1] = rows ^ second, second
+        here = below
+    for node, rows in here.items():
+        at += rows.view(np.uint8) * np.uint8(node)
+    at = at.astype(np.int64)
+    if steps > top:
+        question = nodes["start"] | nodes["width"].astype(np.int64) << 8 | nodes["column"].astype(np.int64) * n << 16 | nodes["child"].astype(np.int64) << 40
+        flat, row, asked, place = columns.ravel(), np.arange(n), np.empty(n, np.int64), np.empty(n, np.uint8)
+        for _ in range(steps - top):
+            np.take(question, at, out=asked, mode="clip")
+            np.right_shift(asked, 16, out=at)
+            at &= (1 << 24) - 1
+            at += row
+            np.take(flat, at, out=place, mode="clip")
+            place -= asked.astype(np.uint8)
+            np.right_shift(asked, 40, out=at)
+            asked >>= 8
+            at += place < asked.astype(np.uint8)
     return at
 
 
@@ -262,8 +298,9 @@ class TreeModel:
         def start(batches):
             for b in batches:
                 bins, value, at = binned(b, cuts), np.zeros(b.num_rows), None
+                by_column = np.ascontiguousarray(bins.T)
                 for nodes in trees:
-                    at = reached(nodes, bins, int(nodes["depth"].max()))
+                    at = reached(nodes, by_column, int(nodes["depth"].max()))
                     value += nodes["total"][at] / nodes["rows"][at] / len(trees)
                 columns = [b["_row"], pa.array(value)]
                 if apart:
@@ -288,7 +325,7 @@ class TreeModel:
                         low += 1
                     if held == key and low < high:
                         bins = np.frombuffer(b"".join(b["_bins"].slice(low, high - low).to_pylist()), np.uint8).reshape(-1, INPUTS)
-                        last = reached(nodes, bins, int(nodes["depth"].max()))
+                        last = reached(nodes, np.ascontiguousarray(bins.T), int(nodes["depth"].max()))
                         value[low:high] = nodes["total"][last] / nodes["rows"][last]
                 scored = pa.RecordBatch.from_arrays([b["_row"], pa.array(value)], names=["_row", "_value"])
                 yield scored.filter(b["_nodes"].is_null())
@@ -318,12 +355,12 @@ BRANCH = "at int, depth int, size long, gains array<double>, nodes binary"
 
 
 def packed_rows(train: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
-    """Blocks of binned rows and their labels, each with a number of its own."""
+    """Blocks of binned rows, one input after the other, and their labels, each with a number of its own."""
     def pack(batches):
         number, bins, labels = TaskContext.get().partitionId() << 32, [], []
 
         def block():
-            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([np.concatenate(bins).tobytes()], pa.binary()),
+            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([np.concatenate(bins).T.tobytes()], pa.binary()),
                                                pa.array([np.concatenate(labels).tobytes()], pa.binary())], names=["block", "bins", "label"])
         for b in batches:
             bins.append(binned(b, cuts))
@@ -339,48 +376,81 @@ def packed_rows(train: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
 
 def unpacked(batch: pa.RecordBatch):
     for number, bins, label in zip(batch["block"].to_pylist(), batch["bins"], batch["label"]):
-        yield number, np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, INPUTS), np.frombuffer(label.as_buffer())
+        yield number, np.frombuffer(bins.as_buffer(), np.uint8).reshape(INPUTS, -1), np.frombuffer(label.as_buffer())
 
 
 # How often a row is drawn, for each of 65,536 equally likely cases: a Poisson variable of mean one.
 DRAWS = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 9)])), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
 
+def drawn_rows(seed: list[int], n_rows: int) -> np.ndarray:
+    """How often a tree draws each row of a block."""
+    cases = np.random.default_rng(seed).bit_generator.random_raw(-(-n_rows // 4)).astype("<u8", copy=False).view("<u2")[:n_rows]
+    return DRAWS.take(cases)
+
+
+def paired_inputs(sizes: list[int]) -> list[tuple[int, int | None]]:
+    """All inputs, those with few bins in pairs."""
+    found, order = [], sorted(range(len(sizes)), key=lambda i: sizes[i])
+    while order:
+        first = order.pop(0)
+        found.append((first, order.pop(0) if order and sizes[first] * sizes[order[0]] <= BINS_TOGETHER else None))
+    return found
+
+
+def add_sums(sums: list[np.ndarray], together: list[tuple[int, int | None]], at: np.ndarray, keys: list[np.ndarray], label: np.ndarray,
+             whole: bool, weight: np.ndarray | None) -> None:
+    """Add a block's rows and labels to ``sums``, which has both per node and bin for each input.
+
+    If all labels are ``whole`` numbers, one sum holds the rows in its upper
+    bits and the labels in its lower ones, and no digit of either is lost.
+    """
+    shift = 2.0 ** 32
+    whole = whole and len(label) * int(DRAWS[-1]) * LARGEST_TOGETHER < shift and len(label) * int(DRAWS[-1]) < 1 << 20
+    values = [label + shift] if whole else [None, label]
+    if weight is not None:
+        weight = weight.astype(float)
+        values = [weight if v is None else weight * v for v in values]
+    for (i, j), key in zip(together, keys):
+        shape = (sums[i].shape[1], sums[i].shape[2], 1 if j is None else sums[j].shape[2])
+        cell = at * (shape[1] * shape[2]) + key
+        found = [np.bincount(cell, v, shape[0] * shape[1] * shape[2]).reshape(shape) for v in values]
+        if whole:
+            rows = np.floor(found[0] / shift)
+            found = [rows, found[0] - rows * shift]
+        for k, f in enumerate(found):
+            sums[i][k] += f.sum(2)
+            if j is not None:
+                sums[j][k] += f.sum(1)
+
+
 def level_splits(packed: DataFrame, n_tasks: int, trees: list[np.ndarray], open_nodes: list[np.ndarray], sizes: list[int],
                  seed: int | None) -> list[np.ndarray]:
     """The best split of every open node. With a ``seed``, each tree draws its own rows."""
     spark = packed.sparkSession
     groups = min(len(trees), -(-2 * spark.sparkContext.defaultParallelism // n_tasks))
+    together = paired_inputs(sizes)
 
     def add_up(batches):
         dealt = {}
         for b in batches:
-            for group, block in zip(b["group"].to_pylist(), unpacked(b)):
-                dealt.setdefault(group, []).append(block)
+            for group, (number, columns, label) in zip(b["group"].to_pylist(), unpacked(b)):
+                keys = [columns[i] if j is None else columns[i] * np.uint8(sizes[j]) + columns[j] for i, j in together]
+                whole = bool(((label >= 0) & (label <= LARGEST_TOGETHER) & (label == np.floor(label))).all())
+                dealt.setdefault(group, []).append((number, columns, keys, label, whole))
         for tree, blocks in [(t, blocks) for group, blocks in dealt.items() for t in range(group, len(trees), groups)]:
             nodes, here = trees[tree], open_nodes[tree]
             if not len(here):
                 continue
             slot = np.full(len(nodes), len(here))
             slot[here] = np.arange(len(here))
-            sums = [np.zeros((2, (len(here) + 1) * size)) for size in sizes]
-            # Few rows at a time stay in the processor's cache; many nodes need more rows to pay off.
-            step, depth = (1 << 13 if len(here) <= 32 else BLOCK_ROWS), int(nodes["depth"].max())
-            for number, bins, label in blocks:
-                weight = None if seed is None else DRAWS.take(np.random.default_rng([seed, tree, number]).integers(0, 1 << 16, len(label), np.uint16))
-                for i in range(0, len(label), step):
-                    some, weighted, drawn = bins[i:i + step], label[i:i + step], None
-                    if weight is not None:
-                        drawn = weight[i:i + step].astype(float)
-                        weighted = drawn * weighted
-                    at = slot[reached(nodes, some, depth)]
-                    for column, size in enumerate(sizes):
-                        key = at * size + some[:, column]
-                        sums[column][0] += np.bincount(key, drawn, len(sums[column][0]))
-                        sums[column][1] += np.bincount(key, weighted, len(sums[column][0]))
+            sums, depth = [np.zeros((2, len(here) + 1, size)) for size in sizes], int(nodes["depth"].max())
+            for number, columns, keys, label, whole in blocks:
+                weight = drawn_rows([seed, tree, number], len(label)) if seed is not None else None
+                add_sums(sums, together, slot[reached(nodes, columns, depth)], keys, label, whole, weight)
             for low in range(0, len(here), NODES_TOGETHER):
                 high = min(len(here), low + NODES_TOGETHER)
-                part = np.concatenate([s[:, low * size:high * size].ravel() for s, size in zip(sums, sizes)])
+                part = np.concatenate([s[:, low:high].ravel() for s in sums])
                 yield pa.RecordBatch.from_arrays([pa.array([tree], pa.int32()), pa.array([low], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["tree", "low", "sums"])
 
     def choose(key, table):
@@ -428,8 +498,8 @@ def _fit(train: DataFrame, num_trees: int, max_depth: int, max_bins: int, seed:
 
         def deal(batches):
             for b in batches:
-                for _, bins, label in unpacked(b):
-                    at = reached(top, bins, int(top["depth"].max()))
+                for _, columns, label in unpacked(b):
+                    at, bins = reached(top, columns, int(top["depth"].max())), np.ascontiguousarray(columns.T)
                     order = np.argsort(at, kind="stable")
                     order = order[apart[at[order]]]
                     nodes, starts = np.unique(at[order], return_index=True)

@@ -28,3 +28,27 @@ def test_stored_weights_give_the_same_members(spark, sf001, monkeypatch):
         monkeypatch.setattr(boosting, "ROUNDS_UNTIL_STORED", rounds)
         found.append([(m.avg_loss, m.member_weight) for m in boosting.fit_adaboost(train, 7)])
     assert len(found[0]) == 7 and np.allclose(*found, rtol=1e-9)
+
+
+@pytest.mark.parametrize("step", [1.0, 0.3])
+def test_sums_per_node_and_bin_are_those_of_single_rows(step):
+    rng, sizes = np.random.default_rng(4), [9, 9, 40, 64, 11, 30, 7]
+    columns = np.stack([rng.integers(0, size, 3000) for size in sizes]).astype(np.uint8)
+    label = rng.integers(0, 300, 3000) * step
+    nodes = trees.grow_branch(np.ascontiguousarray(columns.T), label, 8)
+    at = np.zeros(3000, int)
+    for steps in range(9):
+        assert (trees.reached(nodes, columns, steps) == at).all()
+        node = nodes[at]
+        at = node["child"] + (columns[node["column"], np.arange(3000)] - node["start"] < node["width"])
+    weight, together = trees.drawn_rows([1, 2, 3], 3000), trees.paired_inputs(sizes)
+    # Fewer sums than inputs, and no input left out.
+    assert len(together) < len(sizes) and sorted(i for pair in together for i in pair if i is not None) == list(range(len(sizes)))
+    keys = [columns[i] if j is None else columns[i] * np.uint8(sizes[j]) + columns[j] for i, j in together]
+    sums, slot = [np.zeros((2, 5, size)) for size in sizes], at % 5
+    trees.add_sums(sums, together, slot, keys, label, step == 1, weight)
+    for found, column in zip(sums, columns):
+        plain = np.zeros_like(found)
+        np.add.at(plain[0], (slot, column), weight)
+        np.add.at(plain[1], (slot, column), weight * label)
+        assert np.allclose(found, plain, rtol=1e-12)
