@@ -64,3 +64,12 @@ def test_a_file_without_line_breaks_in_quotes_is_split(spark, tmp_path):
         assert sorted(map(tuple, rows.collect())) == [(i, f'Ground, "the" {i}', i) for i in range(5000)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_whole_numbers_are_read_however_they_end(spark, tmp_path):
+    path = tmp_path / "rows.csv"
+    written = ["79", "79.0", "79.", "79.000", "-3.0", " 8.0 ", "7.50", "1.0.0", ".0", "1e.0", "3000000000.0"]
+    path.write_text("mid,runs\n" + "".join(f"{i}.0,{text}\n" for i, text in enumerate(written)))
+    got = read_csv(spark, str(path), [("mid", "bigint"), ("runs", "int")], quarantine=str(tmp_path / "bad"))
+    assert sorted(map(tuple, got.collect())) == [(0, 79), (1, 79), (2, 79), (3, 79), (4, -3), (5, 8)]
+    assert sorted(r.runs for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == sorted(written[6:])
