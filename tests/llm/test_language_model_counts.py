@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from inningscast.llm.language_model import fit_language_model, score_texts
+from inningscast.llm.language_model import fit_language_model, pack_texts, score_texts
 
 
 def test_counts_and_base_score(spark, prose):
@@ -29,3 +29,15 @@ def test_counts_and_base_score(spark, prose):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i % 3 == 1, len(mine), sum(count[t] > 0 for t in mine), n)
         assert r.base_score == pytest.approx(sum(math.log10((count[t] + 1) / (n + v + 1)) for t in mine), rel=1e-9)
         assert r.score < 0
+
+
+def test_texts_taken_apart_once_give_the_same_scores(spark, prose):
+    texts = [prose(i // 2, 40) for i in range(30)] + [None, "", "words that nobody learned"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    held_out = F.col("doc_id") % 4 == 2
+    apart = fit_language_model(docs.where(~held_out), sweeps=2, burn_in=1)
+    together = pack_texts(docs, held_out)
+    scores = [{r.doc_id: tuple(r) for r in df.collect()} for df in (
+        score_texts(docs, apart, held_out), score_texts(together, fit_language_model(together, sweeps=2, burn_in=1)))]
+    assert len(scores[0]) == len(texts) and scores[0].keys() == scores[1].keys()
+    assert all(scores[0][i] == pytest.approx(scores[1][i], rel=1e-9) for i in scores[0])
