@@ -52,3 +52,18 @@ def test_sums_per_node_and_bin_are_those_of_single_rows(step):
         np.add.at(plain[0], (slot, column), weight)
         np.add.at(plain[1], (slot, column), weight * label)
         assert np.allclose(found, plain, rtol=1e-12)
+
+
+def test_boosting_keeps_few_bytes_per_row_and_no_digit_is_lost(spark):
+    rows = [("Mumbai Indians" if i % 3 else "Delhi Daredevils", "Chennai Super Kings", i % 200, i % 10, 5 + i % 150 / 10, i % 60, i % 5, 100 + i % 190) for i in range(5000)]
+    table = spark.createDataFrame([*rows, rows[0][:2] + (70000, 0, 5.5, -1, 0, 120)], "bat_team string, bowl_team string, runs int, wickets int, overs double, runs_last_5 int, wickets_last_5 int, total int")
+    numeric = ("runs", "wickets", "overs", "runs_last_5", "wickets_last_5")
+    stored, sums = boosting.packed_rows(table.where("runs < 70000"), numeric, "total").persist(), np.zeros(7)
+    assert stored.agg(F.sum(F.expr("aggregate(numbers, 0L, (n, x) -> n + length(x))"))).first()[0] <= 5000 * (8 + 6)
+    stored.unpersist()
+    for batch in boosting.packed_rows(table, numeric, "total").toArrow().to_batches():
+        for i in range(batch.num_rows):
+            pairs, found, logs = boosting.unpacked(batch, i)
+            assert pairs.sum() == len(logs)
+            sums += found.sum(1)
+    assert np.allclose(sums, table.agg(F.count("*"), *map(F.sum, (*numeric, "total"))).first(), rtol=1e-12)
