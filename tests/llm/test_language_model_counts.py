@@ -2,11 +2,13 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from inningscast.llm import language_model
 from inningscast.llm.language_model import fit_language_model, pack_texts, score_texts
 
 
@@ -41,3 +43,16 @@ def test_texts_taken_apart_once_give_the_same_scores(spark, prose):
         score_texts(docs, apart, held_out), score_texts(together, fit_language_model(together, sweeps=2, burn_in=1)))]
     assert len(scores[0]) == len(texts) and scores[0].keys() == scores[1].keys()
     assert all(scores[0][i] == pytest.approx(scores[1][i], rel=1e-9) for i in scores[0])
+
+
+def test_texts_that_were_read_are_not_kept_beside_their_piece(monkeypatch):
+    monkeypatch.setattr(language_model, "PIECE_TOKENS", 200_000)
+    batches = ({"doc_id": [i], "text": ["red old " * 25_000]} for i in range(5))
+    tracemalloc.start()
+    try:
+        _, sizes, _, context, word = next(language_model.pieces(batches))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert sizes.sum() == len(context) == len(word) >= 200_000
+    assert held < 12 * len(word)
